@@ -1,0 +1,26 @@
+-- Every signed posting of the account chain.
+WITH postings AS (
+    SELECT to_address AS address, CAST(value AS HUGEINT) AS value, block_timestamp
+    FROM eth_traces
+    WHERE to_address IS NOT NULL AND status = 1
+      AND (call_type IS NULL OR call_type NOT IN ('delegatecall', 'callcode', 'staticcall'))
+    UNION ALL
+    SELECT from_address, -CAST(value AS HUGEINT), block_timestamp
+    FROM eth_traces
+    WHERE from_address IS NOT NULL AND status = 1
+      AND (call_type IS NULL OR call_type NOT IN ('delegatecall', 'callcode', 'staticcall'))
+    UNION ALL
+    SELECT b.miner,
+           CAST(t.receipt_gas_used AS HUGEINT)
+             * (CAST(t.receipt_effective_gas_price AS HUGEINT) - COALESCE(CAST(b.base_fee_per_gas AS HUGEINT), 0)),
+           t.block_timestamp
+    FROM eth_transactions t JOIN eth_blocks b ON b.number = t.block_number
+    WHERE t.receipt_gas_used IS NOT NULL AND t.receipt_effective_gas_price IS NOT NULL
+    UNION ALL
+    SELECT from_address,
+           -(CAST(receipt_gas_used AS HUGEINT) * CAST(receipt_effective_gas_price AS HUGEINT)),
+           block_timestamp
+    FROM eth_transactions
+    WHERE receipt_gas_used IS NOT NULL AND receipt_effective_gas_price IS NOT NULL
+)
+SELECT address, CAST(value AS DECIMAL(38,0)) AS value, block_timestamp FROM postings

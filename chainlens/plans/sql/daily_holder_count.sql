@@ -1,0 +1,46 @@
+-- Addresses with a positive closing balance per day.
+WITH postings AS (
+    SELECT to_address AS address, CAST(value AS HUGEINT) AS value, block_timestamp
+    FROM eth_traces
+    WHERE to_address IS NOT NULL AND status = 1
+      AND (call_type IS NULL OR call_type NOT IN ('delegatecall', 'callcode', 'staticcall'))
+    UNION ALL
+    SELECT from_address, -CAST(value AS HUGEINT), block_timestamp
+    FROM eth_traces
+    WHERE from_address IS NOT NULL AND status = 1
+      AND (call_type IS NULL OR call_type NOT IN ('delegatecall', 'callcode', 'staticcall'))
+    UNION ALL
+    SELECT b.miner,
+           CAST(t.receipt_gas_used AS HUGEINT)
+             * (CAST(t.receipt_effective_gas_price AS HUGEINT) - COALESCE(CAST(b.base_fee_per_gas AS HUGEINT), 0)),
+           t.block_timestamp
+    FROM eth_transactions t JOIN eth_blocks b ON b.number = t.block_number
+    WHERE t.receipt_gas_used IS NOT NULL AND t.receipt_effective_gas_price IS NOT NULL
+    UNION ALL
+    SELECT from_address,
+           -(CAST(receipt_gas_used AS HUGEINT) * CAST(receipt_effective_gas_price AS HUGEINT)),
+           block_timestamp
+    FROM eth_transactions
+    WHERE receipt_gas_used IS NOT NULL AND receipt_effective_gas_price IS NOT NULL
+), as_of AS (
+    SELECT CAST(MAX(block_timestamp) AS DATE) + 1 AS d
+    FROM (SELECT block_timestamp FROM eth_traces UNION ALL SELECT block_timestamp FROM eth_transactions)
+), deltas AS (
+    SELECT address, CAST(block_timestamp AS DATE) AS date, SUM(value) AS balance_increment
+    FROM postings
+    WHERE CAST(block_timestamp AS DATE) < (SELECT d FROM as_of)
+    GROUP BY address, CAST(block_timestamp AS DATE)
+),
+intervals AS (
+    SELECT address, date,
+           SUM(balance_increment) OVER (PARTITION BY address ORDER BY date) AS balance,
+           COALESCE(LEAD(date) OVER (PARTITION BY address ORDER BY date), (SELECT d FROM as_of)) AS next_date
+    FROM deltas
+),
+calendar AS (
+    SELECT CAST(unnest(generate_series(DATE '2015-07-30', (SELECT d FROM as_of) - 1, INTERVAL 1 DAY)) AS DATE) AS date
+)
+SELECT c.date, COUNT(*) AS address_count
+FROM intervals i JOIN calendar c ON i.date <= c.date AND c.date < i.next_date
+WHERE i.balance > 0
+GROUP BY c.date
