@@ -11,11 +11,12 @@ WITH postings AS (
       AND (call_type IS NULL OR call_type NOT IN ('delegatecall', 'callcode', 'staticcall'))
     UNION ALL
     SELECT b.miner,
-           CAST(t.receipt_gas_used AS HUGEINT)
-             * (CAST(t.receipt_effective_gas_price AS HUGEINT) - COALESCE(CAST(b.base_fee_per_gas AS HUGEINT), 0)),
+           SUM(CAST(t.receipt_gas_used AS HUGEINT)
+             * (CAST(t.receipt_effective_gas_price AS HUGEINT) - COALESCE(CAST(b.base_fee_per_gas AS HUGEINT), 0))),
            t.block_timestamp
     FROM eth_transactions t JOIN eth_blocks b ON b.number = t.block_number
     WHERE t.receipt_gas_used IS NOT NULL AND t.receipt_effective_gas_price IS NOT NULL
+    GROUP BY t.block_number, t.block_timestamp, b.miner
     UNION ALL
     SELECT from_address,
            -(CAST(receipt_gas_used AS HUGEINT) * CAST(receipt_effective_gas_price AS HUGEINT)),

@@ -1,0 +1,33 @@
+-- Exact daily Gini index over every holder above one coin.
+WITH postings AS (
+    SELECT array_to_string(o.addresses, ',') AS address, CAST(o.value AS HUGEINT) AS value, block_timestamp
+    FROM (SELECT unnest(outputs) AS o, block_timestamp FROM btc_transactions)
+    UNION ALL
+    SELECT array_to_string(i.addresses, ','), -CAST(i.value AS HUGEINT), block_timestamp
+    FROM (SELECT unnest(inputs) AS i, block_timestamp FROM btc_transactions)
+), as_of AS (SELECT CAST(MAX(block_timestamp) AS DATE) + 1 AS d FROM btc_transactions), deltas AS (
+    SELECT address, CAST(block_timestamp AS DATE) AS date, SUM(value) AS balance_increment
+    FROM postings
+    WHERE CAST(block_timestamp AS DATE) < (SELECT d FROM as_of)
+    GROUP BY address, CAST(block_timestamp AS DATE)
+),
+intervals AS (
+    SELECT address, date,
+           SUM(balance_increment) OVER (PARTITION BY address ORDER BY date) AS balance,
+           COALESCE(LEAD(date) OVER (PARTITION BY address ORDER BY date), (SELECT d FROM as_of)) AS next_date
+    FROM deltas
+),
+calendar AS (
+    SELECT CAST(unnest(generate_series(DATE '2009-01-03', (SELECT d FROM as_of) - 1, INTERVAL 1 DAY)) AS DATE) AS date
+),
+daily AS (
+    SELECT i.address, c.date, i.balance
+    FROM intervals i JOIN calendar c ON i.date <= c.date AND c.date < i.next_date
+),
+holders AS (SELECT date, address, balance FROM daily WHERE balance > 100000000),
+ranked AS (
+    SELECT date, balance, ROW_NUMBER() OVER (PARTITION BY date ORDER BY balance DESC) AS r FROM holders
+)
+SELECT date,
+       1 - CAST(SUM(balance * (2 * r - 1)) AS DOUBLE) / (CAST(COUNT(*) AS DOUBLE) * CAST(SUM(balance) AS DOUBLE)) AS gini, COUNT(*) AS holders
+FROM ranked GROUP BY date

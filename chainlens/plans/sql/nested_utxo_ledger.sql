@@ -1,0 +1,9 @@
+-- Signed postings of the nested UTXO transactions.
+WITH postings AS (
+    SELECT array_to_string(o.addresses, ',') AS address, CAST(o.value AS HUGEINT) AS value, block_timestamp
+    FROM (SELECT unnest(outputs) AS o, block_timestamp FROM btc_transactions)
+    UNION ALL
+    SELECT array_to_string(i.addresses, ','), -CAST(i.value AS HUGEINT), block_timestamp
+    FROM (SELECT unnest(inputs) AS i, block_timestamp FROM btc_transactions)
+)
+SELECT address, CAST(value AS DECIMAL(38,0)) AS value, block_timestamp FROM postings

@@ -1,0 +1,10 @@
+-- Richest UTXO holder keys per script type.
+WITH postings AS (
+    SELECT array_to_string(addresses, ',') AS address, type, CAST(value AS HUGEINT) AS value FROM btc_outputs
+    UNION ALL
+    SELECT array_to_string(addresses, ','), type, -CAST(value AS HUGEINT) FROM btc_inputs
+)
+SELECT address, type, CAST(SUM(value) AS DECIMAL(38,0)) AS balance
+FROM postings GROUP BY address, type
+ORDER BY SUM(value) DESC, address ASC NULLS LAST, type ASC NULLS LAST
+LIMIT 1000

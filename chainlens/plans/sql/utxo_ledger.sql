@@ -1,0 +1,7 @@
+-- Signed postings of the flat UTXO tables.
+WITH postings AS (
+    SELECT array_to_string(addresses, ',') AS address, type, CAST(value AS HUGEINT) AS value FROM btc_outputs
+    UNION ALL
+    SELECT array_to_string(addresses, ','), type, -CAST(value AS HUGEINT) FROM btc_inputs
+)
+SELECT address, type, CAST(value AS DECIMAL(38,0)) AS value FROM postings
