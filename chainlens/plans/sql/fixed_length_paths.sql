@@ -1,0 +1,23 @@
+-- Walks of exactly four traces, by unrolled self-joins.
+WITH edges AS (
+    SELECT transaction_hash, block_timestamp, from_address, to_address, trace_address FROM eth_traces
+    WHERE from_address IS NOT NULL AND to_address IS NOT NULL
+),
+s AS (
+    SELECT lower(from_address) AS a FROM edges GROUP BY from_address ORDER BY COUNT(*) DESC, from_address LIMIT 1
+),
+t AS (
+    SELECT lower(to_address) AS a FROM edges
+    WHERE to_address <> (SELECT from_address FROM edges GROUP BY from_address ORDER BY COUNT(*) DESC, from_address LIMIT 1)
+    GROUP BY to_address ORDER BY COUNT(*) DESC, to_address LIMIT 1
+)
+SELECT 3 AS hops, e4.from_address, e4.to_address, e4.trace_address, e3.block_timestamp,
+       e1.from_address || ' -> ' || e1.to_address || ' -> ' || e2.to_address || ' -> ' || e3.to_address
+         || ' -> ' || e4.to_address AS path
+FROM edges e1
+JOIN edges e2 ON e2.from_address = e1.to_address AND e1.block_timestamp <= e2.block_timestamp
+JOIN edges e3 ON e3.from_address = e2.to_address AND e2.block_timestamp <= e3.block_timestamp
+JOIN edges e4 ON e4.from_address = e3.to_address AND e3.block_timestamp <= e4.block_timestamp
+WHERE e1.from_address = (SELECT a FROM s) AND e4.to_address = (SELECT a FROM t)
+ORDER BY path ASC NULLS LAST, e3.block_timestamp ASC NULLS LAST, e4.trace_address ASC NULLS LAST
+LIMIT 100
