@@ -3,12 +3,14 @@
 Jobs that cut lineage or keep state write under the folder the cluster names
 in ``spark.checkpoint.dir``; it must be a shared file system (HDFS, S3, a
 cluster mount) so that any executor can read what another wrote and lost
-executors can be replaced. The library never falls back to a machine-local
-folder.
+executors can be replaced. Only a session running in local mode, where the
+one machine is the whole cluster, gets a fresh folder of its own when the
+setting is missing; a cluster session without it is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,9 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
+        configured = tempfile.mkdtemp(prefix="chainlens-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
