@@ -1,0 +1,71 @@
+"""Exactly-once streaming aggregates kept as a log of per-batch partial results.
+
+A stream job reads its source tables as file streams, aggregates every
+micro-batch to one partial row per key, and writes those rows into the
+partition ``batch_id=<id>`` of a log table with dynamic partition overwrite.
+Structured Streaming replays an unfinished batch with the same id and the
+same files after a stop or a failure, so the replay overwrites its own
+partition: nothing is lost and nothing is counted twice. Late rows simply
+land in a later batch under their own day or key.
+
+The current result is a batch rollup of the log (sum, max, distinct count
+per key); :func:`compact` folds older batches into one partition so the
+rollup's input stays small. No per-key state lives in executor memory.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chainlens.sources.sinks import replace_partitions
+
+
+def run_to_end(
+    stream: DataFrame,
+    partials: Callable[[DataFrame], DataFrame],
+    log: str,
+    checkpoint: str,
+) -> None:
+    """Process every file present now, batch by batch, then stop.
+
+    ``partials`` maps one micro-batch to its per-key partial rows. The
+    checkpoint folder records which files each batch took; rerunning with the
+    same checkpoint resumes after the last committed batch.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = partials(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        replace_partitions(rows, log, ["batch_id"])
+
+    query = (
+        stream.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
+    """All partial rows written so far; an empty log reads as an empty table of ``schema``."""
+    try:
+        return spark.read.parquet(log).drop("batch_id")
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
+def compact(spark: SparkSession, log: str, rollup: Callable[[DataFrame], DataFrame], upto_batch: int, target: str) -> None:
+    """Fold the partials of batches up to ``upto_batch`` into one partition of a new log at ``target``.
+
+    ``rollup`` must be the same associative combination the readers apply, so
+    the compacted log gives the same result.
+    """
+    old = spark.read.parquet(log)
+    folded = rollup(old.filter(F.col("batch_id") <= upto_batch).drop("batch_id")).withColumn(
+        "batch_id", F.lit(upto_batch).cast("long")
+    )
+    rest = old.filter(F.col("batch_id") > upto_batch)
+    replace_partitions(folded.unionByName(rest.select(*folded.columns)), target, ["batch_id"])
