@@ -1,7 +1,8 @@
 """Readers for the raw chain tables.
 
 A table lives at ``<root>/<name>.parquet``; that path may be a single Parquet
-file or a folder of Parquet files (for example one file per delivery). Every
+file or a folder of Parquet files (for example one file per delivery, which
+is how a stream picks up new data). Every
 read applies the declared schema from :mod:`chainlens.sources.schemas`, so
 Catalyst sees fixed types, prunes unused columns and nested fields, and pushes
 filters into the Parquet scan.
@@ -37,7 +38,18 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    # A table stored as one file: stream its folder, keeping only that file name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def scan_chains(frames: Mapping[str, DataFrame]) -> DataFrame:
