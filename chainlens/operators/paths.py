@@ -227,51 +227,71 @@ def exact_length_walks(edges: DataFrame, start: str, end: str, length: int) -> D
     return frontier.filter(F.col("at") == F.lit(end))
 
 
-def time_prefix_sum(incoming: DataFrame, outgoing: DataFrame) -> DataFrame:
-    """For each outgoing row, the sum of incoming weights at its address with time no later than its own.
-
-    ``incoming``: ``address, ts, w``; ``outgoing``: ``address, ts`` plus any
-    payload columns. The sum is computed in two levels so that a hot address
-    never lands in one task: totals per (address, day) are prefix-summed over
-    days (a window with one row per active day of the address), and inside a
-    day the running sum is taken over a window partitioned by (address, day).
-    Equal times connect: incoming rows sort before outgoing rows of the same
-    time.
+MICROS_PER_DAY = 86_400_000_000
+
+
+def keyed_prefix_sum(
+    incoming: DataFrame,
+    outgoing: DataFrame,
+    keys: list[str],
+    reverse: bool = False,
+) -> DataFrame:
+    """For each outgoing row, the sum of incoming weights with the same keys and time no later than its own.
+
+    ``incoming`` has ``keys``, ``ts`` and ``w``; ``outgoing`` has ``keys``,
+    ``ts`` and payload columns. With ``reverse`` the sum runs over incoming
+    times no earlier than the outgoing time instead. Equal times are included.
+
+    The sum is taken in two levels so that a hot key never lands in one task:
+    totals per (key, day) are prefix-summed over days in a window with one row
+    per active day of the key, and inside a day the running sum is taken over
+    a window partitioned by (key, day).
     """
-    inc = incoming.groupBy("address", "ts").agg(F.sum("w").alias("w")).withColumn("day", F.to_date("ts"))
+    sign = -1 if reverse else 1
+    t = (F.unix_micros("ts") * F.lit(sign)).alias("t")
+    inc = incoming.groupBy(*keys, t).agg(F.sum("w").alias("w")).withColumn(
+        "day", F.floor(F.col("t") / F.lit(MICROS_PER_DAY))
+    )
     wtype = inc.schema["w"].dataType
-    payload = [c for c in outgoing.columns if c not in ("address", "ts")]
-    out = outgoing.withColumn("day", F.to_date("ts"))
+    payload = [c for c in outgoing.columns if c not in keys]
+    out = outgoing.withColumn("t", F.unix_micros("ts") * F.lit(sign)).withColumn(
+        "day", F.floor(F.col("t") / F.lit(MICROS_PER_DAY))
+    )
 
-    day_totals = inc.groupBy("address", "day").agg(F.sum("w").alias("w")).select(
-        "address", "day", F.lit(1).alias("kind"), "w"
+    day_totals = inc.groupBy(*keys, "day").agg(F.sum("w").alias("w")).select(
+        *keys, "day", F.lit(1).alias("kind"), "w"
     )
-    day_keys = out.select("address", "day").distinct().select(
-        "address", "day", F.lit(0).alias("kind"), F.lit(None).cast(wtype).alias("w")
+    day_keys = out.select(*keys, "day").distinct().select(
+        *keys, "day", F.lit(0).alias("kind"), F.lit(None).cast(wtype).alias("w")
     )
-    wd = Window.partitionBy("address").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wd = Window.partitionBy(*keys).orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_day = (
         day_keys.unionByName(day_totals)
         .withColumn("prior", F.sum("w").over(wd))
         .filter(F.col("kind") == 0)
-        .select("address", "day", "prior")
+        .select(*keys, "day", "prior")
     )
 
-    nulls = [F.lit(None).cast(outgoing.schema[c].dataType).alias(c) for c in payload]
-    rows = inc.select("address", "day", "ts", F.lit(0).alias("kind"), "w", *nulls).unionByName(
-        out.select("address", "day", "ts", F.lit(1).alias("kind"), F.lit(None).cast(wtype).alias("w"), *payload)
+    nulls = [F.lit(None).cast(out.schema[c].dataType).alias(c) for c in payload]
+    rows = inc.select(*keys, "day", "t", F.lit(0).alias("kind"), "w", *nulls).unionByName(
+        out.select(*keys, "day", "t", F.lit(1).alias("kind"), F.lit(None).cast(wtype).alias("w"), *payload)
     )
-    wt = Window.partitionBy("address", "day").orderBy("ts", "kind").rowsBetween(
+    wt = Window.partitionBy(*keys, "day").orderBy("t", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     within = rows.withColumn("within", F.sum("w").over(wt)).filter(F.col("kind") == 1)
     zero = F.lit(0).cast(wtype)
-    return within.join(before_day, ["address", "day"], "left").select(
-        "address", "ts", *payload,
+    return within.join(before_day, [*keys, "day"], "left").select(
+        *keys, *payload,
         (F.coalesce(F.col("prior"), zero) + F.coalesce(F.col("within"), zero)).alias("sum"),
     )
 
 
+def time_prefix_sum(incoming: DataFrame, outgoing: DataFrame) -> DataFrame:
+    """:func:`keyed_prefix_sum` keyed by ``address``."""
+    return keyed_prefix_sum(incoming, outgoing, ["address"])
+
+
 def count_walks(
     first_edges: DataFrame, later_edges: DataFrame, start: str, end: str, max_edges: int
 ) -> list[DataFrame]:
@@ -311,3 +331,151 @@ def count_walks(
             "to_address", F.col("ts").alias("block_timestamp"), (F.col("sum") * F.col("mult")).cast(dec).alias("w")
         )
     return counts
+
+
+def _edge_groups(edges: DataFrame) -> DataFrame:
+    """Parallel edges with the same (from, to, time) as one row with a multiplicity."""
+    dec = "decimal(38,0)"
+    return edges.groupBy("from_address", "to_address", "block_timestamp").agg(
+        F.count(F.lit(1)).cast(dec).alias("mult")
+    )
+
+
+def completion_weights(later_edges: DataFrame, end: str, steps: int) -> list[DataFrame]:
+    """``R_1 .. R_steps``: each later edge group weighted by the walks it starts.
+
+    ``R_k`` has ``address`` (the edge's sender), ``ts`` and ``w`` = multiplicity
+    times the number of ``k``-edge walks that begin with that edge and end at
+    ``end``. ``R_1`` weights the edges into ``end``; ``R_k`` sums, for each
+    edge, ``R_{k-1}`` over the edges leaving its receiver no earlier than it,
+    as a backward time prefix sum.
+    """
+    groups = cut_lineage(_edge_groups(later_edges))
+    weights = groups.filter(F.col("to_address") == F.lit(end)).select(
+        F.col("from_address").alias("address"), F.col("block_timestamp").alias("ts"), F.col("mult").alias("w")
+    )
+    out = [cut_lineage(weights)]
+    for _ in range(steps - 1):
+        points = groups.select(
+            F.col("to_address").alias("address"), F.col("block_timestamp").alias("ts"),
+            F.col("from_address").alias("sender"), "mult",
+        )
+        summed = keyed_prefix_sum(out[-1], points, ["address"], reverse=True)
+        weights = summed.filter(F.col("sum") > 0).select(
+            F.col("sender").alias("address"), "ts", (F.col("sum") * F.col("mult")).cast("decimal(38,0)").alias("w")
+        )
+        out.append(cut_lineage(weights))
+    return out
+
+
+def _completions(points: DataFrame, weights: DataFrame) -> DataFrame:
+    """Attach ``completions``: walks that continue from (``at``, ``ts``) with the edges weighted in ``weights``."""
+    q = points.withColumnRenamed("at", "address")
+    summed = keyed_prefix_sum(weights, q, ["address"], reverse=True)
+    return summed.withColumnRenamed("address", "at").withColumnRenamed("sum", "completions")
+
+
+def _keep_first_groups(state: DataFrame, budget: int) -> DataFrame:
+    """Keep the state rows of the smallest paths whose walks reach the first ``budget`` in path order.
+
+    Paths are totalled (weight times completions), ordered, and kept while the
+    walks of all smaller paths number fewer than ``budget``. At most
+    ``budget`` paths survive, whatever the number of walks behind them.
+    """
+    totals = state.groupBy("path").agg(F.sum(F.col("weight") * F.col("completions")).alias("total"))
+    w = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    kept = totals.withColumn("before", F.coalesce(F.sum("total").over(w), F.lit(0))).filter(
+        F.col("before") < F.lit(int(budget))
+    )
+    return state.join(kept.select("path"), "path", "left_semi")
+
+
+def first_walks(
+    first_edges: DataFrame,
+    later_edges: DataFrame,
+    start: str,
+    end: str,
+    length: int,
+    budget: int,
+    render_edge,
+) -> DataFrame:
+    """The first ``budget`` walks of exactly ``length`` edges from ``start`` to ``end``, in path order.
+
+    Exact without enumerating every walk. ``completion_weights`` counts, for
+    every edge, the walks to ``end`` it can start; the search then extends
+    paths one edge at a time and after each step keeps only the smallest
+    paths whose walks can still be among the first ``budget`` (at most
+    ``budget`` paths). The ``weight`` of a partial path counts the distinct
+    edge sequences behind it and is carried by a prefix sum, not by listing
+    them. Path order is the order of the rendered edge texts, which equals the
+    text order of the whole path as long as the character after an edge text
+    sorts below every character inside one (true for ' ' after addresses).
+
+    Returns rows ``path``, ``prev_ts`` (time of the second-to-last edge, or of
+    the only edge), ``last_from``, ``last_trace_address``, ``weight`` (number of
+    identical walks the row stands for).
+    """
+    weights = completion_weights(later_edges, end, length - 1) if length > 1 else []
+    trace = "trace_address" if "trace_address" in first_edges.columns else None
+
+    def edge_cols(df: DataFrame) -> DataFrame:
+        return df.select(
+            "transaction_id", "block_timestamp", "from_address", "to_address",
+            (F.col("trace_address") if trace else F.lit(None).cast("string")).alias("trace_address"),
+        )
+
+    seeds = edge_cols(first_edges).filter(F.col("from_address") == F.lit(start))
+    if length == 1:
+        return seeds.filter(F.col("to_address") == F.lit(end)).select(
+            F.concat(F.lit(start), render_edge(F.col("transaction_id"), F.col("to_address"))).alias("path"),
+            F.col("block_timestamp").alias("prev_ts"),
+            F.col("from_address").alias("last_from"),
+            F.col("trace_address").alias("last_trace_address"),
+            F.lit(1).cast("decimal(38,0)").alias("weight"),
+        )
+    state = seeds.groupBy(
+        F.concat(F.lit(start), render_edge(F.col("transaction_id"), F.col("to_address"))).alias("path"),
+        F.col("to_address").alias("at"),
+        F.col("block_timestamp").alias("ts"),
+    ).agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("weight"))
+    later = edge_cols(later_edges)
+    for placed in range(1, length - 1):
+        state = _completions(state, weights[length - placed - 1]).filter(F.col("completions") > 0)
+        state = cut_lineage(_keep_first_groups(state, budget).drop("completions"))
+        # Next edges of every kept path, each with the number of prefixes that reach it in time.
+        nxt = later.join(
+            state.select("path", F.col("at").alias("from_address")).distinct(), "from_address"
+        ).select(
+            "path",
+            F.col("from_address").alias("at"),
+            F.col("block_timestamp").alias("ts"),
+            F.col("to_address").alias("next_at"),
+            F.col("transaction_id").alias("next_tx"),
+        )
+        carried = keyed_prefix_sum(state.select("path", "at", "ts", F.col("weight").alias("w")), nxt, ["path", "at"])
+        state = carried.filter(F.col("sum") > 0).groupBy(
+            F.concat(F.col("path"), render_edge(F.col("next_tx"), F.col("next_at"))).alias("path"),
+            F.col("next_at").alias("at"),
+            "ts",
+        ).agg(F.sum("sum").cast("decimal(38,0)").alias("weight"))
+    state = _completions(state, weights[0]).filter(F.col("completions") > 0)
+    state = cut_lineage(_keep_first_groups(state, budget).drop("completions"))
+    last = later.filter(F.col("to_address") == F.lit(end)).select(
+        F.col("from_address").alias("at"),
+        F.col("block_timestamp").alias("last_ts"),
+        F.col("transaction_id").alias("last_tx"),
+        F.col("trace_address").alias("last_trace_address"),
+    )
+    return state.join(last, "at").filter(F.col("last_ts") >= F.col("ts")).select(
+        F.concat(F.col("path"), render_edge(F.col("last_tx"), F.lit(end))).alias("path"),
+        F.col("ts").alias("prev_ts"),
+        F.col("at").alias("last_from"),
+        "last_trace_address",
+        "weight",
+    )
+
+
+def expand_weighted(rows: DataFrame, cap: int) -> DataFrame:
+    """Repeat each row ``min(weight, cap)`` times: enough copies for any top-``cap`` taken afterwards."""
+    copies = F.least(F.col("weight"), F.lit(int(cap)).cast("decimal(38,0)")).cast("int")
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy", "weight")

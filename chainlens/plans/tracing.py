@@ -76,8 +76,21 @@ def high_fan_out_addresses(spark: SparkSession, root: str, max_fan_out: int = MA
 
 
 def _walks(edges: DataFrame, later: DataFrame, start: str, end: str, limit: int) -> DataFrame:
-    walks = paths.bounded_walks(edges, later, start, end, MAX_EDGES, _render_tx)
-    return walks.orderBy(F.col("hops").asc(), F.col("path").asc()).limit(int(limit))
+    """The first ``limit`` walks of one to four edges by (hops, path), found length by length."""
+    parts = [
+        paths.first_walks(edges, later, start, end, length, limit, _render_tx).select(
+            F.lit(length - 1).cast("long").alias("hops"), "path", "weight"
+        )
+        for length in range(1, MAX_EDGES + 1)
+    ]
+    walks = parts[0]
+    for part in parts[1:]:
+        walks = walks.unionByName(part)
+    return paths.expand_weighted(walks, limit).orderBy(F.col("hops").asc(), F.col("path").asc()).limit(int(limit))
+
+
+def _render_arrow(tx: Column, to: Column) -> Column:
+    return F.concat(F.lit(" -> "), to)
 
 
 def bounded_paths(
@@ -140,14 +153,15 @@ def fixed_length_paths(
     edges = eth_edges(spark, root)
     start, end = _endpoints(edges, start, end)
     start, end = start.lower(), end.lower()
-    walks = paths.exact_length_walks(edges, start, end, MAX_EDGES)
+    walks = paths.first_walks(edges, edges, start, end, MAX_EDGES, limit, _render_arrow)
     return (
-        walks.select(
+        paths.expand_weighted(walks, limit)
+        .select(
             F.lit(MAX_EDGES - 1).cast("long").alias("hops"),
             F.col("last_from").alias("from_address"),
-            F.col("at").alias("to_address"),
+            F.lit(end).alias("to_address"),
             F.col("last_trace_address").alias("trace_address"),
-            F.col(f"ts_{MAX_EDGES - 1}").alias("block_timestamp"),
+            F.col("prev_ts").alias("block_timestamp"),
             "path",
         )
         .orderBy(

@@ -118,3 +118,25 @@ def test_worked_walk_example(spark):
     assert walks == [(0, "s>t")]
     counts = [r.first()["walks"] for r in paths.count_walks(df, df, "s", "t", 4)]
     assert counts == [1, 1, 0, 1]
+    top = []
+    for length in range(1, 5):
+        rows = paths.expand_weighted(paths.first_walks(df, df, "s", "t", length, 10, render), 10).collect()
+        top += sorted((length - 1, r["path"]) for r in rows)
+    assert top == [(0, "s>t"), (1, "s>a>t"), (3, "s>a>b>c>t")]
+
+
+@pytest.mark.parametrize("budget", [1, 3, 7, 50])
+def test_first_walks_equal_full_enumeration_prefix(spark, budget):
+    folder = data_dir("sf0.01")
+    edges = tracing.zil_edges(spark, folder)
+    start, end = tracing._endpoints(edges, None, None)
+
+    def render(tx, to):
+        return F.concat(F.lit(" --(tx "), F.substring(tx, 1, 5), F.lit("..)--> "), to)
+
+    full = sorted(tuple(r) for r in paths.bounded_walks(edges, edges, start, end, 4, render).collect())
+    for length in range(1, 5):
+        want = [p for h, p in full if h == length - 1][:budget]
+        rows = paths.expand_weighted(paths.first_walks(edges, edges, start, end, length, budget, render), budget)
+        got = sorted(r["path"] for r in rows.collect())[:budget]
+        assert got == want
