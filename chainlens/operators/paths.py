@@ -227,7 +227,9 @@ def exact_length_walks(edges: DataFrame, start: str, end: str, length: int) -> D
     return frontier.filter(F.col("at") == F.lit(end))
 
 
-MICROS_PER_DAY = 86_400_000_000
+# Width of the time buckets of the two-level prefix sum: small enough that one
+# hot key's bucket fits a task, large enough that a key has few buckets.
+BUCKET_MICROS = 60_000_000
 
 
 def keyed_prefix_sum(
@@ -243,19 +245,19 @@ def keyed_prefix_sum(
     times no earlier than the outgoing time instead. Equal times are included.
 
     The sum is taken in two levels so that a hot key never lands in one task:
-    totals per (key, day) are prefix-summed over days in a window with one row
-    per active day of the key, and inside a day the running sum is taken over
-    a window partitioned by (key, day).
+    totals per (key, minute) are prefix-summed over minutes in a window with
+    one small row per active minute of the key, and inside a minute the
+    running sum is taken over a window partitioned by (key, minute).
     """
     sign = -1 if reverse else 1
     t = (F.unix_micros("ts") * F.lit(sign)).alias("t")
     inc = incoming.groupBy(*keys, t).agg(F.sum("w").alias("w")).withColumn(
-        "day", F.floor(F.col("t") / F.lit(MICROS_PER_DAY))
+        "day", F.floor(F.col("t") / F.lit(BUCKET_MICROS))
     )
     wtype = inc.schema["w"].dataType
     payload = [c for c in outgoing.columns if c not in keys]
     out = outgoing.withColumn("t", F.unix_micros("ts") * F.lit(sign)).withColumn(
-        "day", F.floor(F.col("t") / F.lit(MICROS_PER_DAY))
+        "day", F.floor(F.col("t") / F.lit(BUCKET_MICROS))
     )
 
     day_totals = inc.groupBy(*keys, "day").agg(F.sum("w").alias("w")).select(
@@ -398,6 +400,7 @@ def first_walks(
     length: int,
     budget: int,
     render_edge,
+    weights: list[DataFrame] | None = None,
 ) -> DataFrame:
     """The first ``budget`` walks of exactly ``length`` edges from ``start`` to ``end``, in path order.
 
@@ -411,11 +414,14 @@ def first_walks(
     text order of the whole path as long as the character after an edge text
     sorts below every character inside one (true for ' ' after addresses).
 
-    Returns rows ``path``, ``prev_ts`` (time of the second-to-last edge, or of
+    ``weights`` may pass precomputed :func:`completion_weights` (at least
+    ``length - 1`` of them) when several lengths are searched over the same
+    edges. Returns rows ``path``, ``prev_ts`` (time of the second-to-last edge, or of
     the only edge), ``last_from``, ``last_trace_address``, ``weight`` (number of
     identical walks the row stands for).
     """
-    weights = completion_weights(later_edges, end, length - 1) if length > 1 else []
+    if weights is None:
+        weights = completion_weights(later_edges, end, length - 1) if length > 1 else []
     trace = "trace_address" if "trace_address" in first_edges.columns else None
 
     def edge_cols(df: DataFrame) -> DataFrame:

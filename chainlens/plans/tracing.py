@@ -77,8 +77,9 @@ def high_fan_out_addresses(spark: SparkSession, root: str, max_fan_out: int = MA
 
 def _walks(edges: DataFrame, later: DataFrame, start: str, end: str, limit: int) -> DataFrame:
     """The first ``limit`` walks of one to four edges by (hops, path), found length by length."""
+    weights = paths.completion_weights(later, end, MAX_EDGES - 1)
     parts = [
-        paths.first_walks(edges, later, start, end, length, limit, _render_tx).select(
+        paths.first_walks(edges, later, start, end, length, limit, _render_tx, weights).select(
             F.lit(length - 1).cast("long").alias("hops"), "path", "weight"
         )
         for length in range(1, MAX_EDGES + 1)
