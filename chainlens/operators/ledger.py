@@ -117,18 +117,21 @@ def nested_utxo_ledger(transactions: DataFrame) -> DataFrame:
     """Signed postings from nested transaction rows, with the transaction's time.
 
     Both arrays are turned into postings by one generator over one scan; NULL
-    arrays count as empty.
+    arrays count as empty. Only the ``addresses`` and ``value`` fields of the
+    elements are read (``outputs.value`` style extraction lets the Parquet
+    reader prune the other element fields, which a lambda over whole elements
+    would not).
     """
     empty = F.array().cast("array<struct<address:string,value:decimal(38,0)>>")
-    outs = F.transform(
-        F.col("outputs"),
-        lambda o: F.struct(address_key(o["addresses"]).alias("address"), o["value"].alias("value")),
-    )
-    ins = F.transform(
-        F.col("inputs"),
-        lambda i: F.struct(address_key(i["addresses"]).alias("address"), negate(i["value"]).alias("value")),
-    )
-    postings = F.concat(F.coalesce(outs, empty), F.coalesce(ins, empty))
+
+    def side(arr: str, sign) -> F.Column:
+        pairs = F.arrays_zip(F.col(f"{arr}.addresses").alias("a"), F.col(f"{arr}.value").alias("v"))
+        return F.coalesce(
+            F.transform(pairs, lambda p: F.struct(address_key(p["a"]).alias("address"), sign(p["v"]).alias("value"))),
+            empty,
+        )
+
+    postings = F.concat(side("outputs", lambda v: v), side("inputs", negate))
     return transactions.select(F.inline(postings), F.col("block_timestamp"))
 
 

@@ -76,6 +76,11 @@ def postings_with_arrival(spark: SparkSession, root: str) -> DataFrame:
     return transfers.unionByName(senders).unionByName(miners).withColumn("date", utc_date("block_timestamp"))
 
 
+def _midnight(day: dt.date) -> F.Column:
+    """00:00 UTC of ``day`` as a timestamp literal."""
+    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp")
+
+
 def _write(snapshot: DataFrame, table: str, as_of: dt.date, watermark: dt.datetime) -> None:
     rows = snapshot.select(
         "address",
@@ -97,7 +102,7 @@ def build_snapshot(spark: SparkSession, root: str, table: str, as_of: dt.date) -
     """Write the snapshot of ``as_of`` from all postings dated before it, replacing that partition whole."""
     watermark = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     postings = postings_with_arrival(spark, root).filter(
-        (F.col("date") < F.lit(as_of).cast("date")) & (F.col("arrival") <= F.lit(watermark))
+        (F.col("block_timestamp") < _midnight(as_of)) & (F.col("arrival") <= F.lit(watermark))
     )
     _write(postings.groupBy("address").agg(F.sum("value").alias("balance")), table, as_of, watermark)
     return read_snapshot(spark, table, as_of).select("address", "balance")
@@ -108,10 +113,17 @@ def refresh_snapshot(spark: SparkSession, root: str, table: str, day: dt.date) -
     previous = read_snapshot(spark, table, day)
     prior_mark = previous.agg(F.max("watermark")).first()[0]
     watermark = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    d = F.lit(day).cast("date")
     arrived = F.col("arrival") <= F.lit(watermark)
-    late = (F.col("date") < d) & (F.col("arrival") > F.lit(prior_mark))
-    postings = postings_with_arrival(spark, root).filter(arrived & ((F.col("date") == d) | late))
+    # Two branches, so each keeps predicates the scan can use: a time range
+    # for the day's rows (row-group statistics) and a file-time range for
+    # rows that arrived late (file pruning on the metadata column).
+    on_day = (F.col("block_timestamp") >= _midnight(day)) & (
+        F.col("block_timestamp") < _midnight(day + dt.timedelta(days=1))
+    )
+    late = (F.col("arrival") > F.lit(prior_mark)) & (F.col("block_timestamp") < _midnight(day))
+    postings = postings_with_arrival(spark, root).filter(arrived & on_day).unionByName(
+        postings_with_arrival(spark, root).filter(arrived & late)
+    )
     rolled = (
         previous.select("address", F.col("balance").alias("value"))
         .unionByName(postings.select("address", "value"))
