@@ -36,8 +36,13 @@ def spread(
     walks of that length, and the overall earliest arrival with the fewest
     edges that achieve it. Source rows themselves are included with 0 hops.
     """
-    e = edges.select(
-        F.col("from_address").alias("address"), F.col("to_address").alias("to"), F.col("block_timestamp").alias("ts")
+    # Project the edges once to (sender, receiver, time) and keep that compact
+    # copy: every round joins it with the few addresses that changed, which
+    # adaptive execution broadcasts when they are small.
+    e = cut_lineage(
+        edges.select(
+            F.col("from_address").alias("address"), F.col("to_address").alias("to"), F.col("block_timestamp").alias("ts")
+        )
     )
     best = cut_lineage(
         sources.select(
