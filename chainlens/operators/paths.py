@@ -346,7 +346,7 @@ def _edge_groups(edges: DataFrame) -> DataFrame:
 def completion_weights(later_edges: DataFrame, end: str, steps: int) -> list[DataFrame]:
     """``R_1 .. R_steps``: each later edge group weighted by the walks it starts.
 
-    ``R_k`` has ``address`` (the edge's sender), ``ts`` and ``w`` = multiplicity
+    ``R_k`` has ``address`` (the edge's sender), ``receiver``, ``ts`` and ``w`` = multiplicity
     times the number of ``k``-edge walks that begin with that edge and end at
     ``end``. ``R_1`` weights the edges into ``end``; ``R_k`` sums, for each
     edge, ``R_{k-1}`` over the edges leaving its receiver no earlier than it,
@@ -354,7 +354,10 @@ def completion_weights(later_edges: DataFrame, end: str, steps: int) -> list[Dat
     """
     groups = cut_lineage(_edge_groups(later_edges))
     weights = groups.filter(F.col("to_address") == F.lit(end)).select(
-        F.col("from_address").alias("address"), F.col("block_timestamp").alias("ts"), F.col("mult").alias("w")
+        F.col("from_address").alias("address"),
+        F.col("to_address").alias("receiver"),
+        F.col("block_timestamp").alias("ts"),
+        F.col("mult").alias("w"),
     )
     out = [cut_lineage(weights)]
     for _ in range(steps - 1):
@@ -362,9 +365,12 @@ def completion_weights(later_edges: DataFrame, end: str, steps: int) -> list[Dat
             F.col("to_address").alias("address"), F.col("block_timestamp").alias("ts"),
             F.col("from_address").alias("sender"), "mult",
         )
-        summed = keyed_prefix_sum(out[-1], points, ["address"], reverse=True)
+        summed = keyed_prefix_sum(out[-1].select("address", "ts", "w"), points, ["address"], reverse=True)
         weights = summed.filter(F.col("sum") > 0).select(
-            F.col("sender").alias("address"), "ts", (F.col("sum") * F.col("mult")).cast("decimal(38,0)").alias("w")
+            F.col("sender").alias("address"),
+            F.col("address").alias("receiver"),
+            "ts",
+            (F.col("sum") * F.col("mult")).cast("decimal(38,0)").alias("w"),
         )
         out.append(cut_lineage(weights))
     return out
@@ -373,7 +379,7 @@ def completion_weights(later_edges: DataFrame, end: str, steps: int) -> list[Dat
 def _completions(points: DataFrame, weights: DataFrame) -> DataFrame:
     """Attach ``completions``: walks that continue from (``at``, ``ts``) with the edges weighted in ``weights``."""
     q = points.withColumnRenamed("at", "address")
-    summed = keyed_prefix_sum(weights, q, ["address"], reverse=True)
+    summed = keyed_prefix_sum(weights.select("address", "ts", "w"), q, ["address"], reverse=True)
     return summed.withColumnRenamed("address", "at").withColumnRenamed("sum", "completions")
 
 
@@ -385,8 +391,12 @@ def _keep_first_groups(state: DataFrame, budget: int) -> DataFrame:
     ``budget`` paths survive, whatever the number of walks behind them.
     """
     totals = state.groupBy("path").agg(F.sum(F.col("weight") * F.col("completions")).alias("total"))
+    # Every path has at least one walk, so only the first ``budget`` paths can
+    # be kept: a distributed top-k finds them, and the running total runs over
+    # at most ``budget`` rows.
+    first = totals.orderBy("path").limit(int(budget))
     w = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    kept = totals.withColumn("before", F.coalesce(F.sum("total").over(w), F.lit(0))).filter(
+    kept = first.withColumn("before", F.coalesce(F.sum("total").over(w), F.lit(0))).filter(
         F.col("before") < F.lit(int(budget))
     )
     return state.join(kept.select("path"), "path", "left_semi")
@@ -448,9 +458,21 @@ def first_walks(
     for placed in range(1, length - 1):
         state = _completions(state, weights[length - placed - 1]).filter(F.col("completions") > 0)
         state = cut_lineage(_keep_first_groups(state, budget).drop("completions"))
-        # Next edges of every kept path, each with the number of prefixes that reach it in time.
-        nxt = later.join(
+        # Next edges of every kept path: only edges that start a walk of the
+        # remaining length to ``end``, and per path only the first ``budget``
+        # edge texts (each carries at least one walk, so later ones cannot
+        # reach the first ``budget`` walks).
+        completing = weights[length - placed - 1].select(
+            F.col("address").alias("from_address"),
+            F.col("receiver").alias("to_address"),
+            F.col("ts").alias("block_timestamp"),
+        )
+        candidates = later.join(completing, ["from_address", "to_address", "block_timestamp"], "left_semi").join(
             state.select("path", F.col("at").alias("from_address")).distinct(), "from_address"
+        ).withColumn("segment", render_edge(F.col("transaction_id"), F.col("to_address")))
+        first_segments = Window.partitionBy("path").orderBy("segment")
+        nxt = candidates.withColumn("_seg_rank", F.dense_rank().over(first_segments)).filter(
+            F.col("_seg_rank") <= int(budget)
         ).select(
             "path",
             F.col("from_address").alias("at"),
