@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import WEI_PER_ETHER, amount, is_transfer_call, utc_date, wei_to_ether
@@ -230,3 +230,58 @@ def approx_daily_active_addresses(spark: SparkSession, root: str, rsd: float = 0
         F.explode(F.array(F.col("from_address"), F.col("to_address"))).alias("address"),
     ).filter(F.col("address").isNotNull())
     return sides.groupBy("date").agg(F.approx_count_distinct("address", rsd).cast("long").alias("active"))
+
+
+def miner_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and miner: blocks mined, their share of the day's blocks, and fee income above the base fee.
+
+    Blocks are counted from the blocks table; fee income is summed per block
+    from the transactions first, so the join sees one row per block.
+    """
+    blocks = read_table(spark, root, "eth_blocks").select(
+        "number", "miner", utc_date("timestamp").alias("date"), "base_fee_per_gas"
+    )
+    txs = read_table(spark, root, "eth_transactions")
+    priced = F.col("receipt_gas_used").isNotNull() & F.col("receipt_effective_gas_price").isNotNull()
+    per_block = txs.groupBy(F.col("block_number").alias("number")).agg(
+        F.sum(F.when(priced, amount("receipt_gas_used") * amount("receipt_effective_gas_price"))).alias("paid"),
+        F.sum(F.when(priced, amount("receipt_gas_used"))).alias("gas"),
+    )
+    base = F.coalesce(amount("base_fee_per_gas"), F.lit(0).cast("decimal(38,0)"))
+    mined = blocks.join(per_block, "number", "left").select(
+        "date", "miner", (F.col("paid") - base * F.col("gas")).cast("decimal(38,0)").alias("fee")
+    )
+    per_miner = mined.groupBy("date", "miner").agg(
+        F.count(F.lit(1)).alias("blocks"), F.sum("fee").alias("fee")
+    )
+    day_blocks = F.sum("blocks").over(Window.partitionBy("date"))
+    return per_miner.select(
+        "date", "miner", "blocks", (F.col("blocks") / day_blocks).alias("share"), "fee"
+    )
+
+
+def address_balance_history(
+    spark: SparkSession,
+    root: str,
+    address: str | None = None,
+    start: dt.date | str = ACCOUNT_START,
+    as_of: dt.date | str | None = None,
+) -> DataFrame:
+    """Closing balance of one address on every day from its first posting to ``as_of - 1``.
+
+    The address test is applied to each source before the ledger is built, so
+    it reaches the Parquet scans and only that address's rows are read.
+    Default address: the sender of the transaction with the smallest hash.
+    """
+    traces, txs, blocks = _tables(spark, root)
+    if address is None:
+        address = txs.select("hash", "from_address").orderBy("hash").first()["from_address"]
+    a = F.lit(address)
+    transfers = ledger.transfer_postings(
+        traces.filter((F.col("from_address") == a) | (F.col("to_address") == a))
+    ).filter(F.col("address") == a)
+    fees = ledger.sender_fee_postings(txs.filter(F.col("from_address") == a))
+    mining = ledger.miner_fee_postings(txs, blocks.filter(F.col("miner") == a))
+    postings = transfers.unionByName(fees).unionByName(mining)
+    intervals = history.balance_intervals(history.daily_deltas(postings), _as_of(spark, root, as_of))
+    return history.fill_daily(intervals, start).select("date", "balance")

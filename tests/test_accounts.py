@@ -22,6 +22,8 @@ MATCHED = [
     "miner_fee_income",
     "fee_burn_by_day",
     "sender_fees_paid",
+    "miner_share_by_day",
+    "address_balance_history",
 ]
 
 
