@@ -136,12 +136,18 @@ def refresh_snapshot(spark: SparkSession, root: str, table: str, day: dt.date) -
 
 
 def snapshot_days(spark: SparkSession, table: str) -> list[dt.date]:
-    """The ``as_of`` days present in the table, from partition discovery (a file listing, not a scan)."""
-    try:
-        days = spark.read.parquet(table).select("as_of").distinct().collect()
-    except Exception:
+    """The ``as_of`` days present in the table, from a listing of its partition folders (no scan)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
         return []
-    return sorted(r["as_of"] for r in days)
+    days = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("as_of="):
+            days.append(dt.date.fromisoformat(name[len("as_of="):]))
+    return sorted(days)
 
 
 def refresh_through(spark: SparkSession, root: str, table: str, start: dt.date, until: dt.date) -> DataFrame:
