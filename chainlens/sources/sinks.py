@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_result(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -23,27 +23,57 @@ def write_result(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+# Floor for adaptive partition merging in writes that fill many table
+# partitions at once (a load spanning many days). Every task opens one file per
+# table partition it holds, so when such a write is small, adaptive execution's
+# usual 1 MB floor can leave one task creating hundreds of files one after
+# another; a lower floor spreads the files over the cluster's cores. Large
+# writes are unaffected: their shuffle partitions are far above either floor.
+SPREAD_MIN_PARTITION_SIZE = "64k"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
 def replace_partitions(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str],
     sort_within: Sequence[str] = (),
     options: dict[str, str] | None = None,
+    spread: bool = False,
 ) -> None:
     """Write ``df`` into the partitioned table at ``path``, replacing only the partitions it holds.
 
     ``sort_within`` orders rows inside each file (for min/max pruning of point
     lookups); ``options`` are passed to the Parquet writer, for example Bloom
-    filters.
+    filters. ``spread`` lowers the floor of adaptive partition merging to
+    :data:`SPREAD_MIN_PARTITION_SIZE` for writes that fill many partitions. A
+    table that does not exist yet is written directly; an existing one is
+    written with dynamic partition overwrite.
     """
     spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    fresh = not path_exists(spark, path)
+    settings = {} if fresh else {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    if spread:
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = SPREAD_MIN_PARTITION_SIZE
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         data = df.sortWithinPartitions(*partition_by, *sort_within) if sort_within else df
-        writer = data.write.mode("overwrite").partitionBy(*partition_by)
+        writer = data.write.mode("errorifexists" if fresh else "overwrite").partitionBy(*partition_by)
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
         writer.parquet(path)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
