@@ -107,56 +107,121 @@ def reconcile_views(transactions: DataFrame, inputs: DataFrame, outputs: DataFra
     )
 
 
-def spend_depth(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Longest chain of spends behind every transaction.
+# Pointer jumping halves every remaining chain each round, so this many rounds
+# cover any chain that fits in memory; more means the links hold a cycle.
+MAX_JUMP_ROUNDS = 64
 
-    A transaction's depth is 0 when none of its inputs spends an output of the
-    data set, else one more than the deepest transaction it spends from. Level
-    ``k`` holds the transactions with a spend chain of length at least ``k``
-    behind them; it is the set of children of level ``k - 1``, so each round
-    is one join of the shrinking level with the parent links, and a
-    transaction's depth is the last level it appears in.
-    """
+
+def _spend_links(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Distinct (parent, child) pairs where the child spends an output of the data set made by the parent."""
     outs = outputs.select(
         F.col("transaction_hash").alias("spent_transaction_hash"),
         F.col("index").alias("spent_output_index"),
     ).distinct()
-    links = (
+    return (
         inputs.select("transaction_hash", "spent_transaction_hash", "spent_output_index")
         .join(outs, ["spent_transaction_hash", "spent_output_index"], "left_semi")
         .select(F.col("spent_transaction_hash").alias("parent"), F.col("transaction_hash").alias("child"))
         .distinct()
     )
-    links = cut_lineage(links)
-    nodes = (
-        outputs.select("transaction_hash")
-        .unionByName(inputs.select("transaction_hash"))
-        .distinct()
+
+
+def _jump_to_anchors(single: DataFrame) -> DataFrame:
+    """Follow single-parent links up to the nearest anchor by pointer jumping.
+
+    ``single`` has one row ``(tx, up, dist=1)`` per transaction with exactly
+    one parent. Each round replaces a pointer to another single-parent
+    transaction by that transaction's pointer and adds its distance, so a
+    chain of length ``L`` needs about ``log2(L)`` rounds. Returns ``(tx,
+    anchor, dist)``.
+    """
+    state = cut_lineage(single)
+    for _ in range(MAX_JUMP_ROUNDS):
+        hop = state.select(F.col("tx").alias("up"), F.col("up").alias("up2"), F.col("dist").alias("dist2"))
+        stepped = state.join(hop, "up", "left").select(
+            "tx",
+            F.coalesce("up2", "up").alias("up"),
+            (F.col("dist") + F.coalesce("dist2", F.lit(0).cast("long"))).alias("dist"),
+            F.col("up2").isNotNull().alias("moved"),
+        )
+        stepped = cut_lineage(stepped)
+        state = stepped.drop("moved")
+        if stepped.filter("moved").isEmpty():
+            return state.select("tx", F.col("up").alias("anchor"), "dist")
+    raise ValueError("spend links contain a cycle")
+
+
+def spend_depth(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Longest chain of spends behind every transaction.
+
+    A transaction's depth is 0 when none of its inputs spends an output of the
+    data set, else one more than the deepest transaction it spends from.
+
+    Spend graphs are mostly long runs of transactions with a single parent
+    (one payment spending the change of the previous one), so the runs are
+    contracted first: every single-parent transaction finds, by pointer
+    jumping, its nearest *anchor* (a transaction with no parent or with two or
+    more) and its distance to it, and its depth is the anchor's depth plus
+    that distance. Anchor depths are then a longest-path problem on the much
+    smaller graph of anchors, whose edge from ``a`` to junction ``m`` weighs
+    one more than the distance from ``a`` to ``m``'s parent. Round ``k`` of
+    that pass holds, per anchor, the heaviest path of exactly ``k`` anchor
+    edges, so the number of rounds is the number of junctions on the longest
+    path, not its length.
+    """
+    links = cut_lineage(_spend_links(inputs, outputs))
+    nodes = outputs.select("transaction_hash").unionByName(inputs.select("transaction_hash")).distinct()
+    parents = links.groupBy(F.col("child").alias("tx")).agg(F.count(F.lit(1)).alias("parents"))
+    single = (
+        links.join(parents.filter(F.col("parents") == 1), links.child == parents.tx)
+        .select("tx", F.col("parent").alias("up"), F.lit(1).cast("long").alias("dist"))
+    )
+    chained = _jump_to_anchors(single)
+
+    # Edges between anchors: the parents of each junction, lifted to their anchors.
+    lifted = links.join(parents.filter(F.col("parents") >= 2), links.child == parents.tx, "left_semi").join(
+        chained.withColumnRenamed("tx", "parent"), "parent", "left"
+    )
+    anchor_edges = cut_lineage(
+        lifted.groupBy(F.coalesce("anchor", "parent").alias("anchor"), F.col("child").alias("junction")).agg(
+            F.max(F.coalesce(F.col("dist"), F.lit(0).cast("long")) + 1).alias("weight")
+        )
     )
-    depths = nodes.select("transaction_hash", F.lit(0).cast("long").alias("depth"))
-    # Level 1: transactions that spend at least one output of the data set.
-    level = links.select(F.col("child").alias("transaction_hash")).distinct()
-    k = 1
+    sources = nodes.join(links.select(F.col("child").alias("transaction_hash")), "transaction_hash", "left_anti")
+    frontier = sources.select(F.col("transaction_hash").alias("anchor"), F.lit(0).cast("long").alias("depth"))
     found: list[DataFrame] = []
+    rounds = 0
+    junctions = None
     while True:
-        level = cut_lineage(level)
-        if level.isEmpty():
+        frontier = cut_lineage(frontier)
+        if frontier.isEmpty():
             break
-        found.append(level.select("transaction_hash", F.lit(k).cast("long").alias("depth")))
-        level = (
-            level.join(links, level.transaction_hash == links.parent)
-            .select(F.col("child").alias("transaction_hash"))
-            .distinct()
-        )
-        k += 1
+        rounds += 1
+        if rounds > MAX_JUMP_ROUNDS:
+            # An acyclic graph has at most one round per junction plus the sources' round.
+            junctions = junctions if junctions is not None else anchor_edges.select("junction").distinct().count()
+            if rounds > junctions + 1:
+                raise ValueError("spend links contain a cycle")
+        found.append(frontier)
         if len(found) % 8 == 0:
             merged = found[0]
             for part in found[1:]:
                 merged = merged.unionByName(part)
-            found = [cut_lineage(merged.groupBy("transaction_hash").agg(F.max("depth").alias("depth")))]
-    for part in found:
-        depths = depths.unionByName(part)
-    return depths.groupBy("transaction_hash").agg(F.max("depth").alias("depth"))
+            found = [cut_lineage(merged.groupBy("anchor").agg(F.max("depth").alias("depth")))]
+        frontier = (
+            frontier.join(anchor_edges, "anchor")
+            .groupBy(F.col("junction").alias("anchor"))
+            .agg(F.max(F.col("depth") + F.col("weight")).alias("depth"))
+        )
+    anchors = found[0]
+    for part in found[1:]:
+        anchors = anchors.unionByName(part)
+    anchors = cut_lineage(anchors.groupBy("anchor").agg(F.max("depth").alias("depth")))
+
+    below = chained.join(anchors, "anchor").select(
+        F.col("tx").alias("transaction_hash"), (F.col("depth") + F.col("dist")).alias("depth")
+    )
+    return anchors.select(F.col("anchor").alias("transaction_hash"), "depth").unionByName(below)
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from chainlens.operators.utxo import spend_depth
 from chainlens.plans import utxo
 from chainlens.plans.reference_sql import reference_sql
 from tests.conftest import data_dir
@@ -68,6 +69,54 @@ def test_spend_depth_matches_recursive_sql(spark):
     assert got == want
 
 
+def _depth_brute(outputs, inputs):
+    made = set(outputs)
+    parents = {}
+    for tx, spent_tx, spent_index in inputs:
+        parents.setdefault(tx, set())
+        if (spent_tx, spent_index) in made:
+            parents[tx].add(spent_tx)
+    memo = {}
+
+    def depth(tx):
+        if tx not in memo:
+            memo[tx] = max((depth(p) + 1 for p in parents.get(tx, ())), default=0)
+        return memo[tx]
+
+    nodes = {tx for tx, _ in outputs} | {tx for tx, _, _ in inputs}
+    return sorted((tx, depth(tx)) for tx in nodes)
+
+
+def test_spend_depth_matches_brute_force_on_chains_and_junctions(spark):
+    outputs, inputs = [], []
+    # A run of twelve single-parent spends: c00 -> c01 -> ... -> c11.
+    for i in range(12):
+        outputs += [(f"c{i:02d}", 0), (f"c{i:02d}", 1)]
+        if i:
+            inputs.append((f"c{i:02d}", f"c{i - 1:02d}", 0))
+    # A diamond: d0 feeds d1 and d2, both feed d3; d3 also spends the run's end.
+    outputs += [("d0", 0), ("d0", 1), ("d1", 0), ("d2", 0), ("d3", 0)]
+    inputs += [("d1", "d0", 0), ("d2", "d0", 1), ("d3", "d1", 0), ("d3", "d2", 0), ("d3", "c11", 0)]
+    # A second run hanging off the junction, then a junction of that run and the diamond's root.
+    for i in range(5):
+        outputs.append((f"e{i}", 0))
+        inputs.append((f"e{i}", "d3" if i == 0 else f"e{i - 1}", 0))
+    outputs.append(("f", 0))
+    inputs += [("f", "e4", 0), ("f", "d0", 0)]
+    # Two inputs spending two outputs of one parent, a repeated input row,
+    # an input spending an output that does not exist, and a lone transaction.
+    outputs.append(("g", 0))
+    inputs += [("g", "c05", 0), ("g", "c05", 1), ("g", "c05", 1), ("h", "missing", 0)]
+    outputs.append(("lone", 0))
+
+    out_df = spark.createDataFrame(outputs, "transaction_hash string, index long")
+    in_df = spark.createDataFrame(
+        inputs, "transaction_hash string, spent_transaction_hash string, spent_output_index long"
+    )
+    got = sorted((r["transaction_hash"], r["depth"]) for r in spend_depth(in_df, out_df).collect())
+    assert got == _depth_brute(outputs, inputs)
+
+
 def _components_brute(pairs, nodes):
     parent = {n: n for n in nodes}
 
