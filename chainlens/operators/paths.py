@@ -461,7 +461,9 @@ def first_walks(
         # Next edges of every kept path: only edges that start a walk of the
         # remaining length to ``end``, and per path only the first ``budget``
         # edge texts (each carries at least one walk, so later ones cannot
-        # reach the first ``budget`` walks).
+        # reach the first ``budget`` walks). The rank filter lets Spark cut
+        # every group to ``budget`` rows on the map side before the shuffle,
+        # so the edges of a hub never gather in one task.
         completing = weights[length - placed - 1].select(
             F.col("address").alias("from_address"),
             F.col("receiver").alias("to_address"),
