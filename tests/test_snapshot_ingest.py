@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from chainlens.plans import accounts, ingest, snapshot
+from chainlens.sources.sinks import replace_partitions
 from chainlens.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.oracle import spark_rows
@@ -125,3 +126,20 @@ def test_band_log_events_match_nested_counts(spark, scratch):
     assert events.count() == nested
     nulls = read_table(spark, folder, "band_logs").filter(F.col("events").isNull()).count()
     assert _count(spark, f"{scratch}/evq") == nulls
+
+
+def test_partition_writes_replace_days_and_restore_session_settings(spark, scratch):
+    keys = ("spark.sql.sources.partitionOverwriteMode", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    table = f"{scratch}/days"
+    first = spark.createDataFrame(
+        [("2021-06-01", "a", 1), ("2021-06-01", "b", 2), ("2021-06-02", "c", 3)], "date string, key string, v int"
+    )
+    replace_partitions(first, table, ["date"], spread=True)
+    # A second write holds only 2021-06-02 and a new day; 2021-06-01 must stay as it was.
+    second = spark.createDataFrame([("2021-06-02", "d", 4), ("2021-06-03", "e", 5)], "date string, key string, v int")
+    replace_partitions(second, table, ["date"], spread=True)
+    replace_partitions(second, table, ["date"], spread=True)
+    got = sorted((str(r["date"]), r["key"], r["v"]) for r in spark.read.parquet(table).collect())
+    assert got == [("2021-06-01", "a", 1), ("2021-06-01", "b", 2), ("2021-06-02", "d", 4), ("2021-06-03", "e", 5)]
+    assert {k: spark.conf.get(k, None) for k in keys} == before
