@@ -253,7 +253,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     star operations (Kiveris et al., "Connected Components in MapReduce and
     Beyond", 2014) converge in a logarithmic number of rounds; each round is
     a few aggregations and joins over the edge list, never a pair list.
-    Returns ``node, component``.
+    Returns ``node, component``; raises if ``max_rounds`` pass without
+    convergence rather than return partial groups.
     """
     current = cut_lineage(edges.filter(F.col("a") != F.col("b")).select("a", "b").distinct())
     for _ in range(max_rounds):
@@ -262,6 +263,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             current = nxt
             break
         current = nxt
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every group is a star around its smallest member.
     both = _both_directions(current)
     labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component"))
