@@ -168,6 +168,9 @@ def spend_depth(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     that pass holds, per anchor, the heaviest path of exactly ``k`` anchor
     edges, so the number of rounds is the number of junctions on the longest
     path, not its length.
+
+    Spends must be acyclic, as on a real chain where a transaction only spends
+    earlier outputs; a cycle of single-parent spends raises ``ValueError``.
     """
     links = cut_lineage(_spend_links(inputs, outputs))
     nodes = outputs.select("transaction_hash").unionByName(inputs.select("transaction_hash")).distinct()
@@ -213,7 +216,8 @@ def spend_depth(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
             .groupBy(F.col("junction").alias("anchor"))
             .agg(F.max(F.col("depth") + F.col("weight")).alias("depth"))
         )
-    anchors = found[0]
+    # With no transactions at all the loop stops at once; its empty frontier has the right columns.
+    anchors = found[0] if found else frontier
     for part in found[1:]:
         anchors = anchors.unionByName(part)
     anchors = cut_lineage(anchors.groupBy("anchor").agg(F.max("depth").alias("depth")))

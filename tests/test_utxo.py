@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from chainlens.operators import utxo as utxo_ops
 from chainlens.operators.utxo import spend_depth
 from chainlens.plans import utxo
 from chainlens.plans.reference_sql import reference_sql
@@ -117,6 +118,23 @@ def test_spend_depth_matches_brute_force_on_chains_and_junctions(spark):
     assert got == _depth_brute(outputs, inputs)
 
 
+def test_spend_depth_of_empty_tables_is_empty(spark):
+    out_df = spark.createDataFrame([], "transaction_hash string, index long")
+    in_df = spark.createDataFrame([], "transaction_hash string, spent_transaction_hash string, spent_output_index long")
+    assert spend_depth(in_df, out_df).collect() == []
+
+
+def test_spend_depth_rejects_a_cycle_of_single_parent_spends(spark, monkeypatch):
+    monkeypatch.setattr(utxo_ops, "MAX_JUMP_ROUNDS", 4)
+    # Made up for the test: two transactions that spend each other's output, impossible on a real chain.
+    out_df = spark.createDataFrame([("a", 0), ("b", 0)], "transaction_hash string, index long")
+    in_df = spark.createDataFrame(
+        [("a", "b", 0), ("b", "a", 0)], "transaction_hash string, spent_transaction_hash string, spent_output_index long"
+    )
+    with pytest.raises(ValueError, match="cycle"):
+        utxo_ops.spend_depth(in_df, out_df)
+
+
 def _components_brute(pairs, nodes):
     parent = {n: n for n in nodes}
 
