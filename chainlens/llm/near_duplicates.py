@@ -16,14 +16,16 @@ No group is ever expanded into all its pairs:
 2. In every band group, each member is compared with the group's smallest id.
    This links a group of true copies, however large, in one pair per member.
 3. Only members of a group that still lie in different components can have a
-   link that was not tested. They are compared with each other. Groups of more
-   than a few such members, which common passages cause, are first split by
-   their members' other bands; true pairs agree in more than one band.
+   link that was not tested. Their registers are compared inside the task that
+   has the group, and only pairs that can reach the threshold leave it. Large
+   groups, which common passages cause, are first split by their members'
+   other bands; true pairs agree in more than one band.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 # Five standard deviations of the estimate below the threshold.
 ESTIMATE_FLOOR = PERCENT / 100 - 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
-SPLIT_ABOVE = 32
+SPLIT_ABOVE = 256
 
 _seeds = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
 FACTORS = (_seeds[:REGISTERS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -146,14 +148,19 @@ def _shared_udf():
     return shared
 
 
-def _linked(pairs: DataFrame, signatures: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets are at least 75% alike, confirmed on the full sets."""
+def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """``a, b, n_a, n_b`` of the pairs that can reach the threshold by their sizes and registers."""
 
     def side(name: str) -> DataFrame:
         return signatures.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("registers").alias(f"r_{name}"))
 
     close = (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & _similar_udf()("r_a", "r_b", "n_a", "n_b")
-    likely = cut_lineage(pairs.join(side("b"), "b").join(side("a"), "a").filter(close).select("a", "b", "n_a", "n_b"))
+    return pairs.join(side("b"), "b").join(side("a"), "a").filter(close).select("a", "b", "n_a", "n_b")
+
+
+def _linked(likely: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose shingle sets are at least 75% alike, confirmed on the full sets."""
+    likely = cut_lineage(likely)
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = docs.join(needed, "doc_id", "left_semi").select("doc_id", _shingle_sets_udf()("text").alias("set"))
     sets = _stored(sets, "shingle-sets")
@@ -190,11 +197,10 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     bands = heads.select("doc_id", F.explode("bands").alias("band"))
     groups = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("members")).filter("members > 1")
     members = _stored(bands.join(cut_lineage(groups), "band"), "band-members")
-    links = _linked(members.filter("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct(), signed, docs)
+    links = _linked(_likely(members.filter("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct(), signed), docs)
     components = cut_lineage(_components(classes, links))
 
-    untested = _untested_pairs(members.filter("members > 2"), components, signed)
-    more = _linked(untested, signed, docs)
+    more = _linked(_untested_pairs(members.filter("members > 2"), components, signed), docs)
     if not more.isEmpty():
         components = cut_lineage(_components(classes, links.union(more)))
 
@@ -213,20 +219,50 @@ def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
     return connected_components(nodes, links).select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
 
 
+def _close_members(codes: np.ndarray, sizes: np.ndarray, components: np.ndarray, skip: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Places of a group's members that lie in different components and can reach the threshold."""
+    for i in range(len(codes) - 1):
+        rest = np.flatnonzero((components[i + 1 :] != components[i]) & ~skip[i + 1 :]) + i + 1
+        if skip[i] or not len(rest):
+            continue
+        rest = rest[100 * np.minimum(sizes[rest], sizes[i]) >= PERCENT * np.maximum(sizes[rest], sizes[i])]
+        near = estimated_similarity(codes[rest], codes[i], sizes[rest], sizes[i]) >= ESTIMATE_FLOOR
+        for j in rest[near].tolist():
+            yield i, j
+
+
 def _untested_pairs(members: DataFrame, components: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs of a band group's members that lie in different components and were not compared yet."""
+    """``a, b, n_a, n_b`` of likely pairs in band groups whose members lie in different components."""
     placed = members.select("doc_id", "band", "a").join(components, "doc_id")
     spread = placed.groupBy("band").agg(
         F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("members")
     )
     open_groups = cut_lineage(spread.filter("low <> high").select("band", "members"))
     rows = cut_lineage(placed.join(open_groups, "band"))
-    small = rows.filter(F.col("members") <= SPLIT_ABOVE).select("band", "doc_id", "component_id", "a")
-    other = signed.select("doc_id", F.explode("bands").alias("other"))
-    large = rows.filter(F.col("members") > SPLIT_ABOVE).join(other, "doc_id").filter("other <> band")
-    split = large.select(F.xxhash64("band", "other").alias("band"), "doc_id", "component_id", "a")
-    keyed = small.union(split)
-    left = keyed.select("band", F.col("doc_id").alias("l"), F.col("component_id").alias("cl"), "a")
-    right = keyed.select("band", F.col("doc_id").alias("r"), F.col("component_id").alias("cr"))
-    pairs = left.join(right, "band").filter("l < r and cl <> cr and l <> a and r <> a")
-    return pairs.select(F.col("l").alias("a"), F.col("r").alias("b")).distinct()
+    rows = rows.join(signed.select("doc_id", "n", "registers", "bands"), "doc_id")
+    others = F.transform(F.array_remove("bands", F.col("band")), lambda other: F.xxhash64(F.col("band"), other))
+    groups = F.explode(F.when(F.col("members") > SPLIT_ABOVE, others).otherwise(F.array("band")))
+    keyed = rows.select(groups.alias("band"), "doc_id", "n", "component_id", (F.col("doc_id") == F.col("a")).alias("first"), "registers")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come sorted by group; the last group of a batch may go on in the next one.
+        held = None
+        for batch in chain(batches, [None]):
+            parts = [t for t in (held, batch and pa.Table.from_batches([batch])) if t is not None and t.num_rows]
+            if not parts:
+                continue
+            table = pa.concat_tables(parts)
+            band = table["band"].to_numpy()
+            cuts = np.concatenate([[0], np.flatnonzero(band[1:] != band[:-1]) + 1, [len(band)]])
+            held = table.slice(int(cuts[-2])) if batch is not None else None
+            codes = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            sizes, ids, own, skip = (table[c].to_numpy() for c in ("n", "doc_id", "component_id", "first"))
+            found = []
+            for lo, hi in zip(cuts[:-1].tolist(), cuts[1 : None if held is None else -1].tolist()):
+                part = slice(lo, hi)
+                found += [(lo + i, lo + j) for i, j in _close_members(codes[part], sizes[part], own[part], skip[part])]
+            l, r = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[l], ids[r], sizes[l], sizes[r])], ["a", "b", "n_a", "n_b"])
+
+    grouped = keyed.repartition("band").sortWithinPartitions("band", "doc_id")
+    return grouped.mapInArrow(compare, "a long, b long, n_a long, n_b long").distinct()
