@@ -44,9 +44,10 @@ PERCENT = 75
 BANDS, BAND_REGISTERS = 40, 5
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
-# Five standard deviations of the estimate below the threshold.
-ESTIMATE_FLOOR = PERCENT / 100 - 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
-SPLIT_ABOVE = 256
+# Four standard deviations of the estimate below the threshold.
+ESTIMATE_FLOOR = PERCENT / 100 - 4 * (0.75 * 0.25 / REGISTERS) ** 0.5
+# A task compares the members of a group this large in about a tenth of a second.
+SPLIT_ABOVE = 2000
 
 _seeds = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
 FACTORS = (_seeds[:REGISTERS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -219,8 +220,15 @@ def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
     return connected_components(nodes, links).select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
 
 
-def _close_members(codes: np.ndarray, sizes: np.ndarray, components: np.ndarray, skip: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Places of a group's members that lie in different components and can reach the threshold."""
+def _close_members(
+    codes: np.ndarray, sizes: np.ndarray, components: np.ndarray, skip: np.ndarray, first: int, second: int
+) -> Iterator[tuple[int, int]]:
+    """Places of a group's members that lie in different components and can reach the threshold.
+
+    A pair that shares several bands is found in several groups and returned
+    by one: that of its first common band, or of its first two if ``second``
+    is not -1.
+    """
     for i in range(len(codes) - 1):
         rest = np.flatnonzero((components[i + 1 :] != components[i]) & ~skip[i + 1 :]) + i + 1
         if skip[i] or not len(rest):
@@ -228,7 +236,9 @@ def _close_members(codes: np.ndarray, sizes: np.ndarray, components: np.ndarray,
         rest = rest[100 * np.minimum(sizes[rest], sizes[i]) >= PERCENT * np.maximum(sizes[rest], sizes[i])]
         near = estimated_similarity(codes[rest], codes[i], sizes[rest], sizes[i]) >= ESTIMATE_FLOOR
         for j in rest[near].tolist():
-            yield i, j
+            common = np.flatnonzero((codes[i] == codes[j]).reshape(BANDS, BAND_REGISTERS).all(1))
+            if common[0] == first and (second < 0 or common[1] == second):
+                yield i, j
 
 
 def _untested_pairs(members: DataFrame, components: DataFrame, signed: DataFrame) -> DataFrame:
@@ -240,9 +250,13 @@ def _untested_pairs(members: DataFrame, components: DataFrame, signed: DataFrame
     open_groups = cut_lineage(spread.filter("low <> high").select("band", "members"))
     rows = cut_lineage(placed.join(open_groups, "band"))
     rows = rows.join(signed.select("doc_id", "n", "registers", "bands"), "doc_id")
-    others = F.transform(F.array_remove("bands", F.col("band")), lambda other: F.xxhash64(F.col("band"), other))
-    groups = F.explode(F.when(F.col("members") > SPLIT_ABOVE, others).otherwise(F.array("band")))
-    keyed = rows.select(groups.alias("band"), "doc_id", "n", "component_id", (F.col("doc_id") == F.col("a")).alias("first"), "registers")
+    place = F.array_position("bands", F.col("band")) - 1
+    one = F.array(F.struct(F.col("band").alias("key"), F.lit(-1).alias("second")))
+    two = F.transform("bands", lambda other, i: F.struct(F.xxhash64(F.col("band"), other).alias("key"), i.alias("second")))
+    keys = F.when(F.col("members") > SPLIT_ABOVE, F.filter(two, lambda k: k.second > place)).otherwise(one)
+    is_first = (F.col("doc_id") == F.col("a")).alias("skip")
+    keyed = rows.select(F.explode(keys).alias("k"), place.alias("first"), "doc_id", "n", "component_id", is_first, "registers")
+    keyed = keyed.select("k.key", "first", "k.second", "doc_id", "n", "component_id", "skip", "registers")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted by group; the last group of a batch may go on in the next one.
@@ -252,17 +266,19 @@ def _untested_pairs(members: DataFrame, components: DataFrame, signed: DataFrame
             if not parts:
                 continue
             table = pa.concat_tables(parts)
-            band = table["band"].to_numpy()
-            cuts = np.concatenate([[0], np.flatnonzero(band[1:] != band[:-1]) + 1, [len(band)]])
+            key = table["key"].to_numpy()
+            cuts = np.concatenate([[0], np.flatnonzero(key[1:] != key[:-1]) + 1, [len(key)]])
             held = table.slice(int(cuts[-2])) if batch is not None else None
             codes = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            sizes, ids, own, skip = (table[c].to_numpy() for c in ("n", "doc_id", "component_id", "first"))
+            sizes, ids, own, skip = (table[c].to_numpy() for c in ("n", "doc_id", "component_id", "skip"))
+            first, second = table["first"].to_numpy(), table["second"].to_numpy()
             found = []
             for lo, hi in zip(cuts[:-1].tolist(), cuts[1 : None if held is None else -1].tolist()):
                 part = slice(lo, hi)
-                found += [(lo + i, lo + j) for i, j in _close_members(codes[part], sizes[part], own[part], skip[part])]
+                pairs = _close_members(codes[part], sizes[part], own[part], skip[part], first[lo], second[lo])
+                found += [(lo + i, lo + j) for i, j in pairs]
             l, r = np.array(found, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[l], ids[r], sizes[l], sizes[r])], ["a", "b", "n_a", "n_b"])
 
-    grouped = keyed.repartition("band").sortWithinPartitions("band", "doc_id")
-    return grouped.mapInArrow(compare, "a long, b long, n_a long, n_b long").distinct()
+    grouped = keyed.repartition("key").sortWithinPartitions("key", "doc_id")
+    return grouped.mapInArrow(compare, "a long, b long, n_a long, n_b long")
