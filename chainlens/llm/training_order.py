@@ -45,13 +45,18 @@ def permute(x: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _position(number: Column, size: int, key: int) -> Column:
-    @F.arrow_udf("long")
-    def positions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for numbers in batches:
-            yield pa.array(permute(numbers.to_numpy(zero_copy_only=False), size, key))
+def _positions(number: Column, count: Column, size: int, key: int) -> Column:
+    """Positions of ``count`` sequences numbered from ``number`` on."""
 
-    return positions(number)
+    @F.arrow_udf("array<long>")
+    def positions(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for numbers, counts in batches:
+            counts = counts.to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            every = np.repeat(numbers.to_numpy(zero_copy_only=False) - ends[:-1], counts) + np.arange(ends[-1])
+            yield pa.ListArray.from_arrays(ends.astype(np.int32), permute(every, size, key))
+
+    return positions(number, count)
 
 
 @dataclass(frozen=True)
@@ -86,12 +91,13 @@ def write_training_order(docs: DataFrame, ids: Column, path: str, length: int, w
     if size >= 1 << 62:
         raise ValueError("document ids are spread too widely to number their sequences")
     shards = max(1, -(-(span["all"] or 0) * record // shard_bytes))
-    number = F.coalesce(F.col("doc_id") - low + 1, F.lit(0)) * most + F.col("part")
+    number = F.coalesce(F.col("doc_id") - low + 1, F.lit(0)) * most
 
     def placed(columns: list[Column | str]) -> DataFrame:
-        cut = sized.withColumn("part", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
-        cut = cut.select(*columns, _position(number, size, key).alias("position"))
-        return cut.withColumn("shard", F.floor(F.col("position") / (size / shards)).cast("int"))
+        # Positions come before documents are cut, so that Python never holds a document more than once.
+        numbered = sized.withColumn("positions", _positions(number, parts.cast("long"), size, key))
+        cut = numbered.select("doc_id", "ids", F.posexplode("positions").alias("part", "position"))
+        return cut.select(*columns, "position", F.floor(F.col("position") / (size / shards)).cast("int").alias("shard"))
 
     tokens = F.substring("ids", F.col("part") * record + 1, F.lit(record))
     filled = F.rpad(tokens, F.lit(record), F.lit(b"\x00"))
