@@ -6,6 +6,8 @@ code generation; none is a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,3 +89,13 @@ def ieee_divide(numerator: Column, denominator: Column) -> Column:
 def wei_to_ether(c: Column) -> Column:
     """Exact wei sum to double ether; the conversion is the last step."""
     return c.cast("double") / F.lit(float(WEI_PER_ETHER))
+
+
+def utc_timestamp(value: dt.date | dt.datetime | str) -> Column:
+    """A time argument as a timestamp; times without a zone are UTC, whatever zone the calling machine is in."""
+    if isinstance(value, dt.datetime):
+        value = value if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    elif isinstance(value, dt.date):
+        value = dt.datetime(value.year, value.month, value.day)
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp")

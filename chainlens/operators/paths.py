@@ -459,8 +459,8 @@ def first_walks(
         state = _completions(state, weights[length - placed - 1]).filter(F.col("completions") > 0)
         state = cut_lineage(_keep_first_groups(state, budget).drop("completions"))
         # Next edges of every kept path: only edges that start a walk of the
-        # remaining length to ``end``, and per path only the first ``budget``
-        # edge texts (each carries at least one walk, so later ones cannot
+        # remaining length to ``end`` and come no earlier than the path first
+        # arrives, and of those per path only the first ``budget`` edge texts (each carries at least one walk, so later ones cannot
         # reach the first ``budget`` walks). The rank filter lets Spark cut
         # every group to ``budget`` rows on the map side before the shuffle,
         # so the edges of a hub never gather in one task.
@@ -469,9 +469,10 @@ def first_walks(
             F.col("receiver").alias("to_address"),
             F.col("ts").alias("block_timestamp"),
         )
+        arrivals = state.groupBy("path", F.col("at").alias("from_address")).agg(F.min("ts").alias("_arrival"))
         candidates = later.join(completing, ["from_address", "to_address", "block_timestamp"], "left_semi").join(
-            state.select("path", F.col("at").alias("from_address")).distinct(), "from_address"
-        ).withColumn("segment", render_edge(F.col("transaction_id"), F.col("to_address")))
+            arrivals, "from_address"
+        ).filter(F.col("block_timestamp") >= F.col("_arrival")).withColumn("segment", render_edge(F.col("transaction_id"), F.col("to_address")))
         first_segments = Window.partitionBy("path").orderBy("segment")
         nxt = candidates.withColumn("_seg_rank", F.dense_rank().over(first_segments)).filter(
             F.col("_seg_rank") <= int(budget)

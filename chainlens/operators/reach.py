@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.functions.columns import utc_timestamp
 from chainlens.sources.workdir import cut_lineage
 
 # Stand-in for "no lower bound" on the time a walk may start.
@@ -92,8 +93,8 @@ def spread(
 def single_source(edges: DataFrame, source: str, since: dt.datetime | None = None, max_hops: int | None = None) -> DataFrame:
     """:func:`spread` from one address; the source itself is left out of the result."""
     spark = edges.sparkSession
-    sources = spark.createDataFrame(
-        [("", source, since or EARLIEST)], "label string, address string, arrival timestamp"
+    sources = spark.range(1).select(
+        F.lit("").alias("label"), F.lit(source).alias("address"), utc_timestamp(since or EARLIEST).alias("arrival")
     )
     out = spread(edges, sources, max_hops)
     return out.filter(F.col("address") != F.lit(source)).drop("label")

@@ -222,14 +222,18 @@ def approx_balance_quantiles(
     )
 
 
-def approx_daily_active_addresses(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct senders and receivers of value-moving traces per UTC day (HyperLogLog++)."""
+def approx_daily_active_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct senders and receivers of value-moving traces per UTC day.
+
+    Addresses are first made distinct per day, which partly happens before
+    the shuffle, then counted. The counts are exact on quiet and busy days.
+    """
     traces = read_table(spark, root, "eth_traces").filter(is_transfer_call())
     sides = traces.select(
         utc_date("block_timestamp").alias("date"),
         F.explode(F.array(F.col("from_address"), F.col("to_address"))).alias("address"),
     ).filter(F.col("address").isNotNull())
-    return sides.groupBy("date").agg(F.approx_count_distinct("address", rsd).cast("long").alias("active"))
+    return sides.distinct().groupBy("date").agg(F.count("*").alias("active"))
 
 
 def miner_share_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.functions.columns import utc_timestamp
 from chainlens.operators import prices
 from chainlens.sources.tables import read_table
 
@@ -31,7 +32,7 @@ def latest_price_per_symbol(spark: SparkSession, root: str, as_of: dt.datetime |
     """The newest quote of each symbol, optionally from requests before ``as_of``."""
     q = _quotes(spark, root)
     if as_of is not None:
-        q = q.filter(F.col("block_timestamp") < F.lit(as_of).cast("timestamp"))
+        q = q.filter(F.col("block_timestamp") < utc_timestamp(as_of))
     return prices.latest_per_symbol(q)
 
 

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.functions.columns import amount, is_transfer_call, negate, utc_date
+from chainlens.functions.columns import amount, is_transfer_call, negate, utc_date, utc_timestamp
 from chainlens.plans.accounts import default_as_of
 from chainlens.sources.sinks import replace_partitions
 from chainlens.sources.tables import read_table
@@ -78,14 +78,14 @@ def postings_with_arrival(spark: SparkSession, root: str) -> DataFrame:
 
 def _midnight(day: dt.date) -> F.Column:
     """00:00 UTC of ``day`` as a timestamp literal."""
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp")
+    return utc_timestamp(day)
 
 
 def _write(snapshot: DataFrame, table: str, as_of: dt.date, watermark: dt.datetime) -> None:
     rows = snapshot.select(
         "address",
         "balance",
-        F.lit(watermark).cast("timestamp").alias("watermark"),
+        utc_timestamp(watermark).alias("watermark"),
         F.lit(as_of).cast("date").alias("as_of"),
     )
     replace_partitions(
@@ -102,7 +102,7 @@ def build_snapshot(spark: SparkSession, root: str, table: str, as_of: dt.date) -
     """Write the snapshot of ``as_of`` from all postings dated before it, replacing that partition whole."""
     watermark = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     postings = postings_with_arrival(spark, root).filter(
-        (F.col("block_timestamp") < _midnight(as_of)) & (F.col("arrival") <= F.lit(watermark))
+        (F.col("block_timestamp") < _midnight(as_of)) & (F.col("arrival") <= utc_timestamp(watermark))
     )
     _write(postings.groupBy("address").agg(F.sum("value").alias("balance")), table, as_of, watermark)
     return read_snapshot(spark, table, as_of).select("address", "balance")
@@ -113,7 +113,7 @@ def refresh_snapshot(spark: SparkSession, root: str, table: str, day: dt.date) -
     previous = read_snapshot(spark, table, day)
     prior_mark = previous.agg(F.max("watermark")).first()[0]
     watermark = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    arrived = F.col("arrival") <= F.lit(watermark)
+    arrived = F.col("arrival") <= utc_timestamp(watermark)
     # Two branches, so each keeps predicates the scan can use: a time range
     # for the day's rows (row-group statistics) and a file-time range for
     # rows that arrived late (file pruning on the metadata column).

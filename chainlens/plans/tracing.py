@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.functions.columns import is_transfer_call
+from chainlens.functions.columns import is_transfer_call, utc_timestamp
 from chainlens.operators import paths, reach
 from chainlens.sources.tables import read_table
 
@@ -215,9 +215,9 @@ def reachable_within_window(
     """
     edges = eth_edges(spark, root)
     if window_start is not None:
-        edges = edges.filter(F.col("block_timestamp") >= F.lit(window_start))
+        edges = edges.filter(F.col("block_timestamp") >= utc_timestamp(window_start))
     if window_end is not None:
-        edges = edges.filter(F.col("block_timestamp") <= F.lit(window_end))
+        edges = edges.filter(F.col("block_timestamp") <= utc_timestamp(window_end))
     seeds = [s.lower() for s in (seeds if seeds is not None else _top_senders(edges, 3))]
     start = window_start or reach.EARLIEST
     sources = spark.createDataFrame(

@@ -35,7 +35,9 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     ``files_per_batch`` bounds the size of a micro-batch; ``None`` takes all
     files that are present when the batch is planned.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    # By default a file whose modification time is a week behind the newest
+    # one's is skipped; late deliveries keep their old times and must count.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     path = table_path(root, name)

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.sources.sinks import replace_partitions
+from chainlens.sources.sinks import path_exists, replace_partitions
 
 
 def run_to_end(
@@ -50,11 +50,13 @@ def run_to_end(
 
 
 def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
-    """All partial rows written so far; an empty log reads as an empty table of ``schema``."""
-    try:
-        return spark.read.parquet(log).drop("batch_id")
-    except Exception:
+    """All partial rows written so far; a log that no batch has written yet reads as an empty table.
+
+    A log that exists but cannot be read is an error.
+    """
+    if not path_exists(spark, log):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(log).drop("batch_id")
 
 
 def compact(spark: SparkSession, log: str, rollup: Callable[[DataFrame], DataFrame], upto_batch: int, target: str) -> None:

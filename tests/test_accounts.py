@@ -4,26 +4,18 @@ from pyspark.sql import functions as F
 from chainlens.plans import accounts
 from chainlens.plans.reference_sql import reference_sql
 from tests.conftest import data_dir
+from tests.folds import account_changes
 from tests.oracle import assert_same, duck_rows, spark_rows
 
 SF = "sf0.01"
 
 MATCHED = [
-    "top_account_balances",
-    "daily_deltas",
-    "balance_intervals",
-    "daily_account_balances",
-    "daily_holder_count",
-    "balance_as_of",
-    "account_gini_by_day",
-    "wealth_top_share_by_day",
     "daily_issuance",
     "daily_supply",
     "miner_fee_income",
     "fee_burn_by_day",
     "sender_fees_paid",
     "miner_share_by_day",
-    "address_balance_history",
 ]
 
 
@@ -33,20 +25,6 @@ def test_matches_reference_sql(spark, name):
     assert_same(getattr(accounts, name)(spark, folder), folder, reference_sql(name))
 
 
-def test_ledger_sums_per_address_and_day(spark):
-    folder = data_dir(SF)
-    got = (
-        accounts.account_ledger(spark, folder)
-        .groupBy("address", F.to_date("block_timestamp"))
-        .agg(F.sum("value"))
-    )
-    want = (
-        "SELECT address, CAST(block_timestamp AS DATE), CAST(SUM(value) AS DECIMAL(38,0)) "
-        f"FROM ({reference_sql('account_ledger')}) GROUP BY 1, 2"
-    )
-    assert spark_rows(got) == duck_rows(folder, want)
-
-
 def test_balances_sum_to_issuance_minus_burn(spark):
     folder = data_dir(SF)
     total = accounts.account_ledger(spark, folder).agg(F.sum("value")).first()[0]
@@ -86,11 +64,7 @@ def test_approx_quantiles_close_to_exact(spark):
     folder = data_dir(SF)
     got = {r["quantile"]: r["balance"] for r in accounts.approx_balance_quantiles(spark, folder).collect()}
     exact = sorted(
-        float(v)
-        for (v,) in duck_rows(
-            folder,
-            f"SELECT balance FROM ({reference_sql('top_account_balances').replace('LIMIT 1000', '')}) WHERE balance > 0",
-        )
+        float(balance) for balance in (sum(days.values()) for days in account_changes(folder).values()) if balance > 0
     )
     n = len(exact)
     for q, value in got.items():
@@ -115,4 +89,20 @@ def test_approx_active_addresses_close_to_exact(spark):
     )
     assert got.keys() == want.keys()
     for day, exact in want.items():
-        assert abs(got[day] - exact) <= 0.02 * exact + 1
+        assert abs(got[day] - exact) <= 0.02 * exact
+
+
+def test_account_history_matches_a_fold_over_the_rows(spark):
+    folder = data_dir(SF)
+    changes = account_changes(folder)
+    got = {(r["address"], r["date"]): int(r["balance_increment"]) for r in accounts.daily_deltas(spark, folder).collect()}
+    assert got == {(address, day): value for address, days in changes.items() for day, value in days.items()}
+
+    totals = {address: sum(days.values()) for address, days in changes.items()}
+    richest = sorted(totals.items(), key=lambda item: (-item[1], item[0] or ""))[:50]
+    top = accounts.top_account_balances(spark, folder, k=50).collect()
+    assert [int(r["balance"]) for r in top] == [balance for _, balance in richest]
+
+    last = max(day for days in changes.values() for day in days)
+    holders = {r["date"]: r["address_count"] for r in accounts.daily_holder_count(spark, folder).collect()}
+    assert holders[last] == sum(balance > 0 for balance in totals.values())

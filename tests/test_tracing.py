@@ -140,3 +140,18 @@ def test_first_walks_equal_full_enumeration_prefix(spark, budget):
         rows = paths.expand_weighted(paths.first_walks(edges, edges, start, end, length, budget, render), budget)
         got = sorted(r["path"] for r in rows.collect())[:budget]
         assert got == want
+
+
+def test_early_edges_do_not_use_up_the_places_of_later_ones(spark):
+    """Many edges that leave too early to follow the first one must not hide the walk that can."""
+    at = dt.datetime(2021, 6, 2)
+    rows = [("t0", at, "s", "a")]
+    rows += [(f"e{i:02}", at - dt.timedelta(hours=i + 1), "a", "b") for i in range(20)]
+    rows += [("z", at + dt.timedelta(hours=1), "a", "b"), ("y", at + dt.timedelta(hours=2), "b", "t")]
+    edges = spark.createDataFrame(rows, "transaction_id string, block_timestamp timestamp, from_address string, to_address string")
+
+    def render(tx, to):
+        return F.concat(F.lit(" "), tx, F.lit(">"), to)
+
+    found = paths.first_walks(edges, edges, "s", "t", 3, 1, render).collect()
+    assert [r["path"] for r in found] == ["s t0>a z>b y>t"]
