@@ -18,11 +18,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 # The split pattern that the rank files were made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -125,11 +124,13 @@ def encode_column(text: Column, ranks: bytes) -> Column:
     executors need no copy of the file.
     """
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks)
         for texts in batches:
-            yield pd.Series([np.array(codec.encode(t or ""), np.int32) for t in texts], dtype=object)
+            rows = [np.array(codec.encode(t.as_py() or ""), np.int32) for t in texts]
+            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *rows]))
 
     return encode(text)
 
@@ -137,11 +138,11 @@ def encode_column(text: Column, ranks: bytes) -> Column:
 def decode_column(ids: Column, ranks: bytes) -> Column:
     """Bytes of an array column of token ids; null ids give no bytes."""
 
-    @F.pandas_udf(BinaryType())
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks)
         for rows in batches:
-            yield pd.Series([codec.decode(np.asarray(r)) if r is not None else b"" for r in rows], dtype=object)
+            yield pa.array([codec.decode(r.values.to_numpy()) if r.is_valid else b"" for r in rows], pa.binary())
 
     return decode(ids)
 
