@@ -24,8 +24,10 @@ No group is ever expanded into all its pairs:
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,10 @@ MANTISSA_BITS = 10
 ESTIMATE_FLOOR = PERCENT / 100 - 4 * (0.75 * 0.25 / REGISTERS) ** 0.5
 # A task compares the members of a group this large in about a tenth of a second.
 SPLIT_ABOVE = 2000
+# Bounds of a task that confirms pairs: bytes of shingle sets in each of its two blocks, and pairs.
+BLOCK_BYTES = 32 << 20
+TASK_PAIRS = 200_000
+MIN_BLOCKS = 6
 
 _seeds = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
 FACTORS = (_seeds[:REGISTERS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -139,36 +145,48 @@ def _similar_udf():
     return similar
 
 
-def _shared_udf():
-    @F.arrow_udf("long")
-    def shared(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for a, b in batches:
-            pairs = zip(a, b)
-            yield pa.array([len(np.intersect1d(*(np.frombuffer(x.as_buffer(), np.uint64) for x in pair), assume_unique=True)) for pair in pairs], pa.int64())
+def _confirmed(pairs: pa.Table, members: pa.Table) -> pa.Table:
+    """The rows of ``pairs`` whose sets in ``members`` are at least 75% alike."""
+    sets = defaultdict(list)
+    for doc_id, packed in zip(members["doc_id"].to_pylist(), members["set"]):
+        sets[doc_id].append(np.frombuffer(packed.as_buffer(), np.uint64))
 
-    return shared
+    def alike(x: np.ndarray, y: np.ndarray) -> bool:
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * both >= PERCENT * (len(x) + len(y) - both)
+
+    linked = [any(alike(x, y) for x in sets[a] for y in sets[b]) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())]
+    return pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
 def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """``a, b, n_a, n_b`` of the pairs that can reach the threshold by their sizes and registers."""
+    """The pairs ``a, b`` that can reach the threshold by their sizes and registers."""
 
     def side(name: str) -> DataFrame:
         return signatures.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("registers").alias(f"r_{name}"))
 
     close = (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")) & _similar_udf()("r_a", "r_b", "n_a", "n_b")
-    return pairs.join(side("b"), "b").join(side("a"), "a").filter(close).select("a", "b", "n_a", "n_b")
+    return pairs.join(side("b"), "b").join(side("a"), "a").filter(close).select("a", "b")
 
 
 def _linked(likely: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets are at least 75% alike, confirmed on the full sets."""
+    """The pairs ``a, b`` whose shingle sets are at least 75% alike, confirmed on the full sets.
+
+    Documents are hashed to blocks, and a task confirms the pairs between two
+    blocks. A set travels once to each task that needs it, not once per pair.
+    """
     likely = cut_lineage(likely)
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = docs.join(needed, "doc_id", "left_semi").select("doc_id", _shingle_sets_udf()("text").alias("set"))
     sets = _stored(sets, "shingle-sets")
-    both = likely.join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("s_b")), "b")
-    both = both.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("s_a")), "a")
-    counted = both.select("a", "b", "n_a", "n_b", _shared_udf()("s_a", "s_b").alias("both"))
-    return cut_lineage(counted.filter(100 * F.col("both") >= PERCENT * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b"))
+
+    set_bytes = sets.agg(F.sum(F.length("set").cast("long"))).first()[0] or 0
+    blocks = max(MIN_BLOCKS, ceil(set_bytes / BLOCK_BYTES), ceil((likely.count() / TASK_PAIRS) ** 0.5))
+    block_a, block_b = (F.pmod(F.xxhash64(side), F.lit(blocks)) for side in ("a", "b"))
+    pairs = likely.withColumn("task", block_a * blocks + block_b)
+    members = pairs.select(F.col("task").alias("in_task"), F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id")
+    confirmed = pairs.groupBy("task").cogroup(members.groupBy("in_task")).applyInArrow(_confirmed, "a long, b long")
+    return cut_lineage(confirmed)
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -242,7 +260,7 @@ def _close_members(
 
 
 def _untested_pairs(members: DataFrame, components: DataFrame, signed: DataFrame) -> DataFrame:
-    """``a, b, n_a, n_b`` of likely pairs in band groups whose members lie in different components."""
+    """The likely pairs ``a, b`` in band groups whose members lie in different components."""
     placed = members.select("doc_id", "band", "a").join(components, "doc_id")
     spread = placed.groupBy("band").agg(
         F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("members")
@@ -278,7 +296,7 @@ def _untested_pairs(members: DataFrame, components: DataFrame, signed: DataFrame
                 pairs = _close_members(codes[part], sizes[part], own[part], skip[part], first[lo], second[lo])
                 found += [(lo + i, lo + j) for i, j in pairs]
             l, r = np.array(found, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[l], ids[r], sizes[l], sizes[r])], ["a", "b", "n_a", "n_b"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[l]), pa.array(ids[r])], ["a", "b"])
 
     grouped = keyed.repartition("key").sortWithinPartitions("key", "doc_id")
-    return grouped.mapInArrow(compare, "a long, b long, n_a long, n_b long")
+    return grouped.mapInArrow(compare, "a long, b long")
