@@ -7,87 +7,78 @@ carries a Parquet Bloom filter on ``address``, so a point lookup reads one
 partition directory and skips every row group whose address range or Bloom
 filter rules the address out.
 
-Each partition also records a ``watermark``: the latest source-file
-modification time it covers. Rolling the snapshot forward from ``d`` to
-``d + 1`` adds the postings dated ``d`` plus every posting dated before ``d``
-that arrived in a file written after the previous watermark, so rows that
-arrive after their day was rolled are still counted.
+Every snapshot names the build that wrote it, and ``_files/<build>`` beside the
+partitions lists the source files that this build covers. Rolling the snapshot
+forward from ``d`` to ``d + 1`` adds the postings dated ``d`` plus every earlier
+posting that a file brought since, whatever that file's time. If a covered file
+was replaced or removed, its old postings can't be taken back, so the day is
+built from all files again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.functions.columns import amount, is_transfer_call, negate, utc_date, utc_timestamp
+from chainlens.functions.columns import utc_timestamp
+from chainlens.operators.ledger import account_ledger, ledger_balances, miner_fee_postings
 from chainlens.plans.accounts import default_as_of
+from chainlens.sources.schemas import TABLE_SCHEMAS
 from chainlens.sources.sinks import replace_partitions
-from chainlens.sources.tables import read_table
+from chainlens.sources.tables import read_table, table_path
 from chainlens.sources.workdir import fresh_dir
 
+SOURCES = ("eth_traces", "eth_transactions", "eth_blocks")
+SNAPSHOT_SCHEMA = "address string, balance decimal(38,0), build string, as_of date"
+FILES_SCHEMA = "source string, path string, modified bigint, length bigint"
 LOOKUP_OPTIONS = {
     "parquet.bloom.filter.enabled#address": "true",
     "parquet.bloom.filter.expected.ndv#address": "1000000",
 }
 
 
-def _arrival(df: DataFrame) -> DataFrame:
-    return df.withColumn("arrival", F.col("_metadata.file_modification_time"))
+class SourceFile(NamedTuple):
+    """One data file of a source table, as its file system lists it."""
 
+    source: str
+    path: str
+    modified: int
+    length: int
 
-def postings_with_arrival(spark: SparkSession, root: str) -> DataFrame:
-    """Account postings with ``date`` and ``arrival``, the modification time of the file they came from.
 
-    A miner posting exists once both its transaction and its block are
-    present, so its arrival is the later of the two files' times.
-    """
-    traces = _arrival(read_table(spark, root, "eth_traces")).filter(is_transfer_call())
-    sides = F.array(
-        F.struct(F.col("to_address").alias("address"), F.col("value").alias("value")),
-        F.struct(F.col("from_address").alias("address"), negate(F.col("value")).alias("value")),
-    )
-    transfers = traces.select(F.inline(sides), "block_timestamp", "arrival").filter(F.col("address").isNotNull())
-
-    txs = _arrival(read_table(spark, root, "eth_transactions"))
-    fee = amount("receipt_gas_used") * amount("receipt_effective_gas_price")
-    senders = txs.select(
-        F.col("from_address").alias("address"), negate(fee).alias("value"), "block_timestamp", "arrival"
-    ).filter(F.col("value").isNotNull())
-
-    priced = txs.filter(F.col("receipt_gas_used").isNotNull() & F.col("receipt_effective_gas_price").isNotNull())
-    per_block = priced.groupBy("block_number", "block_timestamp", "arrival").agg(
-        F.sum(fee).alias("paid"), F.sum(amount("receipt_gas_used")).alias("gas")
-    )
-    blocks = _arrival(read_table(spark, root, "eth_blocks")).select(
-        F.col("number").alias("block_number"),
-        "miner",
-        F.coalesce(amount("base_fee_per_gas"), F.lit(0).cast("decimal(38,0)")).alias("base_fee"),
-        F.col("arrival").alias("block_arrival"),
-    )
-    miners = per_block.join(blocks, "block_number").select(
-        F.col("miner").alias("address"),
-        (F.col("paid") - F.col("base_fee") * F.col("gas")).cast("decimal(38,0)").alias("value"),
-        "block_timestamp",
-        F.greatest("arrival", "block_arrival").alias("arrival"),
-    )
-    return transfers.unionByName(senders).unionByName(miners).withColumn("date", utc_date("block_timestamp"))
-
-
-def _midnight(day: dt.date) -> F.Column:
-    """00:00 UTC of ``day`` as a timestamp literal."""
-    return utc_timestamp(day)
-
-
-def _write(snapshot: DataFrame, table: str, as_of: dt.date, watermark: dt.datetime) -> None:
-    rows = snapshot.select(
-        "address",
-        "balance",
-        utc_timestamp(watermark).alias("watermark"),
-        F.lit(as_of).cast("date").alias("as_of"),
-    )
+def source_files(spark: SparkSession, root: str) -> set[SourceFile]:
+    """The files that postings come from, from a listing of their folders (no scan)."""
+    jvm = spark.sparkContext._jvm
+    found = set()
+    for name in SOURCES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        listing = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while listing.hasNext():
+            status = listing.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                found.add(SourceFile(name, status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    return found
+
+
+def _read_files(spark: SparkSession, files: Collection[SourceFile], name: str) -> DataFrame:
+    """The rows of table ``name`` that lie in ``files``."""
+    paths = sorted(f.path for f in files if f.source == name)
+    if not paths:
+        return spark.createDataFrame([], TABLE_SCHEMAS[name])
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
+
+
+def _write(balances: DataFrame, files: Collection[SourceFile], table: str, as_of: dt.date) -> None:
+    """Record the covered files, then put the snapshot in place as a whole."""
+    spark = balances.sparkSession
+    build = uuid4().hex
+    spark.createDataFrame(sorted(files), FILES_SCHEMA).write.parquet(f"{table}/_files/{build}")
+    rows = balances.select("address", "balance", F.lit(build).alias("build"), F.lit(as_of).cast("date").alias("as_of"))
     replace_partitions(
         rows.repartitionByRange("address"), table, ["as_of"], sort_within=["address"], options=LOOKUP_OPTIONS
     )
@@ -95,44 +86,47 @@ def _write(snapshot: DataFrame, table: str, as_of: dt.date, watermark: dt.dateti
 
 def read_snapshot(spark: SparkSession, table: str, as_of: dt.date) -> DataFrame:
     """One day's snapshot; the ``as_of`` filter prunes every other partition directory."""
-    return spark.read.parquet(table).filter(F.col("as_of") == F.lit(as_of).cast("date"))
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(table).filter(F.col("as_of") == F.lit(as_of).cast("date"))
 
 
 def build_snapshot(spark: SparkSession, root: str, table: str, as_of: dt.date) -> DataFrame:
-    """Write the snapshot of ``as_of`` from all postings dated before it, replacing that partition whole."""
-    watermark = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    postings = postings_with_arrival(spark, root).filter(
-        (F.col("block_timestamp") < _midnight(as_of)) & (F.col("arrival") <= utc_timestamp(watermark))
-    )
-    _write(postings.groupBy("address").agg(F.sum("value").alias("balance")), table, as_of, watermark)
+    """Write the snapshot of ``as_of`` from all postings dated before it, replacing that partition whole.
+
+    Without any such posting, nothing is written to the partition and the result is empty.
+    """
+    files = source_files(spark, root)
+    ledger = account_ledger(*(_read_files(spark, files, name) for name in SOURCES))
+    _write(ledger_balances(ledger.filter(F.col("block_timestamp") < utc_timestamp(as_of))), files, table, as_of)
     return read_snapshot(spark, table, as_of).select("address", "balance")
 
 
 def refresh_snapshot(spark: SparkSession, root: str, table: str, day: dt.date) -> DataFrame:
     """Roll the snapshot of ``day`` forward to ``day + 1``; a rerun replaces ``day + 1`` only."""
+    following = day + dt.timedelta(days=1)
     previous = read_snapshot(spark, table, day)
-    prior_mark = previous.agg(F.max("watermark")).first()[0]
-    watermark = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    arrived = F.col("arrival") <= utc_timestamp(watermark)
-    # Two branches, so each keeps predicates the scan can use: a time range
-    # for the day's rows (row-group statistics) and a file-time range for
-    # rows that arrived late (file pruning on the metadata column).
-    on_day = (F.col("block_timestamp") >= _midnight(day)) & (
-        F.col("block_timestamp") < _midnight(day + dt.timedelta(days=1))
-    )
-    late = (F.col("arrival") > F.lit(prior_mark)) & (F.col("block_timestamp") < _midnight(day))
-    postings = postings_with_arrival(spark, root).filter(arrived & on_day).unionByName(
-        postings_with_arrival(spark, root).filter(arrived & late)
+    written_by = previous.select("build").first()
+    if written_by is None:
+        return build_snapshot(spark, root, table, following)
+    listed = spark.read.schema(FILES_SCHEMA).parquet(f"{table}/_files/{written_by['build']}").collect()
+    covered = {SourceFile(*row) for row in listed}
+    files = source_files(spark, root)
+    if covered - files:
+        return build_snapshot(spark, root, table, following)
+
+    traces, transactions, blocks = (_read_files(spark, files, name) for name in SOURCES)
+    new_traces, new_transactions, new_blocks = (_read_files(spark, files - covered, name) for name in SOURCES)
+    time = F.col("block_timestamp")
+    on_day = account_ledger(traces, transactions, blocks).filter(
+        (time >= utc_timestamp(day)) & (time < utc_timestamp(following))
     )
-    rolled = (
-        previous.select("address", F.col("balance").alias("value"))
-        .unionByName(postings.select("address", "value"))
-        .groupBy("address")
-        .agg(F.sum("value").alias("balance"))
+    # A miner is paid once both the transaction and its block have arrived.
+    late = account_ledger(new_traces, new_transactions, blocks).unionByName(
+        miner_fee_postings(_read_files(spark, covered, "eth_transactions"), new_blocks)
     )
-    nxt = day + dt.timedelta(days=1)
-    _write(rolled, table, nxt, watermark)
-    return read_snapshot(spark, table, nxt).select("address", "balance")
+    postings = on_day.unionByName(late.filter(time < utc_timestamp(day)))
+    rolled = previous.select("address", F.col("balance").alias("value")).unionByName(postings.select("address", "value"))
+    _write(ledger_balances(rolled), files, table, following)
+    return read_snapshot(spark, table, following).select("address", "balance")
 
 
 def snapshot_days(spark: SparkSession, table: str) -> list[dt.date]:
@@ -151,21 +145,22 @@ def snapshot_days(spark: SparkSession, table: str) -> list[dt.date]:
 
 
 def refresh_through(spark: SparkSession, root: str, table: str, start: dt.date, until: dt.date) -> DataFrame:
-    """Bring the table up to the snapshot of ``until``, resuming after the latest day present.
+    """Bring the table up to the snapshot of ``until``, rolling forward one day at a time.
 
-    With no snapshot yet, the snapshot of ``start`` is built first. Every run
-    rolls forward one day at a time, so a stopped run resumes at the first
-    missing day.
+    Starts from the last snapshot up to ``start``, or builds that of ``start``.
+    Days already present are kept, so a stopped run resumes at the first
+    missing day; ``until`` itself is always brought up to date.
     """
-    days = snapshot_days(spark, table)
-    if not days:
+    present = set(snapshot_days(spark, table))
+    day = max((d for d in present if d <= start), default=None)
+    if day is None or day == until:
         build_snapshot(spark, root, table, start)
-        current = start
-    else:
-        current = days[-1]
-    while current < until:
-        refresh_snapshot(spark, root, table, current)
-        current += dt.timedelta(days=1)
+        day = start
+    while day < until:
+        following = day + dt.timedelta(days=1)
+        if following not in present or following == until:
+            refresh_snapshot(spark, root, table, day)
+        day = following
     return read_snapshot(spark, table, until).select("address", "balance")
 
 
@@ -222,7 +217,8 @@ def balance_lookup(
     if table is None:
         table = fresh_dir(spark, "balance_snapshot")
         build_snapshot(spark, root, table, as_of)
-    address = address if address is not None else _sample_addresses(spark, root, 1)[0]
+    if address is None:
+        address = next(iter(_sample_addresses(spark, root, 1)), "")
     return lookup(spark, table, as_of, address)
 
 
@@ -240,5 +236,5 @@ def balance_lookup_batch(
         build_snapshot(spark, root, table, as_of)
     if addresses is None:
         real = _sample_addresses(spark, root, 5)
-        addresses = real + real[:2] + [real[0].upper(), "0xunknown"]
+        addresses = real + real[:2] + [a.upper() for a in real[:1]] + ["0xunknown"]
     return lookup_batch(spark, table, as_of, addresses)

@@ -1,12 +1,13 @@
 import datetime as dt
 import os
-import time
+import shutil
 
 import pyarrow.parquet as pq
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from chainlens.plans import accounts, ingest, snapshot
+from chainlens.sources.schemas import TABLE_SCHEMAS
 from chainlens.sources.sinks import replace_partitions
 from chainlens.sources.tables import read_table
 from tests.conftest import data_dir
@@ -70,8 +71,9 @@ def test_refresh_counts_late_rows_and_equals_rebuild(spark, scratch):
     pq.write_table(traces.filter(pc.invert(late_mask)), f"{src}/eth_traces.parquet/part-0.parquet")
     table = f"{scratch}/snap"
     snapshot.refresh_through(spark, src, table, dt.date(2021, 7, 1), cutoff)
-    time.sleep(1.5)
     pq.write_table(traces.filter(late_mask), f"{src}/eth_traces.parquet/part-1.parquet")
+    # The late file keeps a time from before the first snapshot.
+    os.utime(f"{src}/eth_traces.parquet/part-1.parquet", (1_600_000_000, 1_600_000_000))
     as_of = dt.date(2021, 7, 14)
     rolled = snapshot.refresh_through(spark, src, table, dt.date(2021, 7, 1), as_of)
     rebuilt = snapshot.build_snapshot(spark, src, f"{scratch}/rebuilt", as_of)
@@ -82,6 +84,46 @@ def test_refresh_counts_late_rows_and_equals_rebuild(spark, scratch):
     assert snapshot.snapshot_days(spark, table)[0] == dt.date(2021, 7, 1)
 
 
+def test_refresh_survives_replaced_files_gaps_and_late_blocks(spark, scratch):
+    folder, src, table = data_dir("sf0.001"), f"{scratch}/src", f"{scratch}/snap"
+    _copy_tables(src, ["eth_traces", "eth_transactions"], folder)
+    blocks = pq.read_table(f"{folder}/eth_blocks.parquet")
+    os.makedirs(f"{src}/eth_blocks.parquet")
+    pq.write_table(blocks.slice(0, len(blocks) // 2), f"{src}/eth_blocks.parquet/part-0.parquet")
+    first = dt.date(2021, 8, 1)
+    day = dt.timedelta(days=1)
+
+    def agrees(as_of):
+        fresh = snapshot.build_snapshot(spark, src, f"{scratch}/fresh-{as_of}", as_of)
+        return spark_rows(snapshot.refresh_through(spark, src, table, first, as_of)) == spark_rows(fresh)
+
+    snapshot.build_snapshot(spark, src, table, first)
+    snapshot.build_snapshot(spark, src, table, first + 2 * day)
+    pq.write_table(blocks.slice(len(blocks) // 2), f"{src}/eth_blocks.parquet/part-1.parquet")
+    assert agrees(first + 3 * day)
+    assert snapshot.snapshot_days(spark, table) == [first + i * day for i in range(4)]
+    part = f"{src}/eth_traces.parquet/part-0.parquet"
+    shutil.copyfile(part, f"{scratch}/copy")
+    shutil.copyfile(f"{scratch}/copy", part)
+    assert agrees(first + 4 * day)
+
+
+def test_empty_tables_give_empty_snapshots_and_loads(spark, scratch):
+    folder, src = data_dir("sf0.001"), f"{scratch}/src"
+    assert snapshot.build_snapshot(spark, folder, f"{scratch}/early", dt.date(1960, 1, 1)).count() == 0
+    os.makedirs(src)
+    for name in TABLE_SCHEMAS:
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(f"{src}/{name}.parquet")
+    jobs = [job for name, job in vars(ingest).items() if name.startswith("ingest_")]
+    for job in [*jobs, snapshot.balance_snapshot_build, snapshot.balance_snapshot_refresh, snapshot.balance_lookup]:
+        assert job(spark, src).count() == 0
+    # A first load that was stopped leaves a folder without rows; the next load goes on.
+    table, quarantine = f"{scratch}/blocks", f"{scratch}/blocks_q"
+    os.makedirs(f"{table}/_temporary")
+    loaded = ingest.ingest_eth_blocks(spark, folder, table, quarantine)
+    assert loaded.count() == loaded.select("number").distinct().count() > 0
+
+
 def test_ingest_traces_splits_rows_and_reruns_idempotently(spark, scratch):
     folder = data_dir("odd")
     table, quarantine = f"{scratch}/traces", f"{scratch}/traces_q"
