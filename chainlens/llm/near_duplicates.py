@@ -17,15 +17,16 @@ No group is ever expanded into all its pairs:
    This links a group of true copies, however large, in one pair per member.
 3. Only members of a group that still lie in different components can have a
    link that was not tested. Their registers are compared inside the task that
-   has the group, and only pairs that can reach the threshold leave it. Large
-   groups, which common passages cause, are first split by their members'
-   other bands; true pairs agree in more than one band.
+   has the group. Members with a likely partner go on to a second task, with
+   their full sets, and only confirmed links leave it. Large groups, which
+   common passages cause, are first split by their members' other bands; true
+   pairs agree in more than one band.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from math import ceil
 
@@ -33,6 +34,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainlens.llm.textbytes import mix, pieces, shingles
 from chainlens.operators.utxo import connected_components
@@ -145,17 +147,19 @@ def _similar_udf():
     return similar
 
 
+def _alike(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two shingle sets reach the threshold."""
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= PERCENT * (len(x) + len(y) - both)
+
+
 def _confirmed(pairs: pa.Table, members: pa.Table) -> pa.Table:
     """The rows of ``pairs`` whose sets in ``members`` are at least 75% alike."""
     sets = defaultdict(list)
     for doc_id, packed in zip(members["doc_id"].to_pylist(), members["set"]):
         sets[doc_id].append(np.frombuffer(packed.as_buffer(), np.uint64))
 
-    def alike(x: np.ndarray, y: np.ndarray) -> bool:
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * both >= PERCENT * (len(x) + len(y) - both)
-
-    linked = [any(alike(x, y) for x in sets[a] for y in sets[b]) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())]
+    linked = [any(_alike(x, y) for x in sets[a] for y in sets[b]) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())]
     return pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
@@ -169,6 +173,12 @@ def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").filter(close).select("a", "b")
 
 
+def _shingle_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """``doc_id, set`` of the documents in ``needed``."""
+    sets = docs.join(needed, "doc_id", "left_semi").select("doc_id", _shingle_sets_udf()("text").alias("set"))
+    return _stored(sets, "shingle-sets")
+
+
 def _linked(likely: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets are at least 75% alike, confirmed on the full sets.
 
@@ -176,9 +186,7 @@ def _linked(likely: DataFrame, docs: DataFrame) -> DataFrame:
     blocks. A set travels once to each task that needs it, not once per pair.
     """
     likely = cut_lineage(likely)
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(needed, "doc_id", "left_semi").select("doc_id", _shingle_sets_udf()("text").alias("set"))
-    sets = _stored(sets, "shingle-sets")
+    sets = _shingle_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
     set_bytes = sets.agg(F.sum(F.length("set").cast("long"))).first()[0] or 0
     blocks = max(MIN_BLOCKS, ceil(set_bytes / BLOCK_BYTES), ceil((likely.count() / TASK_PAIRS) ** 0.5))
@@ -219,7 +227,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     links = _linked(_likely(members.filter("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct(), signed), docs)
     components = cut_lineage(_components(classes, links))
 
-    more = _linked(_untested_pairs(members.filter("members > 2"), components, signed), docs)
+    more = _untested_links(members.filter("members > 2"), components, signed, docs)
     if not more.isEmpty():
         components = cut_lineage(_components(classes, links.union(more)))
 
@@ -259,22 +267,21 @@ def _close_members(
                 yield i, j
 
 
-def _untested_pairs(members: DataFrame, components: DataFrame, signed: DataFrame) -> DataFrame:
-    """The likely pairs ``a, b`` in band groups whose members lie in different components."""
-    placed = members.select("doc_id", "band", "a").join(components, "doc_id")
-    spread = placed.groupBy("band").agg(
-        F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("members")
-    )
-    open_groups = cut_lineage(spread.filter("low <> high").select("band", "members"))
-    rows = cut_lineage(placed.join(open_groups, "band"))
-    rows = rows.join(signed.select("doc_id", "n", "registers", "bands"), "doc_id")
-    place = F.array_position("bands", F.col("band")) - 1
-    one = F.array(F.struct(F.col("band").alias("key"), F.lit(-1).alias("second")))
-    two = F.transform("bands", lambda other, i: F.struct(F.xxhash64(F.col("band"), other).alias("key"), i.alias("second")))
-    keys = F.when(F.col("members") > SPLIT_ABOVE, F.filter(two, lambda k: k.second > place)).otherwise(one)
-    is_first = (F.col("doc_id") == F.col("a")).alias("skip")
-    keyed = rows.select(F.explode(keys).alias("k"), place.alias("first"), "doc_id", "n", "component_id", is_first, "registers")
-    keyed = keyed.select("k.key", "first", "k.second", "doc_id", "n", "component_id", "skip", "registers")
+def _with_partner(table: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """The rows that take part in a likely pair."""
+    return table.take(pa.array(np.unique(np.concatenate([left, right]))))
+
+
+def _links(table: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """The likely pairs ``a, b`` that the full sets confirm."""
+    sets = [np.frombuffer(packed.as_buffer(), np.uint64) for packed in table["set"]]
+    linked = np.array([_alike(sets[i], sets[j]) for i, j in zip(left.tolist(), right.tolist())], bool)
+    ids = table["doc_id"].to_numpy()
+    return pa.table({"a": ids[left[linked]], "b": ids[right[linked]]})
+
+
+def _compare_groups(keyed: DataFrame, result: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: StructType | str) -> DataFrame:
+    """``result`` of the rows and the places of their likely pairs, for all rows that share a ``key``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted by group; the last group of a batch may go on in the next one.
@@ -288,15 +295,36 @@ def _untested_pairs(members: DataFrame, components: DataFrame, signed: DataFrame
             cuts = np.concatenate([[0], np.flatnonzero(key[1:] != key[:-1]) + 1, [len(key)]])
             held = table.slice(int(cuts[-2])) if batch is not None else None
             codes = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-            sizes, ids, own, skip = (table[c].to_numpy() for c in ("n", "doc_id", "component_id", "skip"))
+            sizes, own, skip = (table[c].to_numpy() for c in ("n", "component_id", "skip"))
             first, second = table["first"].to_numpy(), table["second"].to_numpy()
             found = []
             for lo, hi in zip(cuts[:-1].tolist(), cuts[1 : None if held is None else -1].tolist()):
                 part = slice(lo, hi)
                 pairs = _close_members(codes[part], sizes[part], own[part], skip[part], first[lo], second[lo])
                 found += [(lo + i, lo + j) for i, j in pairs]
-            l, r = np.array(found, np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([pa.array(ids[l]), pa.array(ids[r])], ["a", "b"])
+            if found:
+                yield from result(table, *np.array(found, np.int64).T).to_batches()
+
+    return keyed.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(compare, schema)
+
+
+def _untested_links(members: DataFrame, components: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The links ``a, b`` in band groups whose members lie in different components."""
+    placed = members.select("doc_id", "band", "a").join(components, "doc_id")
+    spread = placed.groupBy("band").agg(
+        F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("members")
+    )
+    open_groups = cut_lineage(spread.filter("low <> high").select("band", "members"))
+    rows = cut_lineage(placed.join(open_groups, "band"))
+    rows = rows.join(signed.select("doc_id", "n", "registers", "bands"), "doc_id")
+    place = F.array_position("bands", F.col("band")) - 1
+    one = F.array(F.struct(F.col("band").alias("key"), F.lit(-1).alias("second")))
+    two = F.transform("bands", lambda other, i: F.struct(F.xxhash64(F.col("band"), other).alias("key"), i.alias("second")))
+    keys = F.when(F.col("members") > SPLIT_ABOVE, F.filter(two, lambda k: k.second > place)).otherwise(one)
+    is_first = (F.col("doc_id") == F.col("a")).alias("skip")
+    keyed = rows.select(F.explode(keys).alias("k"), place.alias("first"), "doc_id", "n", "component_id", is_first, "registers")
+    keyed = keyed.select("k.key", "first", "k.second", "doc_id", "n", "component_id", "skip", "registers")
 
-    grouped = keyed.repartition("key").sortWithinPartitions("key", "doc_id")
-    return grouped.mapInArrow(compare, "a long, b long")
+    likely = cut_lineage(_compare_groups(keyed, _with_partner, keyed.schema))
+    sets = _shingle_sets(docs, likely.select("doc_id").distinct())
+    return cut_lineage(_compare_groups(likely.join(sets, "doc_id"), _links, "a long, b long"))
