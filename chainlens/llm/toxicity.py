@@ -172,18 +172,21 @@ def _word_pairs_udf():
     def word_pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Every word of a text with a hash of the word before it."""
         for texts in batches:
-            rows = []
+            counts, found, before = [], [], []
             for _, b, offsets in pieces(texts):
                 clean, heads, owner = plain_words(b, offsets)
-                parts = [[] for _ in range(len(offsets) - 1)]
-                if len(owner):
-                    hashes = mix(span_hashes(clean, heads[:-1] + 1, heads[1:])).view(np.int64)
-                    before = np.where(np.roll(owner, 1) == owner, np.roll(hashes, 1), 0).tolist()
-                    data = clean.tobytes()
-                    for k, (t, lo, hi) in enumerate(zip(owner.tolist(), heads[:-1].tolist(), heads[1:].tolist())):
-                        parts[t].append({"word": data[lo + 1 : hi], "before": before[k]})
-                rows += parts
-            yield pa.array(rows, pa.list_(pa.struct([("word", pa.binary()), ("before", pa.int64())])))
+                counts.append(np.bincount(owner, minlength=len(offsets) - 1))
+                hashes = mix(span_hashes(clean, heads[:-1] + 1, heads[1:])).view(np.int64)
+                follows = owner[1:] == owner[:-1]
+                before.append(np.concatenate([np.zeros(min(1, len(owner)), np.int64), np.where(follows, hashes[:-1], 0)]))
+                # Without the spaces around them, words lie end to end.
+                ends = (heads - np.arange(len(heads))).astype(np.int32)
+                found.append(pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(ends), pa.py_buffer(clean[clean != 32])]))
+            rows = pa.StructArray.from_arrays(
+                [pa.concat_arrays([pa.array([], pa.binary()), *found]), pa.array(np.concatenate([np.zeros(0, np.int64), *before]))],
+                ["word", "before"],
+            )
+            yield pa.ListArray.from_arrays(np.cumsum(np.concatenate([[0], *counts])).astype(np.int32), rows)
 
     return word_pairs
 
