@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 from math import ceil
 
@@ -173,10 +174,19 @@ def _likely(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").filter(close).select("a", "b")
 
 
-def _shingle_sets(docs: DataFrame, needed: DataFrame) -> DataFrame:
-    """``doc_id, set`` of the documents in ``needed``."""
-    sets = docs.join(needed, "doc_id", "left_semi").select("doc_id", _shingle_sets_udf()("text").alias("set"))
-    return _stored(sets, "shingle-sets")
+@contextmanager
+def _shingle_sets(docs: DataFrame, needed: DataFrame) -> Iterator[DataFrame]:
+    """``doc_id, set`` of the documents in ``needed``, stored until the block ends.
+
+    Sets take more room than their texts, so what the block returns must be
+    checkpointed and they are removed with it.
+    """
+    spark = docs.sparkSession
+    path = fresh_dir(spark, "shingle-sets")
+    docs.join(needed, "doc_id", "left_semi").select("doc_id", _shingle_sets_udf()("text").alias("set")).write.parquet(path)
+    yield spark.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _linked(likely: DataFrame, docs: DataFrame) -> DataFrame:
@@ -186,15 +196,14 @@ def _linked(likely: DataFrame, docs: DataFrame) -> DataFrame:
     blocks. A set travels once to each task that needs it, not once per pair.
     """
     likely = cut_lineage(likely)
-    sets = _shingle_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-
-    set_bytes = sets.agg(F.sum(F.length("set").cast("long"))).first()[0] or 0
-    blocks = max(MIN_BLOCKS, ceil(set_bytes / BLOCK_BYTES), ceil((likely.count() / TASK_PAIRS) ** 0.5))
-    block_a, block_b = (F.pmod(F.xxhash64(side), F.lit(blocks)) for side in ("a", "b"))
-    pairs = likely.withColumn("task", block_a * blocks + block_b)
-    members = pairs.select(F.col("task").alias("in_task"), F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id")
-    confirmed = pairs.groupBy("task").cogroup(members.groupBy("in_task")).applyInArrow(_confirmed, "a long, b long")
-    return cut_lineage(confirmed)
+    with _shingle_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()) as sets:
+        set_bytes = sets.agg(F.sum(F.length("set").cast("long"))).first()[0] or 0
+        blocks = max(MIN_BLOCKS, ceil(set_bytes / BLOCK_BYTES), ceil((likely.count() / TASK_PAIRS) ** 0.5))
+        block_a, block_b = (F.pmod(F.xxhash64(side), F.lit(blocks)) for side in ("a", "b"))
+        pairs = likely.withColumn("task", block_a * blocks + block_b)
+        members = pairs.select(F.col("task").alias("in_task"), F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id")
+        confirmed = pairs.groupBy("task").cogroup(members.groupBy("in_task")).applyInArrow(_confirmed, "a long, b long")
+        return cut_lineage(confirmed)
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -326,5 +335,5 @@ def _untested_links(members: DataFrame, components: DataFrame, signed: DataFrame
     keyed = keyed.select("k.key", "first", "k.second", "doc_id", "n", "component_id", "skip", "registers")
 
     likely = cut_lineage(_compare_groups(keyed, _with_partner, keyed.schema))
-    sets = _shingle_sets(docs, likely.select("doc_id").distinct())
-    return cut_lineage(_compare_groups(likely.join(sets, "doc_id"), _links, "a long, b long"))
+    with _shingle_sets(docs, likely.select("doc_id").distinct()) as sets:
+        return cut_lineage(_compare_groups(likely.join(sets, "doc_id"), _links, "a long, b long"))
