@@ -11,7 +11,9 @@ The wrapper tells where the article is: in the element marked as one, or else
 in the branch that holds most text outside links. Menus, headers, footers,
 sidebars, notices, adverts, forms and reader comments are known by their
 element and class names; text that every page of the host repeats word for
-word in a place of its own is a notice too.
+word in a place of its own is a notice too. An element around the main text may
+have such a name as well ("with-comments"): names never remove the text that
+they surround.
 
 Each task folds the pages it reads into one wrapper per host, and a host's
 partial wrappers are merged afterwards, so a host with most of the pages never
@@ -52,6 +54,8 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 BARRIER = frozenset("article main section div ul ol dl table body html aside nav header footer form blockquote".split())
 ENDS_PARAGRAPH = BARRIER | frozenset("p h1 h2 h3 h4 h5 h6 pre hr li figure details fieldset address".split())
 
+# Names of these elements describe the page, not a part of it.
+WHOLE_PAGE = frozenset({"html", "body"})
 OTHER_TAGS = frozenset("nav header footer aside form button head dialog menu".split())
 # Words in class, id and role names of parts that are not the article.
 OTHER_NAMES = frozenset(
@@ -101,7 +105,8 @@ def parse(page: str) -> list:
                     break
                 if tags[depth] in BARRIER:
                     break
-            names = " ".join(filter(None, (x for found in NAMES.findall(token["more"]) for x in found))).lower() if "=" in token["more"] else ""
+            named = "=" in token["more"] and tag not in WHOLE_PAGE
+            names = " ".join(filter(None, (x for found in NAMES.findall(token["more"]) for x in found))).lower() if named else ""
             node = [f"{tag}.{'.'.join(sorted(set(WORD.findall(names))))}" if names else tag, []]
             stack[-1][1].append(node)
             stack.append(node)
@@ -184,20 +189,61 @@ def align(a: list, b: list) -> list:
     return fold(out)
 
 
-def _free_text(w: list) -> int:
-    """Characters outside links and outside parts that are not the article."""
-    return 0 if is_other(w[0]) else w[4] - w[5] + sum(map(_free_text, w[3]))
+def _free_text(w: list, path: str = "", holders: frozenset[str] = frozenset()) -> int:
+    """Characters of an element outside links and outside parts in it that are not the article."""
+    inner = ((child, f"{path}/{child[0]}") for child in w[3])
+    return w[4] - w[5] + sum(_free_text(child, at, holders) for child, at in inner if at in holders or not is_other(child[0]))
+
+
+def _has_headline(w: list) -> bool:
+    return w[0].split(".")[0] == "h1" or is_article(w[0]) or any(map(_has_headline, w[3]))
+
+
+def text_holders(wrapper: list, path: str) -> frozenset[str]:
+    """Paths of elements in ``wrapper`` that surround its main text, though their names tell of other parts.
+
+    Such an element occurs once and has more text than all that is left
+    without it. If it has no other names, it also needs a headline or an
+    element marked as the article.
+    """
+    holders: frozenset[str] = frozenset()
+    while True:
+        found: list[tuple[int, list[str]]] = []
+
+        def look(w: list, at: str, around: list[str]) -> None:
+            for child in w[3]:
+                tag, *names = child[0].split(".")
+                inner, outer = f"{at}/{child[0]}", around
+                if is_other(child[0]) and inner not in holders:
+                    if child[1] or tag in OTHER_TAGS and tag != "form":
+                        continue
+                    outer = [*around, inner]
+                    if not OTHER_NAMES.issuperset(names) or _has_headline(child):
+                        found.append((_free_text(child, inner, holders), outer))
+                look(child, inner, outer)
+
+        look(wrapper, path, [])
+        most, around = max(found, default=(0, []))
+        if most <= _free_text(wrapper, path, holders):
+            return holders
+        holders |= frozenset(around)
 
 
 def article_place(wrapper: list, pages: int) -> dict:
     """Where a wrapper has the article: its path of labels, and the paths of notices to leave out."""
     found: list[tuple[int, str]] = []
+    holders = text_holders(wrapper, f"/{wrapper[0]}")
+
+    def free(w: list, path: str) -> int:
+        return 0 if is_other(w[0]) and path not in holders else _free_text(w, path, holders)
 
     def look(w: list, path: str) -> None:
         path = f"{path}/{w[0]}"
-        if is_article(w[0]) and not is_other(w[0]):
-            found.append((_free_text(w), path))
-        elif not is_other(w[0]):
+        other = is_other(w[0]) and path not in holders
+        # Other names of an article element that stands alone tell its kind, as in "sponsored".
+        if is_article(w[0]) and (not other or w[0].split(".")[0] in ARTICLE_NAMES and not w[1]):
+            found.append((_free_text(w, path, text_holders(w, path)), path))
+        elif not other:
             for child in w[3]:
                 look(child, path)
 
@@ -209,7 +255,11 @@ def article_place(wrapper: list, pages: int) -> dict:
     else:
         marked, path = False, f"/{wrapper[0]}"
         # Go down while one branch holds nearly all of the text.
-        while (best := max(node[3], key=_free_text, default=None)) and _free_text(best) > 0.8 * _free_text(node) and best[3]:
+        while node[3]:
+            texts = [free(child, f"{path}/{child[0]}") for child in node[3]]
+            best = node[3][texts.index(max(texts))]
+            if not best[3] or max(texts) <= 0.8 * _free_text(node, path, holders):
+                break
             node, path = best, f"{path}/{best[0]}"
     notices: set[str] = set()
     slots: set[str] = set()
@@ -228,16 +278,26 @@ def article_place(wrapper: list, pages: int) -> dict:
     return {"path": path, "marked": marked, "notices": sorted(notices - slots) if inside and pages >= NOTICE_PAGES else []}
 
 
+def _has_other_names(node: list) -> bool:
+    return any(is_other(child[0]) or _has_other_names(child) for child in node[1] if isinstance(child, list))
+
+
 def article_text(page: list, place: dict) -> str:
     """Text blocks of a parsed page at an article's place, joined by blank lines."""
     blocks: list[str] = []
     notices = set(place["notices"])
 
-    def visit(node: list, path: str, inside: bool) -> None:
+    def visit(node: list, path: str, inside: bool, holders: frozenset[str] = frozenset()) -> None:
         path = f"{path}/{node[0]}"
-        if is_other(node[0]) or path in notices:
+        if path == place["path"]:
+            inside = True
+            holders = text_holders(wrap(node), path) if _has_other_names(node) else holders
+        elif not inside and not place["path"].startswith(f"{path}/"):
+            return
+        elif inside and is_other(node[0]) and path not in holders:
+            return
+        if path in notices:
             return
-        inside = inside or path == place["path"]
         run: list[str] = []
         for child in [*node[1], None]:
             if isinstance(child, tuple):
@@ -247,7 +307,7 @@ def article_text(page: list, place: dict) -> str:
                 blocks.append(text)
             run = []
             if child is not None:
-                visit(child, path, inside)
+                visit(child, path, inside, holders)
 
     visit(page, "", False)
     return "\n\n".join(blocks)

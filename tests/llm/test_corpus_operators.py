@@ -129,6 +129,31 @@ def test_main_text_leaves_out_other_parts(spark):
     assert got == {1: "T & U\n\nOne two three\n\nFour\n\na\n\nb", 2: "", 3: "", 4: "just text"}
 
 
+def _alone(page):
+    return page_wrappers.extract(page, None)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='no-sidebar'>{}</body>",
+        "<body><p>Short</p><div class='content with-comments'>{}</div></body>",
+        "<body><div class='page header-fixed'><div class='content with-comments'>{}</div></div></body>",
+        "<body><div class=ad>Buy</div><article class='sponsored'>{}</article></body>",
+        "<body><article><div class='entry share-enabled'>{}</div></article></body>",
+        "<body><form id=page><main>{}</main></form></body>",
+    ],
+)
+def test_names_around_the_main_text_do_not_remove_it(page):
+    text = "<h1>Title</h1><p>One long paragraph</p><div id=comments><p>First!</p><p>Second, and longer than all of the text above it</p></div>"
+    got = _alone(page.format(text))
+    assert got.removeprefix("Short\n\n") == "Title\n\nOne long paragraph"
+
+
+def test_page_without_article_stays_empty():
+    assert _alone("<body><nav>Menu</nav><div class='cookie notice'><p>We use cookies</p></div><div class=ad>Buy</div></body>") == ""
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-3, 4, (300, 8)) / 4
