@@ -8,7 +8,7 @@ become a repeated group, and text that differs becomes a text slot. What is
 left is the host's wrapper.
 
 The wrapper tells where the article is: in the element marked as one, or else
-in the branch that holds most text outside links. Menus, headers, footers,
+in the smallest element that holds all text outside links. Menus, headers, footers,
 sidebars, notices, adverts, forms and reader comments are known by their
 element and class names; text that every page of the host repeats word for
 word in a place of its own is a notice too. An element around the main text may
@@ -56,6 +56,7 @@ ENDS_PARAGRAPH = BARRIER | frozenset("p h1 h2 h3 h4 h5 h6 pre hr li figure detai
 
 # Names of these elements describe the page, not a part of it.
 WHOLE_PAGE = frozenset({"html", "body"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 OTHER_TAGS = frozenset("nav header footer aside form button head dialog menu".split())
 # Words in class, id and role names of parts that are not the article.
 OTHER_NAMES = frozenset(
@@ -190,9 +191,10 @@ def align(a: list, b: list) -> list:
 
 
 def _free_text(w: list, path: str = "", holders: frozenset[str] = frozenset()) -> int:
-    """Characters of an element outside links and outside parts in it that are not the article."""
+    """Characters of an element outside links and outside parts in it that are not the article; headings may be links."""
     inner = ((child, f"{path}/{child[0]}") for child in w[3])
-    return w[4] - w[5] + sum(_free_text(child, at, holders) for child, at in inner if at in holders or not is_other(child[0]))
+    linked = 0 if w[0].split(".")[0] in HEADINGS else w[5]
+    return w[4] - linked + sum(_free_text(child, at, holders) for child, at in inner if at in holders or not is_other(child[0]))
 
 
 def _has_headline(w: list) -> bool:
@@ -254,11 +256,11 @@ def article_place(wrapper: list, pages: int) -> dict:
         marked = True
     else:
         marked, path = False, f"/{wrapper[0]}"
-        # Go down while one branch holds nearly all of the text.
+        # Go down while one branch holds all of the text; what is left beside it are links and known other parts.
         while node[3]:
             texts = [free(child, f"{path}/{child[0]}") for child in node[3]]
             best = node[3][texts.index(max(texts))]
-            if not best[3] or max(texts) <= 0.8 * _free_text(node, path, holders):
+            if not best[3] or max(texts) < _free_text(node, path, holders):
                 break
             node, path = best, f"{path}/{best[0]}"
     notices: set[str] = set()

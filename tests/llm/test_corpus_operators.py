@@ -154,6 +154,15 @@ def test_page_without_article_stays_empty():
     assert _alone("<body><nav>Menu</nav><div class='cookie notice'><p>We use cookies</p></div><div class=ad>Buy</div></body>") == ""
 
 
+def test_text_beside_the_longest_branch_stays():
+    long = "<p>A long paragraph of many words</p>" * 5
+    menu = "<div class=links><a href=x>Home</a></div>"
+    body = ["A long paragraph of many words"] * 5
+    assert _alone(f"<body>{menu}<div><h1><a href=x>Title</a></h1><p>Lead</p><div>{long}</div></div></body>").split("\n\n") == ["Title", "Lead", *body]
+    rows = "<li>An item of the long list</li>" * 9
+    assert _alone(f"<body><p>Before</p><ul>{rows}</ul><p>After</p></body>").split("\n\n") == ["Before", *["An item of the long list"] * 9, "After"]
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-3, 4, (300, 8)) / 4
