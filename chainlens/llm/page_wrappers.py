@@ -3,17 +3,15 @@
 Pages of one host come from the same templates. Their element streams are
 aligned one after another, and every mismatch is resolved without a choice
 between alternatives (a union-free regular expression): an element that some
-pages lack becomes optional, one or several elements that recur in a row
-become a repeated group, and text that differs becomes a text slot. What is
-left is the host's wrapper.
+pages lack becomes optional, and one or several elements that recur in a row
+become a repeated group. What is left is the host's wrapper.
 
 The wrapper tells where the article is: in the element marked as one, or else
 in the smallest element that holds all text outside links. Menus, headers, footers,
 sidebars, notices, adverts, forms and reader comments are known by their
-element and class names; text that every page of the host repeats word for
-word in a place of its own is a notice too. An element around the main text may
-have such a name as well ("with-comments"): names never remove the text that
-they surround.
+element and class names. An element around the main text may have such a name
+as well ("with-comments"): names never remove the text that they surround. Text
+that all pages of a host share stays if it stands in the article.
 
 Each task folds the pages it reads into one wrapper per host, and a host's
 partial wrappers are merged afterwards, so a host with most of the pages never
@@ -26,7 +24,6 @@ import html as entities
 import json
 import re
 from collections.abc import Iterator
-from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -65,8 +62,6 @@ OTHER_NAMES = frozenset(
     " replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_NAMES = frozenset({"article", "articlebody", "main"})
-# A text repeated by all pages of a host counts as a notice from this many pages on.
-NOTICE_PAGES = 10
 MAX_PERIOD = 4
 
 
@@ -128,21 +123,18 @@ def is_article(label: str) -> bool:
     return not ARTICLE_NAMES.isdisjoint(label.split("."))
 
 
-# A wrapper is [label, repeated, optional, children, characters, linked characters, text]:
-# text is the CRC of a text that is the same on all pages, 0 for no text, and -1 for a slot.
+# A wrapper is [label, repeated, optional, children, characters, linked characters].
 def wrap(node: list) -> list:
     """The wrapper of a single page."""
-    children, own, linked, text = [], 0, 0, []
+    children, own, linked = [], 0, 0
     for child in node[1]:
         if isinstance(child, tuple):
-            words = child[0].strip()
-            own += len(words)
-            linked += len(words) * child[1]
-            text.append(words)
+            size = len(child[0].strip())
+            own += size
+            linked += size * child[1]
         else:
             children.append(wrap(child))
-    joined = "".join(text)
-    return [node[0], False, False, fold(children), own, linked, crc32(joined.encode("utf-8", "replace")) or 1 if joined else 0]
+    return [node[0], False, False, fold(children), own, linked]
 
 
 def same_shape(a: list, b: list) -> bool:
@@ -164,8 +156,7 @@ def fold(children: list) -> list:
 
 def merge(a: list, b: list) -> list:
     """One wrapper for what two wrappers of the same element describe."""
-    text = a[6] if a[6] == b[6] else -1
-    return [a[0], a[1] or b[1], a[2] or b[2], align(a[3], b[3]), a[4] + b[4], a[5] + b[5], text]
+    return [a[0], a[1] or b[1], a[2] or b[2], align(a[3], b[3]), a[4] + b[4], a[5] + b[5]]
 
 
 def align(a: list, b: list) -> list:
@@ -231,8 +222,8 @@ def text_holders(wrapper: list, path: str) -> frozenset[str]:
         holders |= frozenset(around)
 
 
-def article_place(wrapper: list, pages: int) -> dict:
-    """Where a wrapper has the article: its path of labels, and the paths of notices to leave out."""
+def article_place(wrapper: list) -> str:
+    """Where a wrapper has the article, as a path of labels."""
     found: list[tuple[int, str]] = []
     holders = text_holders(wrapper, f"/{wrapper[0]}")
 
@@ -250,56 +241,36 @@ def article_place(wrapper: list, pages: int) -> dict:
                 look(child, path)
 
     look(wrapper, "")
-    path, node = "", wrapper
     if found and max(found)[0]:
-        path = max(found)[1]
-        marked = True
-    else:
-        marked, path = False, f"/{wrapper[0]}"
-        # Go down while one branch holds all of the text; what is left beside it are links and known other parts.
-        while node[3]:
-            texts = [free(child, f"{path}/{child[0]}") for child in node[3]]
-            best = node[3][texts.index(max(texts))]
-            if not best[3] or max(texts) < _free_text(node, path, holders):
-                break
-            node, path = best, f"{path}/{best[0]}"
-    notices: set[str] = set()
-    slots: set[str] = set()
-
-    def constant(w: list, at: str) -> None:
-        at = f"{at}/{w[0]}"
-        if w[6] == -1 or w[1]:
-            slots.add(at)
-        elif w[6] and not w[2]:
-            notices.add(at)
-        for child in w[3]:
-            constant(child, at)
-
-    constant(wrapper, "")
-    inside = any(s.startswith(path) for s in slots)
-    return {"path": path, "marked": marked, "notices": sorted(notices - slots) if inside and pages >= NOTICE_PAGES else []}
+        return max(found)[1]
+    node, path = wrapper, f"/{wrapper[0]}"
+    # Go down while one branch holds all of the text; what is left beside it are links and known other parts.
+    while node[3]:
+        texts = [free(child, f"{path}/{child[0]}") for child in node[3]]
+        best = node[3][texts.index(max(texts))]
+        if not best[3] or max(texts) < _free_text(node, path, holders):
+            break
+        node, path = best, f"{path}/{best[0]}"
+    return path
 
 
 def _has_other_names(node: list) -> bool:
     return any(is_other(child[0]) or _has_other_names(child) for child in node[1] if isinstance(child, list))
 
 
-def article_text(page: list, place: dict) -> str:
+def article_text(page: list, place: str) -> str:
     """Text blocks of a parsed page at an article's place, joined by blank lines."""
     blocks: list[str] = []
-    notices = set(place["notices"])
 
     def visit(node: list, path: str, inside: bool, holders: frozenset[str] = frozenset()) -> None:
         path = f"{path}/{node[0]}"
-        if path == place["path"]:
+        if path == place:
             inside = True
             holders = text_holders(wrap(node), path) if _has_other_names(node) else holders
-        elif not inside and not place["path"].startswith(f"{path}/"):
+        elif not inside and not place.startswith(f"{path}/"):
             return
         elif inside and is_other(node[0]) and path not in holders:
             return
-        if path in notices:
-            return
         run: list[str] = []
         for child in [*node[1], None]:
             if isinstance(child, tuple):
@@ -315,11 +286,11 @@ def article_text(page: list, place: dict) -> str:
     return "\n\n".join(blocks)
 
 
-def extract(page: str, place: dict | None) -> str:
+def extract(page: str, place: str | None) -> str:
     """Main text of a page; a page without its host's article place is judged on its own."""
     parsed = parse(page)
     text = article_text(parsed, place) if place else ""
-    return text or article_text(parsed, article_place(wrap(parsed), 1))
+    return text or article_text(parsed, article_place(wrap(parsed)))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -367,12 +338,12 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     wrappers = infer_wrappers(pages.select(host.alias("host"), F.col(html).alias("html")))
 
     @F.pandas_udf("string")
-    def place(wrapper: pd.Series, count: pd.Series) -> pd.Series:
-        return pd.Series([json.dumps(article_place(json.loads(w), int(n))) for w, n in zip(wrapper, count)], dtype=object)
+    def place(wrapper: pd.Series) -> pd.Series:
+        return pd.Series([article_place(json.loads(w)) for w in wrapper], dtype=object)
 
     spark = pages.sparkSession
     path = fresh_dir(spark, "article-places")
-    wrappers.select(F.col("host").alias("_host"), place("wrapper", "pages").alias("_place")).write.parquet(path)
+    wrappers.select(F.col("host").alias("_host"), place("wrapper").alias("_place")).write.parquet(path)
     places = spark.read.parquet(path)
     if places.count() <= MAX_BROADCAST_HOSTS:
         places = F.broadcast(places)
@@ -382,12 +353,6 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
 def _extract(html: Column, place: Column) -> Column:
     @F.pandas_udf("string")
     def texts(html: pd.Series, place: pd.Series) -> pd.Series:
-        known: dict[str, dict] = {}
-        out = []
-        for page, where in zip(html, place):
-            if where and where not in known:
-                known[where] = json.loads(where)
-            out.append(extract(page or "", known.get(where)))
-        return pd.Series(out, dtype=object)
+        return pd.Series([extract(page or "", where) for page, where in zip(html, place)], dtype=object)
 
     return texts(html, place)

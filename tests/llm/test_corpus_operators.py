@@ -163,6 +163,17 @@ def test_text_beside_the_longest_branch_stays():
     assert _alone(f"<body><p>Before</p><ul>{rows}</ul><p>After</p></body>").split("\n\n") == ["Before", *["An item of the long list"] * 9, "After"]
 
 
+@pytest.mark.parametrize("pages", [1, 9, 10, 30])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_text_shared_by_all_articles_stays(pages, tag):
+    html = [f"<body><nav>Menu</nav><{tag}><h1>Summary</h1><p>Text {i}</p><div>Shared</div></{tag}></body>" for i in range(pages)]
+    wrapper = page_wrappers.wrap(page_wrappers.parse(html[0]))
+    for page in html[1:]:
+        wrapper = page_wrappers.merge(wrapper, page_wrappers.wrap(page_wrappers.parse(page)))
+    place = page_wrappers.article_place(wrapper)
+    assert [page_wrappers.extract(page, place) for page in html] == [f"Summary\n\nText {i}\n\nShared" for i in range(pages)]
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-3, 4, (300, 8)) / 4
