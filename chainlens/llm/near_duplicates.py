@@ -19,8 +19,9 @@ No group is ever expanded into all its pairs:
    link that was not tested. Their registers are compared inside the task that
    has the group. Members with a likely partner go on to a second task, with
    their full sets, and only confirmed links leave it. Large groups, which
-   common passages cause, are first split by their members' other bands; true
-   pairs agree in more than one band.
+   common passages cause, are cut into blocks of bounded size, and each pair
+   of blocks is compared on its own. Every pair of a group is covered, so the
+   work still grows with the square of a group, but no task's memory does.
 """
 
 from __future__ import annotations
@@ -51,10 +52,10 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 # Four standard deviations of the estimate below the threshold.
 ESTIMATE_FLOOR = PERCENT / 100 - 4 * (0.75 * 0.25 / REGISTERS) ** 0.5
-# A task compares the members of a group this large in about a tenth of a second.
-SPLIT_ABOVE = 2000
-# Bounds of a task that confirms pairs: bytes of shingle sets in each of its two blocks, and pairs.
+# Bounds of each of the two blocks that are compared at once: members, and bytes of their shingle sets.
+BLOCK_ROWS = 8192
 BLOCK_BYTES = 32 << 20
+# Pairs that a task confirms.
 TASK_PAIRS = 200_000
 MIN_BLOCKS = 6
 
@@ -132,7 +133,9 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.
     Different minima of sets of n and m shingles have equal registers with
     probability ln 2 / 2**bits * nm / (n + m)**2.
     """
-    share = (a == b).mean(axis=1)
+    # Eight registers are counted at once: the sums of a word's bytes stay below 256.
+    equal = (a == b).view(np.uint64).sum(axis=1, dtype=np.uint64)
+    share = ((equal * np.uint64(0x0101010101010101)) >> np.uint64(56)) / REGISTERS
     chance = np.log(2) / 2**MANTISSA_BITS * n_a * n_b / (n_a + n_b) ** 2.0
     return (share - chance) / (1 - chance)
 
@@ -256,24 +259,28 @@ def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _close_members(
-    codes: np.ndarray, sizes: np.ndarray, components: np.ndarray, skip: np.ndarray, first: int, second: int
+    codes: np.ndarray, sizes: np.ndarray, components: np.ndarray, skip: np.ndarray, side: np.ndarray, band: int
 ) -> Iterator[tuple[int, int]]:
-    """Places of a group's members that lie in different components and can reach the threshold.
+    """Places of members that lie in different components and can reach the threshold.
 
-    A pair that shares several bands is found in several groups and returned
-    by one: that of its first common band, or of its first two if ``second``
-    is not -1.
+    Members of two blocks have sides 1 and 2 and are compared across only;
+    within one block all have side 0. A pair that shares several bands is
+    found in several groups and returned by that of its first common ``band``.
     """
     for i in range(len(codes) - 1):
-        rest = np.flatnonzero((components[i + 1 :] != components[i]) & ~skip[i + 1 :]) + i + 1
-        if skip[i] or not len(rest):
+        if skip[i]:
             continue
+        open_pair = (components[i + 1 :] != components[i]) & ~skip[i + 1 :]
+        if side[i]:
+            open_pair &= side[i + 1 :] != side[i]
+        rest = np.flatnonzero(open_pair) + i + 1
         rest = rest[100 * np.minimum(sizes[rest], sizes[i]) >= PERCENT * np.maximum(sizes[rest], sizes[i])]
-        near = estimated_similarity(codes[rest], codes[i], sizes[rest], sizes[i]) >= ESTIMATE_FLOOR
-        for j in rest[near].tolist():
-            common = np.flatnonzero((codes[i] == codes[j]).reshape(BANDS, BAND_REGISTERS).all(1))
-            if common[0] == first and (second < 0 or common[1] == second):
-                yield i, j
+        if not len(rest):
+            continue
+        near = rest[estimated_similarity(codes[rest], codes[i], sizes[rest], sizes[i]) >= ESTIMATE_FLOOR]
+        common = (codes[near] == codes[i]).reshape(-1, BANDS, BAND_REGISTERS).all(2)
+        for j in near[common.argmax(1) == band].tolist():
+            yield i, j
 
 
 def _with_partner(table: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
@@ -305,11 +312,11 @@ def _compare_groups(keyed: DataFrame, result: Callable[[pa.Table, np.ndarray, np
             held = table.slice(int(cuts[-2])) if batch is not None else None
             codes = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
             sizes, own, skip = (table[c].to_numpy() for c in ("n", "component_id", "skip"))
-            first, second = table["first"].to_numpy(), table["second"].to_numpy()
+            first, side = table["first"].to_numpy(), table["side"].to_numpy()
             found = []
             for lo, hi in zip(cuts[:-1].tolist(), cuts[1 : None if held is None else -1].tolist()):
                 part = slice(lo, hi)
-                pairs = _close_members(codes[part], sizes[part], own[part], skip[part], first[lo], second[lo])
+                pairs = _close_members(codes[part], sizes[part], own[part], skip[part], side[part], first[lo])
                 found += [(lo + i, lo + j) for i, j in pairs]
             if found:
                 yield from result(table, *np.array(found, np.int64).T).to_batches()
@@ -317,22 +324,31 @@ def _compare_groups(keyed: DataFrame, result: Callable[[pa.Table, np.ndarray, np
     return keyed.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(compare, schema)
 
 
+def _block_pairs(band: Column, doc_id: Column, blocks: Column) -> Column:
+    """``key, side`` of every pair of blocks that a member of a group takes part in."""
+    mine = F.pmod(F.xxhash64(doc_id), blocks)
+
+    def pair(other: Column) -> Column:
+        key = F.xxhash64(band, F.least(mine, other), F.greatest(mine, other))
+        return F.struct(key.alias("key"), F.when(mine == other, 0).when(mine < other, 1).otherwise(2).alias("side"))
+
+    return F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), pair)
+
+
 def _untested_links(members: DataFrame, components: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
     """The links ``a, b`` in band groups whose members lie in different components."""
-    placed = members.select("doc_id", "band", "a").join(components, "doc_id")
-    spread = placed.groupBy("band").agg(
-        F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("members")
-    )
-    open_groups = cut_lineage(spread.filter("low <> high").select("band", "members"))
-    rows = cut_lineage(placed.join(open_groups, "band"))
+    sizes = signed.groupBy("doc_id").agg(F.max("n").alias("size"))
+    placed = members.select("doc_id", "band", "a").join(components.join(sizes, "doc_id"), "doc_id")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") * 8 / BLOCK_BYTES))
+    spread = placed.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), blocks.alias("blocks"))
+    open_groups = cut_lineage(spread.filter("low <> high").select("band", "blocks"))
+    rows = cut_lineage(placed.drop("size").join(open_groups, "band"))
     rows = rows.join(signed.select("doc_id", "n", "registers", "bands"), "doc_id")
     place = F.array_position("bands", F.col("band")) - 1
-    one = F.array(F.struct(F.col("band").alias("key"), F.lit(-1).alias("second")))
-    two = F.transform("bands", lambda other, i: F.struct(F.xxhash64(F.col("band"), other).alias("key"), i.alias("second")))
-    keys = F.when(F.col("members") > SPLIT_ABOVE, F.filter(two, lambda k: k.second > place)).otherwise(one)
+    pairs = F.explode(_block_pairs(F.col("band"), F.col("doc_id"), F.col("blocks"))).alias("k")
     is_first = (F.col("doc_id") == F.col("a")).alias("skip")
-    keyed = rows.select(F.explode(keys).alias("k"), place.alias("first"), "doc_id", "n", "component_id", is_first, "registers")
-    keyed = keyed.select("k.key", "first", "k.second", "doc_id", "n", "component_id", "skip", "registers")
+    keyed = rows.select(pairs, place.alias("first"), "doc_id", "n", "component_id", is_first, "registers")
+    keyed = keyed.select("k.key", "first", "k.side", "doc_id", "n", "component_id", "skip", "registers")
 
     likely = cut_lineage(_compare_groups(keyed, _with_partner, keyed.schema))
     with _shingle_sets(docs, likely.select("doc_id").distinct()) as sets:

@@ -70,6 +70,25 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_are_compared_in_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 20)
+    most = []
+    compare = near_duplicates._compare_groups
+
+    def counted(keyed, *rest):
+        most.append(keyed.groupBy("key").count().agg(F.max("count")).first()[0] or 0)
+        return compare(keyed, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compare_groups", counted)
+    # Texts share a passage that makes up 70% of the union; every text has one close partner.
+    passage = [f"common{i}" for i in range(104)]
+    texts = [" ".join([*passage, *(f"own{i // 2}x{k}" for k in range(20)), *[f"end{i}"] * (i % 2)]) for i in range(300)]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 for i in range(300)}
+    assert 20 < most[0] < 80
+
+
 def test_training_order_is_a_round_trip(spark):
     texts = ["a" * 25, "", None, "bcd", "ß" * 17]
     docs = spark.createDataFrame([(i * 7, t, "s", "x") for i, t in enumerate(texts)], DOCS)
