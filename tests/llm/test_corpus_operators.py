@@ -89,6 +89,23 @@ def test_large_groups_are_compared_in_bounded_blocks(spark, monkeypatch):
     assert 20 < most[0] < 80
 
 
+def test_pairs_with_one_common_band_are_found_in_large_groups(spark):
+    n, base = 9000, " ".join(WORDS)
+    same = np.zeros(near_duplicates.REGISTERS, np.uint16)
+    other = same.copy()
+    # One register differs in every band but the first.
+    other[near_duplicates.BAND_REGISTERS :: near_duplicates.BAND_REGISTERS] = 1
+    pairs = [(n + i, f"{base} end" if i % 2 else base, 37 if i % 2 else 36, (other if i % 2 else same).tobytes()) for i in range(8)]
+    few = spark.range(n).select("id", F.lit("one").alias("text"), F.lit(1).cast("long").alias("n"), F.lit(same.tobytes()).alias("registers"))
+    rows = few.union(spark.createDataFrame(pairs, "doc_id long, text string, n long, registers binary")).withColumnRenamed("id", "doc_id")
+    own = F.transform(F.sequence(F.lit(1), F.lit(near_duplicates.BANDS - 1)), lambda b: F.xxhash64("doc_id", b))
+    signed = rows.withColumn("bands", F.concat(F.array(F.lit(7).cast("long")), own)).localCheckpoint()
+    members = signed.select("doc_id", F.lit(7).cast("long").alias("band"), F.lit(0).cast("long").alias("a"))
+    components = signed.select("doc_id", F.when(F.col("doc_id") < n, 0).otherwise(F.col("doc_id")).alias("component_id"))
+    found = near_duplicates._untested_links(members, components, signed, signed.select("doc_id", "text")).collect()
+    assert {(r["a"], r["b"]) for r in found} >= {(n + i, n + j) for i in range(8) for j in range(i + 1, 8) if i % 2 != j % 2}
+
+
 def test_training_order_is_a_round_trip(spark):
     texts = ["a" * 25, "", None, "bcd", "ß" * 17]
     docs = spark.createDataFrame([(i * 7, t, "s", "x") for i, t in enumerate(texts)], DOCS)
