@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import byte_bpe, labelled, mixing, near_duplicates, page_wrappers, quality, top_k, toxicity, training_order, url_filter
+from chainlens.llm import byte_bpe, labelled, mixing, near_duplicates, page_wrappers, quality, shingle_join, top_k, toxicity, training_order, url_filter
 from chainlens.sources.workdir import fresh_dir
 
 QUALITY_CUT = 0.7
@@ -78,6 +78,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
 
 
+def documents_linked_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of documents that share at least 90% of their three-word shingles."""
+    return shingle_join.shingle_join(_table(spark, folder, "documents"))
+
+
 def documents_in_training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as shards of byte ids in training order; returns the index of their sequences.
 
