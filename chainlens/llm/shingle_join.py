@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.llm.textbytes import mix, pieces, shingles
@@ -150,9 +150,13 @@ def _compare_udf(width: int, percent: int):
 
 
 def _with_centers(postings: DataFrame) -> DataFrame:
-    """Pairs ``a, node`` of every group's center and its other members, from rows ``key, node``."""
-    shared = postings.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
-    grouped = cut_lineage(postings.join(shared, "key"))
+    """Pairs ``a, node`` of every group's center and its other members, from rows ``key, node``.
+
+    A document has a signature for every few of its shingles, so one group
+    holds a small share of the rows, even if all documents are in it.
+    """
+    members = F.count("*").over(Window.partitionBy("key"))
+    grouped = cut_lineage(postings.withColumn("members", members).filter("members > 1"))
     score = grouped.groupBy("node").agg(F.sum("members").alias("score"))
     centers = grouped.join(score, "node").groupBy("key").agg(F.max(F.struct("score", "node"))["node"].alias("a"))
     return grouped.join(centers, "key").filter("a <> node").select("a", "node").distinct()
