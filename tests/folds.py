@@ -1,11 +1,14 @@
-"""Balances folded row by row in plain Python, for comparison with the Spark jobs."""
+"""Balances, quotes and walks worked out row by row in plain Python, for comparison with the Spark jobs."""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow.parquet as pq
 
 
@@ -41,3 +44,64 @@ def utxo_balances(folder: str) -> dict[tuple[str | None, str], int]:
             key = None if row["addresses"] is None else ",".join(row["addresses"])
             book[key, row["type"]] += sign * int(row["value"])
     return dict(book)
+
+
+def price_quotes(folder: str) -> list[tuple]:
+    """``(block_timestamp, request id, position, symbol, rate)`` of every usable answer of the price aggregator."""
+    quotes = []
+    for r in _rows(folder, "oracle_requests", ["oracle_request_id", "block_timestamp", "request", "decoded_result"]):
+        payload = r["decoded_result"] or {}
+        if (r["request"] or {}).get("oracle_script_id") != 3 or not payload.get("calldata") or not payload.get("result"):
+            continue
+        call, result = json.loads(payload["calldata"]), json.loads(payload["result"])
+        symbols, rates, multiplier = call.get("symbols"), result.get("rates"), call.get("multiplier")
+        if symbols is None or rates is None or len(symbols) != len(rates):
+            continue
+        for position, (symbol, rate) in enumerate(zip(symbols, rates)):
+            scaled = None if rate is None or multiplier is None else float(np.float64(rate) / np.float64(multiplier))
+            quotes.append((r["block_timestamp"], r["oracle_request_id"], position, symbol, scaled))
+    return quotes
+
+
+def transfer_edges(folder: str) -> list[tuple]:
+    """``(from, to, time, transaction, trace place)`` of every edge of the transfer graph."""
+    edges = [(r["sender"], r["to_addr"], r["block_timestamp"], r["id"], None) for r in _rows(folder, "zil_transactions", ["sender", "to_addr", "block_timestamp", "id"])]
+    columns = ["addr", "recipient", "block_timestamp", "transaction_id"]
+    return edges + [(r["addr"], r["recipient"], r["block_timestamp"], r["transaction_id"], None) for r in _rows(folder, "zil_transitions", columns)]
+
+
+def trace_edges(folder: str) -> list[tuple]:
+    """The same for the account chain's calls between two addresses."""
+    columns = ["from_address", "to_address", "block_timestamp", "transaction_hash", "trace_address"]
+    return [tuple(r[c] for c in columns) for r in _rows(folder, "eth_traces", columns) if r["from_address"] and r["to_address"]]
+
+
+def endpoints(edges: list[tuple]) -> tuple[str, str]:
+    """Busiest sender, and busiest receiver other than it."""
+    sent, got = Counter(e[0] for e in edges), Counter(e[1] for e in edges)
+    start = min(sent, key=lambda a: (-sent[a], a))
+    return start, min((a for a in got if a != start), key=lambda a: (-got[a], a))
+
+
+def walks(edges: list[tuple], start: str, end: str, longest: int, hubs: frozenset = frozenset()) -> Iterator[list[tuple]]:
+    """Every walk of up to ``longest`` edges that never goes back in time nor leaves a hub after its first edge."""
+    leaving = defaultdict(list)
+    for edge in edges:
+        leaving[edge[0]].append(edge)
+    # Fewest edges from each address to the end, whatever their times: longer detours need no look.
+    away, ring = {end: 0}, {end}
+    for steps in range(1, longest + 1):
+        ring = {e[0] for e in edges if e[1] in ring} - away.keys()
+        away |= dict.fromkeys(ring, steps)
+
+    def follow(walk: list[tuple]) -> Iterator[list[tuple]]:
+        at = walk[-1][1]
+        if at == end:
+            yield walk
+        if len(walk) < longest and at not in hubs:
+            for edge in leaving[at]:
+                if edge[2] >= walk[-1][2] and away.get(edge[1], longest) < longest - len(walk):
+                    yield from follow([*walk, edge])
+
+    for edge in leaving[start]:
+        yield from follow([edge])

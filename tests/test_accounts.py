@@ -5,13 +5,12 @@ from chainlens.plans import accounts
 from chainlens.plans.reference_sql import reference_sql
 from tests.conftest import data_dir
 from tests.folds import account_changes
-from tests.oracle import assert_same, duck_rows, spark_rows
+from tests.oracle import assert_same, duck_rows, rows, spark_rows
 
 SF = "sf0.01"
 
 MATCHED = [
     "daily_issuance",
-    "daily_supply",
     "miner_fee_income",
     "fee_burn_by_day",
     "sender_fees_paid",
@@ -25,6 +24,15 @@ def test_matches_reference_sql(spark, name):
     assert_same(getattr(accounts, name)(spark, folder), folder, reference_sql(name))
 
 
+def test_supply_adds_up_issuance(spark):
+    folder = data_dir(SF)
+    supply, total = [], 0
+    for r in accounts.daily_issuance(spark, folder).orderBy("date").collect():
+        total += int(r["value"])
+        supply.append((r["date"], total / 10**18))
+    assert spark_rows(accounts.daily_supply(spark, folder)) == rows(supply)
+
+
 def test_balances_sum_to_issuance_minus_burn(spark):
     folder = data_dir(SF)
     total = accounts.account_ledger(spark, folder).agg(F.sum("value")).first()[0]

@@ -1,9 +1,12 @@
+from collections import Counter
+
 import pytest
 
 from chainlens.plans import chains, logs, oracle
 from chainlens.plans.reference_sql import reference_sql
 from tests.conftest import data_dir
-from tests.oracle import assert_same, duck_rows, spark_rows
+from tests.folds import price_quotes
+from tests.oracle import assert_same, rows, spark_rows
 
 JOBS = {
     "block_throughput": chains.block_throughput,
@@ -11,10 +14,6 @@ JOBS = {
     "chain_daily_activity": chains.chain_daily_activity,
     "event_type_counts": logs.event_type_counts,
     "log_types_by_transaction": logs.log_types_by_transaction,
-    "oracle_rates": oracle.oracle_rates,
-    "latest_oracle_prices": oracle.latest_oracle_prices,
-    "latest_price_per_symbol": oracle.latest_price_per_symbol,
-    "daily_symbol_prices": oracle.daily_symbol_prices,
 }
 
 
@@ -25,6 +24,24 @@ def test_matches_reference_sql(spark, name, scale):
     assert_same(JOBS[name](spark, folder), folder, reference_sql(name))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_price_jobs_match_plain_decoding(spark, scale):
+    folder = data_dir(scale)
+    quotes = price_quotes(folder)
+    by_name = [(t, i, s, p, r) for t, i, p, s, r in quotes]
+    got = oracle.oracle_rates(spark, folder).select("block_timestamp", "oracle_request_id", "symbol", "position", "rate")
+    assert spark_rows(got) == rows(by_name)
+    newest = sorted(by_name, key=lambda q: (-q[0].timestamp(), q[1], q[3]))[:1000]
+    assert spark_rows(oracle.latest_oracle_prices(spark, folder)) == rows((t, i, s, r) for t, i, s, _, r in newest)
+    last, daily, number = {}, {}, Counter()
+    for t, i, p, s, r in sorted(quotes, key=lambda q: q[:3]):
+        last[s] = (s, t, i, r)
+        daily[s, t.date()] = r
+        number[s, t.date()] += 1
+    assert spark_rows(oracle.latest_price_per_symbol(spark, folder)) == rows(last.values())
+    assert spark_rows(oracle.daily_symbol_prices(spark, folder)) == rows((*k, r, number[k]) for k, r in daily.items())
+
+
 def test_peak_order_is_fastest_first(spark):
     rows = chains.peak_throughput(spark, data_dir("sf0.01")).collect()
     values = [r["throughput"] for r in rows]

@@ -1,5 +1,5 @@
 import datetime as dt
-import heapq
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,25 +7,54 @@ from pyspark.sql import functions as F
 from chainlens.operators import paths
 from chainlens.plans import tracing
 from chainlens.plans.reference_sql import reference_sql
+from tests import folds
 from tests.conftest import data_dir
-from tests.oracle import assert_same, spark_rows
+from tests.oracle import assert_same, rows, spark_rows
 
-MATCHED = [
-    "transfer_edges",
-    "high_fan_out_addresses",
-    "approx_top_receivers",
-    "bounded_paths",
-    "unpruned_bounded_paths",
-    "walk_counts_by_length",
-    "fixed_length_paths",
-]
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_transfer_edges_match_reference_sql(spark, scale):
+    folder = data_dir(scale)
+    assert_same(tracing.transfer_edges(spark, folder), folder, reference_sql("transfer_edges"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_busy_addresses_match_plain_counts(spark, scale):
+    folder = data_dir(scale)
+    edges = folds.transfer_edges(folder)
+    sent, got = Counter(e[0] for e in edges), Counter(e[1] for e in edges)
+    assert spark_rows(tracing.high_fan_out_addresses(spark, folder)) == rows((a, n) for a, n in sent.items() if n > 50)
+    top = sorted(got.items(), key=lambda x: (-x[1], x[0]))[:100]
+    assert spark_rows(tracing.approx_top_receivers(spark, folder)) == rows(top)
+
+
+def _hubs(edges):
+    return frozenset(a for a, n in Counter(e[0] for e in edges).items() if n > 50)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", MATCHED)
-def test_matches_reference_sql(spark, name, scale):
+def test_walk_jobs_match_plain_search(spark, scale):
     folder = data_dir(scale)
-    assert_same(getattr(tracing, name)(spark, folder), folder, reference_sql(name))
+    edges = folds.transfer_edges(folder)
+    start, end = folds.endpoints(edges)
+    free, pruned = (list(folds.walks(edges, start, end, 4, hubs)) for hubs in (frozenset(), _hubs(edges)))
+
+    def paths_of(walks):
+        return sorted((len(w) - 1, start + "".join(f" --(tx {e[3][:5]}..)--> {e[1]}" for e in w)) for w in walks)[:1000]
+
+    assert list(map(tuple, tracing.unpruned_bounded_paths(spark, folder).collect())) == paths_of(free)
+    assert list(map(tuple, tracing.bounded_paths(spark, folder).collect())) == paths_of(pruned)
+    counts = [(h, sum(len(w) == h + 1 for w in free), sum(len(w) == h + 1 for w in pruned)) for h in range(4)]
+    assert spark_rows(tracing.walk_counts_by_length(spark, folder)) == rows(counts)
+
+
+def test_fixed_length_paths_match_plain_search(spark):
+    folder = data_dir("sf0.001")
+    edges = folds.trace_edges(folder)
+    start, end = folds.endpoints(edges)
+    found = [w for w in folds.walks(edges, start, end, 4) if len(w) == 4]
+    want = [(3, w[3][0], end, w[3][4], w[2][2], " -> ".join([start, *(e[1] for e in w)])) for w in found]
+    want.sort(key=lambda r: (r[5], r[4], r[3] is None, r[3] or ""))
+    assert spark_rows(tracing.fixed_length_paths(spark, folder)) == rows(want[:100])
 
 
 def _edge_list(df):
