@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,28 @@ def chain_daily_activity(transactions: DataFrame) -> DataFrame:
     )
 
 
+WEEK = 7
+
+
+def compare_chains(transactions: DataFrame, chains: Sequence[str]) -> DataFrame:
+    """Transactions of ``chains`` on every day from the first to the last on which any of them has one.
+
+    ``per_second`` is a chain's rate over the seven days that end with this
+    one, and ``share`` its part of all chains' transactions in them. Rows are
+    counted per chain and day first; what follows has one row for each.
+    """
+    counts = transactions.groupBy("chain", utc_date("block_timestamp").alias("date")).agg(F.count("*").alias("n"))
+    span = counts.agg(F.min("date").alias("first"), F.max("date").alias("last")).filter("first IS NOT NULL")
+    names = F.explode(F.array(*map(F.lit, chains))).alias("chain")
+    grid = span.select(F.explode(F.sequence("first", "last")).alias("date")).select("date", names)
+    daily = grid.join(counts, ["chain", "date"], "left").select("chain", "date", F.coalesce("n", F.lit(0)).alias("transactions"))
+    week = Window.partitionBy("chain").orderBy("date").rowsBetween(1 - WEEK, 0)
+    recent = daily.withColumn("recent", F.sum("transactions").over(week))
+    everyone = F.sum("recent").over(Window.partitionBy("date"))
+    share = F.when(everyone > 0, F.col("recent") / everyone)
+    return recent.select("chain", "date", "transactions", (F.col("recent") / (WEEK * SECONDS_PER_DAY)).alias("per_second"), share.alias("share"))
+
+
 def log_events(logs: DataFrame) -> DataFrame:
     """One row per element of ``events``: position, type and number of attributes.
 

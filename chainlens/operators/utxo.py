@@ -8,10 +8,13 @@ at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions.columns import address_key
+from chainlens.functions.columns import address_key, negate, utc_date
 from chainlens.sources.workdir import cut_lineage
 
 
@@ -228,6 +231,58 @@ def spend_depth(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     return anchors.select(F.col("anchor").alias("transaction_hash"), "depth").unionByName(below)
 
 
+AGE_EDGES = (0, 1, 7, 30, 90, 180, 365, 730, 1825)
+
+
+def age_bands(inputs: DataFrame, outputs: DataFrame, start: dt.date, as_of: dt.date, edges: Sequence[int] = AGE_EDGES) -> DataFrame:
+    """Unspent outputs by age on every day from ``start`` to the day before ``as_of``.
+
+    Ages are days since the output's day; a band runs from one of ``edges`` up
+    to the next, and the last is open. An output is unspent until the first day
+    on which an input names it. It enters and leaves each band on known days,
+    so the outputs are reduced to changes per band and day, and running sums
+    over the calendar give the amounts: no output is repeated for each day.
+
+    Returns ``date, min_age, outputs, value, share``, where ``share`` is of all
+    outputs unspent that day.
+    """
+    spent = inputs.groupBy(F.col("spent_transaction_hash").alias("transaction_hash"), F.col("spent_output_index").alias("index")).agg(
+        F.min(utc_date("block_timestamp")).alias("spent")
+    )
+    born, end = utc_date("block_timestamp"), F.lit(as_of).cast("date")
+    lives = (
+        outputs.select("transaction_hash", "index", "value", born.alias("born"))
+        .join(spent, ["transaction_hash", "index"], "left")
+        .groupBy("born", F.least(F.coalesce("spent", end), end).alias("end"))
+        .agg(F.count("*").alias("outputs"), F.sum("value").alias("value"))
+    )
+    # Outputs younger than the first edge are in no band, but count for the shares.
+    firsts = sorted({0, *edges})
+    bands = F.array(
+        *(
+            F.struct(F.lit(low).alias("min_age"), F.date_add("born", low).alias("first"), (F.date_add("born", high) if high else F.col("end")).alias("next"))
+            for low, high in zip(firsts, [*firsts[1:], None])
+        )
+    )
+    stays = lives.select("outputs", "value", "end", F.inline(bands)).select(
+        "min_age", "outputs", "value", F.greatest("first", F.lit(start).cast("date")).alias("first"), F.least("next", "end").alias("next")
+    )
+    both = F.array(
+        F.struct(F.col("first").alias("date"), F.col("outputs").alias("outputs"), F.col("value").alias("value")),
+        F.struct(F.col("next").alias("date"), (-F.col("outputs")).alias("outputs"), negate(F.col("value")).alias("value")),
+    )
+    changes = stays.filter("first < next").select("min_age", F.inline(both)).groupBy("min_age", "date").agg(F.sum("outputs").alias("outputs"), F.sum("value").alias("value"))
+    by_day = Window.partitionBy("min_age").orderBy("date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = changes.select(
+        "min_age", "date", F.lead("date").over(by_day).alias("next"), F.sum("outputs").over(so_far).alias("outputs"), F.sum("value").over(so_far).alias("value")
+    ).filter("outputs > 0")
+    daily = held.select(F.explode(F.sequence("date", F.date_sub("next", 1))).alias("date"), "min_age", "outputs", F.col("value").cast("decimal(38,0)").alias("value"))
+    total = F.sum("value").over(Window.partitionBy("date")).cast("double")
+    shared = daily.withColumn("share", F.when(total != 0, F.col("value").cast("double") / total))
+    return shared.filter(F.col("min_age").isin(*edges))
+
+
 def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import WEI_PER_ETHER, amount, is_transfer_call, utc_date, wei_to_ether
-from chainlens.operators import concentration, history, ledger
+from chainlens.operators import concentration, history, ledger, profiles
 from chainlens.sources.tables import read_table
 
 ACCOUNT_START = dt.date(2015, 7, 30)
@@ -37,7 +37,7 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
 def default_as_of(spark: SparkSession, root: str) -> dt.date:
     """The day after the latest block time of traces and transactions.
 
-    Two single-value aggregates; Parquet min/max statistics keep them cheap.
+    Reads only the two time columns.
     """
     traces, txs, _ = _tables(spark, root)
     last = (
@@ -279,7 +279,8 @@ def address_balance_history(
     """
     traces, txs, blocks = _tables(spark, root)
     if address is None:
-        address = txs.select("hash", "from_address").orderBy("hash").first()["from_address"]
+        first = txs.select("hash", "from_address").orderBy("hash").first()
+        address = first and first["from_address"]
     a = F.lit(address)
     transfers = ledger.transfer_postings(
         traces.filter((F.col("from_address") == a) | (F.col("to_address") == a))
@@ -289,3 +290,15 @@ def address_balance_history(
     postings = transfers.unionByName(fees).unionByName(mining)
     intervals = history.balance_intervals(history.daily_deltas(postings), _as_of(spark, root, as_of))
     return history.fill_daily(intervals, start).select("date", "balance")
+
+
+def address_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """First and last activity, transfers, counterparties, transactions and fees of every address."""
+    traces, txs, _ = _tables(spark, root)
+    return profiles.address_profiles(traces, txs)
+
+
+def reconcile_account_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions that blocks or traces disagree with; run before balances are built on them."""
+    traces, txs, blocks = _tables(spark, root)
+    return profiles.reconcile_account_chain(blocks, txs, traces)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.operators import activity
-from chainlens.sources.tables import read_table
+from chainlens.sources.tables import read_table, scan_chains
+
+CHAINS = ("bitcoin", "bitcoin_cash", "ethereum", "ethereum_classic", "dogecoin", "litecoin", "dash", "zcash")
 
 
 def block_throughput(spark: SparkSession, root: str) -> DataFrame:
@@ -25,3 +27,10 @@ def peak_throughput(spark: SparkSession, root: str) -> DataFrame:
 def chain_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Transactions, active blocks and mean block spacing per chain and UTC day."""
     return activity.chain_daily_activity(read_table(spark, root, "chain_transactions"))
+
+
+def chain_comparison_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily transactions, weekly rate and share of eight chains, whose tables are read one by one."""
+    rows = read_table(spark, root, "chain_transactions")
+    tables = {chain: rows.filter(F.col("chain") == chain).drop("chain") for chain in CHAINS}
+    return activity.compare_chains(scan_chains(tables), CHAINS)

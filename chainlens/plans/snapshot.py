@@ -1,15 +1,14 @@
 """Daily balance snapshot of the account chain: build, roll forward one day, and look up.
 
-The snapshot table is partitioned by ``as_of``; partition ``as_of=d`` holds
-the balance of every address over all postings dated before ``d``. Inside a
-partition the rows are range-partitioned and sorted by address, and each file
-carries a Parquet Bloom filter on ``address``, so a point lookup reads one
-partition directory and skips every row group whose address range or Bloom
-filter rules the address out.
-
-Every snapshot names the build that wrote it, and ``_files/<build>`` beside the
-partitions lists the source files that this build covers. Rolling the snapshot
-forward from ``d`` to ``d + 1`` adds the postings dated ``d`` plus every earlier
+The snapshot of a day ``d`` holds the balance of every address over all
+postings dated before ``d``. Each day is a build of its own (see
+:mod:`chainlens.sources.builds`), so a day is replaced whole or not at all.
+
+Rows are range-partitioned and sorted by address, and files carry a Bloom
+filter on it, so a lookup skips what can't hold the address.
+
+``_files/<id>`` lists the source files that a build covers. Rolling forward
+from ``d`` to ``d + 1`` adds the postings dated ``d`` plus every earlier
 posting that a file brought since, whatever that file's time. If a covered file
 was replaced or removed, its old postings can't be taken back, so the day is
 built from all files again.
@@ -28,13 +27,14 @@ from pyspark.sql import functions as F
 from chainlens.functions.columns import utc_timestamp
 from chainlens.operators.ledger import account_ledger, ledger_balances, miner_fee_postings
 from chainlens.plans.accounts import default_as_of
+from chainlens.sources.builds import Build, builds, read_build, write_build
 from chainlens.sources.schemas import TABLE_SCHEMAS
-from chainlens.sources.sinks import replace_partitions
+from chainlens.sources.sinks import hadoop_path
 from chainlens.sources.tables import read_table, table_path
 from chainlens.sources.workdir import fresh_dir
 
 SOURCES = ("eth_traces", "eth_transactions", "eth_blocks")
-SNAPSHOT_SCHEMA = "address string, balance decimal(38,0), build string, as_of date"
+SNAPSHOT_SCHEMA = "address string, balance decimal(38,0)"
 FILES_SCHEMA = "source string, path string, modified bigint, length bigint"
 LOOKUP_OPTIONS = {
     "parquet.bloom.filter.enabled#address": "true",
@@ -52,16 +52,22 @@ class SourceFile(NamedTuple):
 
 
 def source_files(spark: SparkSession, root: str) -> set[SourceFile]:
-    """The files that postings come from, from a listing of their folders (no scan)."""
-    jvm = spark.sparkContext._jvm
+    """The files that postings come from, from a listing of their folders (no scan).
+
+    Like Spark's readers, it leaves out files and folders below the table
+    whose names start with ``_`` or ``.``: an unfinished delivery is no data.
+    """
     found = set()
     for name in SOURCES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        listing = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        path, fs = hadoop_path(spark, table_path(root, name))
+        base = fs.getFileStatus(path).getPath().toString()
+        listing = fs.listFiles(path, True)
         while listing.hasNext():
             status = listing.next()
-            if not status.getPath().getName().startswith(("_", ".")):
-                found.add(SourceFile(name, status.getPath().toString(), status.getModificationTime(), status.getLen()))
+            full = status.getPath().toString()
+            below = full[len(base):].strip("/") or status.getPath().getName()
+            if not any(part.startswith(("_", ".")) for part in below.split("/")):
+                found.add(SourceFile(name, full, status.getModificationTime(), status.getLen()))
     return found
 
 
@@ -73,41 +79,42 @@ def _read_files(spark: SparkSession, files: Collection[SourceFile], name: str) -
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
 
 
+def _builds(spark: SparkSession, table: str) -> dict[dt.date, Build]:
+    """The newest build of each day."""
+    return {dt.date.fromisoformat(b.key.removeprefix("as_of=")): b for b in builds(spark, table)}
+
+
 def _write(balances: DataFrame, files: Collection[SourceFile], table: str, as_of: dt.date) -> None:
-    """Record the covered files, then put the snapshot in place as a whole."""
+    """Record the covered files, then write a build and put it in force."""
     spark = balances.sparkSession
-    build = uuid4().hex
-    spark.createDataFrame(sorted(files), FILES_SCHEMA).write.parquet(f"{table}/_files/{build}")
-    rows = balances.select("address", "balance", F.lit(build).alias("build"), F.lit(as_of).cast("date").alias("as_of"))
-    replace_partitions(
-        rows.repartitionByRange("address"), table, ["as_of"], sort_within=["address"], options=LOOKUP_OPTIONS
-    )
+    name = uuid4().hex
+    spark.createDataFrame(sorted(files), FILES_SCHEMA).write.parquet(f"{table}/_files/{name}")
+    rows = balances.select("address", "balance").repartitionByRange("address").sortWithinPartitions("address")
+    before = _builds(spark, table).get(as_of)
+    write_build(rows, table, f"as_of={as_of}", before.number + 1 if before else 1, name, LOOKUP_OPTIONS)
 
 
 def read_snapshot(spark: SparkSession, table: str, as_of: dt.date) -> DataFrame:
-    """One day's snapshot; the ``as_of`` filter prunes every other partition directory."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(table).filter(F.col("as_of") == F.lit(as_of).cast("date"))
+    """``address, balance`` of one day's snapshot; empty if the day was never built."""
+    return read_build(spark, table, _builds(spark, table).get(as_of), SNAPSHOT_SCHEMA)
 
 
 def build_snapshot(spark: SparkSession, root: str, table: str, as_of: dt.date) -> DataFrame:
-    """Write the snapshot of ``as_of`` from all postings dated before it, replacing that partition whole.
-
-    Without any such posting, nothing is written to the partition and the result is empty.
-    """
+    """Build the snapshot of ``as_of`` from all postings dated before it, in place of an earlier build."""
     files = source_files(spark, root)
     ledger = account_ledger(*(_read_files(spark, files, name) for name in SOURCES))
     _write(ledger_balances(ledger.filter(F.col("block_timestamp") < utc_timestamp(as_of))), files, table, as_of)
-    return read_snapshot(spark, table, as_of).select("address", "balance")
+    return read_snapshot(spark, table, as_of)
 
 
 def refresh_snapshot(spark: SparkSession, root: str, table: str, day: dt.date) -> DataFrame:
     """Roll the snapshot of ``day`` forward to ``day + 1``; a rerun replaces ``day + 1`` only."""
     following = day + dt.timedelta(days=1)
-    previous = read_snapshot(spark, table, day)
-    written_by = previous.select("build").first()
-    if written_by is None:
+    build = _builds(spark, table).get(day)
+    if build is None:
         return build_snapshot(spark, root, table, following)
-    listed = spark.read.schema(FILES_SCHEMA).parquet(f"{table}/_files/{written_by['build']}").collect()
+    previous = read_snapshot(spark, table, day)
+    listed = spark.read.schema(FILES_SCHEMA).parquet(f"{table}/_files/{build.name}").collect()
     covered = {SourceFile(*row) for row in listed}
     files = source_files(spark, root)
     if covered - files:
@@ -119,29 +126,19 @@ def refresh_snapshot(spark: SparkSession, root: str, table: str, day: dt.date) -
     on_day = account_ledger(traces, transactions, blocks).filter(
         (time >= utc_timestamp(day)) & (time < utc_timestamp(following))
     )
-    # A miner is paid once both the transaction and its block have arrived.
-    late = account_ledger(new_traces, new_transactions, blocks).unionByName(
-        miner_fee_postings(_read_files(spark, covered, "eth_transactions"), new_blocks)
-    )
+    late = account_ledger(new_traces, new_transactions, blocks)
+    if any(f.source == "eth_blocks" for f in files - covered):
+        # A miner is paid once both the transaction and its block have arrived.
+        late = late.unionByName(miner_fee_postings(_read_files(spark, covered, "eth_transactions"), new_blocks))
     postings = on_day.unionByName(late.filter(time < utc_timestamp(day)))
     rolled = previous.select("address", F.col("balance").alias("value")).unionByName(postings.select("address", "value"))
     _write(ledger_balances(rolled), files, table, following)
-    return read_snapshot(spark, table, following).select("address", "balance")
+    return read_snapshot(spark, table, following)
 
 
 def snapshot_days(spark: SparkSession, table: str) -> list[dt.date]:
-    """The ``as_of`` days present in the table, from a listing of its partition folders (no scan)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    days = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("as_of="):
-            days.append(dt.date.fromisoformat(name[len("as_of="):]))
-    return sorted(days)
+    """The days that have a snapshot."""
+    return sorted(_builds(spark, table))
 
 
 def refresh_through(spark: SparkSession, root: str, table: str, start: dt.date, until: dt.date) -> DataFrame:
@@ -161,12 +158,12 @@ def refresh_through(spark: SparkSession, root: str, table: str, start: dt.date,
         if following not in present or following == until:
             refresh_snapshot(spark, root, table, day)
         day = following
-    return read_snapshot(spark, table, until).select("address", "balance")
+    return read_snapshot(spark, table, until)
 
 
 def lookup(spark: SparkSession, table: str, as_of: dt.date, address: str) -> DataFrame:
     """The snapshot row whose address equals ``address`` exactly (case-sensitive); zero or one row."""
-    return read_snapshot(spark, table, as_of).filter(F.col("address") == F.lit(address)).select("address", "balance")
+    return read_snapshot(spark, table, as_of).filter(F.col("address") == F.lit(address))
 
 
 def lookup_batch(spark: SparkSession, table: str, as_of: dt.date, addresses: Sequence[str]) -> DataFrame:
@@ -176,12 +173,12 @@ def lookup_batch(spark: SparkSession, table: str, as_of: dt.date, addresses: Seq
     leave the scan; the outer join then runs between two request-sized sides.
     """
     requests = spark.createDataFrame([(a,) for a in addresses], "address string").distinct()
-    snap = read_snapshot(spark, table, as_of).select("address", "balance")
+    snap = read_snapshot(spark, table, as_of)
     matched = snap.join(requests, "address", "left_semi")
     return requests.join(matched, "address", "left")
 
 
-def _sample_addresses(spark: SparkSession, root: str, n: int) -> list[str]:
+def sample_addresses(spark: SparkSession, root: str, n: int) -> list[str]:
     """Senders of the ``n`` transactions with the smallest hashes: a repeatable set of real addresses."""
     rows = (
         read_table(spark, root, "eth_transactions")
@@ -218,7 +215,7 @@ def balance_lookup(
         table = fresh_dir(spark, "balance_snapshot")
         build_snapshot(spark, root, table, as_of)
     if address is None:
-        address = next(iter(_sample_addresses(spark, root, 1)), "")
+        address = next(iter(sample_addresses(spark, root, 1)), "")
     return lookup(spark, table, as_of, address)
 
 
@@ -235,6 +232,6 @@ def balance_lookup_batch(
         table = fresh_dir(spark, "balance_snapshot")
         build_snapshot(spark, root, table, as_of)
     if addresses is None:
-        real = _sample_addresses(spark, root, 5)
+        real = sample_addresses(spark, root, 5)
         addresses = real + real[:2] + [a.upper() for a in real[:1]] + ["0xunknown"]
     return lookup_batch(spark, table, as_of, addresses)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import is_transfer_call, utc_timestamp
-from chainlens.operators import paths, reach
+from chainlens.operators import paths, rank, reach
 from chainlens.sources.tables import read_table
 
 MAX_FAN_OUT = 50
@@ -31,8 +31,12 @@ def eth_edges(spark: SparkSession, root: str) -> DataFrame:
     return paths.trace_edges(read_table(spark, root, "eth_traces"))
 
 
+# Stands for an address where a table has none; no address is empty.
+NOBODY = ""
+
+
 def busiest_sender(edges: DataFrame) -> str:
-    """The sender with the most edge rows, ties to the smaller address."""
+    """The sender with the most edge rows, ties to the smaller address; empty without edges."""
     row = (
         edges.filter(F.col("from_address").isNotNull())
         .groupBy("from_address")
@@ -40,11 +44,11 @@ def busiest_sender(edges: DataFrame) -> str:
         .orderBy(F.col("count").desc(), F.col("from_address").asc())
         .first()
     )
-    return row["from_address"]
+    return row["from_address"] if row else NOBODY
 
 
 def busiest_receiver(edges: DataFrame, other_than: str) -> str:
-    """The receiver with the most edge rows other than ``other_than``, ties to the smaller address."""
+    """The receiver with the most edge rows other than ``other_than``, ties to the smaller address; empty if there is none."""
     row = (
         edges.filter(F.col("to_address").isNotNull() & (F.col("to_address") != F.lit(other_than)))
         .groupBy("to_address")
@@ -52,7 +56,7 @@ def busiest_receiver(edges: DataFrame, other_than: str) -> str:
         .orderBy(F.col("count").desc(), F.col("to_address").asc())
         .first()
     )
-    return row["to_address"]
+    return row["to_address"] if row else NOBODY
 
 
 def _endpoints(edges: DataFrame, start: str | None, end: str | None) -> tuple[str, str]:
@@ -219,10 +223,8 @@ def reachable_within_window(
     if window_end is not None:
         edges = edges.filter(F.col("block_timestamp") <= utc_timestamp(window_end))
     seeds = [s.lower() for s in (seeds if seeds is not None else _top_senders(edges, 3))]
-    start = window_start or reach.EARLIEST
-    sources = spark.createDataFrame(
-        [(s, s, start) for s in sorted(set(seeds))], "label string, address string, arrival timestamp"
-    )
+    labels = spark.createDataFrame([(s, s) for s in sorted(set(seeds))], "label string, address string")
+    sources = labels.withColumn("arrival", utc_timestamp(window_start or reach.EARLIEST))
     out = reach.spread(edges, sources).filter(~F.col("address").isin(*seeds))
     best = out.groupBy("address").agg(F.min(F.struct("arrival", "label")).alias("best"))
     return best.select("address", F.col("best.label").alias("seed"), F.col("best.arrival").alias("arrival"))
@@ -239,6 +241,11 @@ def approx_top_receivers(spark: SparkSession, root: str, k: int = 100) -> DataFr
     return counts.orderBy(F.col("edges").desc(), F.col("address").asc_nulls_last()).limit(int(k))
 
 
+def transfer_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
+    """Rank of every transfer-graph address by how much traffic leads to it, directly or through others."""
+    return rank.transfer_rank(zil_edges(spark, root), damping)
+
+
 def taint_flow(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
     """Share of the value each direct receiver got from a flagged source that it passed on later.
 

@@ -9,6 +9,7 @@ output is not split between its addresses. Flat jobs read ``btc_inputs`` and
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,3 +147,20 @@ def utxo_spend_depth(spark: SparkSession, root: str) -> DataFrame:
 def common_input_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Owner clusters of address keys that are spent together in one transaction."""
     return utxo.common_input_clusters(read_table(spark, root, "btc_inputs"))
+
+
+def utxo_age_bands_by_day(
+    spark: SparkSession,
+    root: str,
+    start: dt.date | str = UTXO_START,
+    as_of: dt.date | str | None = None,
+    edges: Sequence[int] = utxo.AGE_EDGES,
+) -> DataFrame:
+    """Number and value of unspent outputs by age in days, on every day; tells long-held from moving money."""
+    inputs, outputs = read_table(spark, root, "btc_inputs"), read_table(spark, root, "btc_outputs")
+    if as_of is None:
+        times = inputs.select("block_timestamp").unionByName(outputs.select("block_timestamp"))
+        last = times.agg(F.max("block_timestamp").cast("date")).first()[0]
+        as_of = (last or dt.date.today()) + dt.timedelta(days=1)
+    start, as_of = (d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in (start, as_of))
+    return utxo.age_bands(inputs, outputs, start, as_of, edges)

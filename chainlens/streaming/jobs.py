@@ -1,14 +1,13 @@
 """Streaming jobs: balances, issuance, event counts, prices, throughput, hubs and alerts kept current.
 
 Each job streams its raw tables (files in arrival order, possibly late or
-repeated), writes per-batch partial aggregates with
-:func:`chainlens.streaming.partials.run_to_end`, and returns the current
-result as a rollup of the partials. The final result after all input has
-arrived equals the batch job of the same name, whatever the order of the
-files and however often the job was stopped and restarted with the same
-checkpoint.
-
-Every job takes ``log`` and ``checkpoint`` folders; by default both are new
+repeated) into a keyed table with
+:func:`chainlens.streaming.upserts.run_to_end`, and returns the current result
+from it. The final result after all input has arrived equals the batch job of
+the same name, whatever the order of the files and however often the job was
+stopped and restarted with the same checkpoint.
+
+Every job takes ``table`` and ``checkpoint`` folders; by default both are new
 folders under the session's shared folder, which processes the input afresh.
 """
 
@@ -22,13 +21,14 @@ from pyspark.sql import functions as F
 from chainlens.functions.columns import ISSUANCE_TRACE_TYPES, amount, is_transfer_call, negate, utc_date
 from chainlens.operators import activity, history, ledger, prices
 from chainlens.plans.accounts import ACCOUNT_START
+from chainlens.sources.builds import builds, read_build, write_build
 from chainlens.sources.tables import read_table, stream_table
 from chainlens.sources.workdir import fresh_dir
-from chainlens.streaming.partials import read_log, run_to_end
+from chainlens.streaming.upserts import read_upserts, run_to_end
 
 
-def _folders(spark: SparkSession, label: str, log: str | None, checkpoint: str | None) -> tuple[str, str]:
-    return log or fresh_dir(spark, f"{label}_log"), checkpoint or fresh_dir(spark, f"{label}_checkpoint")
+def _folders(spark: SparkSession, label: str, table: str | None, checkpoint: str | None) -> tuple[str, str]:
+    return table or fresh_dir(spark, f"{label}_table"), checkpoint or fresh_dir(spark, f"{label}_checkpoint")
 
 
 # Account postings ---------------------------------------------------------
@@ -79,25 +79,11 @@ def _account_posting_stream(spark: SparkSession, root: str, files_per_batch: int
     return traces.unionByName(fees)
 
 
-def _account_partials(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("kind", "address", "block_number", "date").agg(
-        F.sum("value").alias("value"), F.sum("paid").alias("paid"), F.sum("gas").alias("gas")
-    )
-
-
-def _account_daily_deltas(spark: SparkSession, root: str, log: str) -> DataFrame:
-    """Per (address, day) deltas from the log, with miner fees joined to the blocks table as it is now."""
-    parts = read_log(spark, log, ACCOUNT_PARTIALS)
-    direct = (
-        parts.filter(F.col("kind") == "address")
-        .groupBy("address", "date")
-        .agg(F.sum("value").alias("balance_increment"))
-    )
-    per_block = (
-        parts.filter(F.col("kind") == "block")
-        .groupBy("block_number", "date")
-        .agg(F.sum("paid").alias("paid"), F.sum("gas").alias("gas"))
-    )
+def _account_daily_deltas(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Per (address, day) deltas from the table, with miner fees joined to the blocks table as it is now."""
+    parts = read_upserts(spark, table, ACCOUNT_PARTIALS)
+    direct = parts.filter(F.col("kind") == "address").select("address", "date", F.col("value").alias("balance_increment"))
+    per_block = parts.filter(F.col("kind") == "block").select("block_number", "date", "paid", "gas")
     blocks = read_table(spark, root, "eth_blocks").select(
         F.col("number").alias("block_number"),
         "miner",
@@ -113,23 +99,30 @@ def _account_daily_deltas(spark: SparkSession, root: str, log: str) -> DataFrame
     )
 
 
-def _run_accounts(spark, root, log, checkpoint, files_per_batch) -> str:
-    log, checkpoint = _folders(spark, "account_postings", log, checkpoint)
-    run_to_end(_account_posting_stream(spark, root, files_per_batch), _account_partials, log, checkpoint)
-    return log
+def _run_accounts(spark, root, table, checkpoint, files_per_batch) -> str:
+    table, checkpoint = _folders(spark, "account_postings", table, checkpoint)
+    run_to_end(_account_posting_stream(spark, root, files_per_batch), lambda rows: rows, dict.fromkeys(("value", "paid", "gas"), F.sum), table, checkpoint)
+    return table
 
 
 def stream_account_balances(
     spark: SparkSession,
     root: str,
-    log: str | None = None,
+    table: str | None = None,
     checkpoint: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Current balance of every address with any posting."""
-    log = _run_accounts(spark, root, log, checkpoint, files_per_batch)
-    deltas = _account_daily_deltas(spark, root, log)
-    return deltas.groupBy("address").agg(F.sum("balance_increment").alias("balance"))
+    """Current balance of every address with any posting.
+
+    The balances are also a table of their own, ``<table>/balances``, with one
+    row per address. Every run replaces it whole, because the blocks that pay
+    miners may have changed since.
+    """
+    table = _run_accounts(spark, root, table, checkpoint, files_per_batch)
+    balances = _account_daily_deltas(spark, root, table).groupBy("address").agg(F.sum("balance_increment").alias("balance"))
+    target = f"{table}/balances"
+    build = write_build(balances, target, "all", len(builds(spark, target)))
+    return read_build(spark, target, build, "address string, balance decimal(38,0)")
 
 
 def stream_daily_holder_count(
@@ -137,7 +130,7 @@ def stream_daily_holder_count(
     root: str,
     start: dt.date | str = ACCOUNT_START,
     as_of: dt.date | None = None,
-    log: str | None = None,
+    table: str | None = None,
     checkpoint: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -145,8 +138,8 @@ def stream_daily_holder_count(
 
     ``as_of`` defaults to the day after the latest posting day seen.
     """
-    log = _run_accounts(spark, root, log, checkpoint, files_per_batch)
-    deltas = _account_daily_deltas(spark, root, log)
+    table = _run_accounts(spark, root, table, checkpoint, files_per_batch)
+    deltas = _account_daily_deltas(spark, root, table)
     if as_of is None:
         last = deltas.agg(F.max("date")).first()[0]
         as_of = (last or dt.date.today()) + dt.timedelta(days=1)
@@ -158,26 +151,26 @@ def stream_daily_holder_count(
 
 
 def stream_daily_issuance(
-    spark: SparkSession, root: str, log: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Wei issued per day and cumulative supply in wei, from streamed traces."""
-    log, checkpoint = _folders(spark, "issuance", log, checkpoint)
+    table, checkpoint = _folders(spark, "issuance", table, checkpoint)
     stream = stream_table(spark, root, "eth_traces", files_per_batch).filter(
         F.col("trace_type").isin(*ISSUANCE_TRACE_TYPES)
     )
-    run_to_end(stream, lambda b: history.daily_issuance(b), log, checkpoint)
-    daily = read_log(spark, log, "date date, value decimal(38,0)").groupBy("date").agg(F.sum("value").alias("value"))
+    run_to_end(stream, history.daily_issuance, {"value": F.sum}, table, checkpoint)
+    daily = read_upserts(spark, table, "date date, value decimal(38,0)")
     return history.cumulative_by_date(daily, "value", "supply").select("date", "value", "supply")
 
 
 def stream_daily_transfer_volume(
-    spark: SparkSession, root: str, log: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Value moved, transfer rows and distinct senders per day, from streamed value-moving traces.
 
-    Partials are kept per (day, sender) so the distinct count stays exact.
+    The table is kept per (day, sender) so the distinct count stays exact.
     """
-    log, checkpoint = _folders(spark, "transfer_volume", log, checkpoint)
+    table, checkpoint = _folders(spark, "transfer_volume", table, checkpoint)
     stream = stream_table(spark, root, "eth_traces", files_per_batch).filter(
         is_transfer_call() & ~F.col("trace_type").isin(*ISSUANCE_TRACE_TYPES)
     )
@@ -187,11 +180,8 @@ def stream_daily_transfer_volume(
             F.sum("value").alias("volume"), F.count(F.lit(1)).alias("transfers")
         )
 
-    run_to_end(stream, partials, log, checkpoint)
-    parts = read_log(spark, log, "date date, from_address string, volume decimal(38,0), transfers bigint")
-    per_sender = parts.groupBy("date", "from_address").agg(
-        F.sum("volume").alias("volume"), F.sum("transfers").alias("transfers")
-    )
+    run_to_end(stream, partials, {"volume": F.sum, "transfers": F.sum}, table, checkpoint)
+    per_sender = read_upserts(spark, table, "date date, from_address string, volume decimal(38,0), transfers bigint")
     return per_sender.groupBy("date").agg(
         F.sum("volume").alias("volume"),
         F.sum("transfers").cast("long").alias("transfers"),
@@ -200,10 +190,10 @@ def stream_daily_transfer_volume(
 
 
 def stream_failed_trace_alerts(
-    spark: SparkSession, root: str, log: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Calls, failed calls and the failed share per UTC hour, from streamed traces with a transaction."""
-    log, checkpoint = _folders(spark, "failed_traces", log, checkpoint)
+    table, checkpoint = _folders(spark, "failed_traces", table, checkpoint)
     stream = stream_table(spark, root, "eth_traces", files_per_batch).filter(F.col("transaction_hash").isNotNull())
 
     def partials(batch: DataFrame) -> DataFrame:
@@ -211,9 +201,8 @@ def stream_failed_trace_alerts(
             F.count(F.lit(1)).alias("calls"), F.count(F.when(F.col("status") == 0, 1)).alias("failed")
         )
 
-    run_to_end(stream, partials, log, checkpoint)
-    parts = read_log(spark, log, "hour timestamp, calls bigint, failed bigint")
-    hourly = parts.groupBy("hour").agg(F.sum("calls").alias("calls"), F.sum("failed").alias("failed"))
+    run_to_end(stream, partials, {"calls": F.sum, "failed": F.sum}, table, checkpoint)
+    hourly = read_upserts(spark, table, "hour timestamp, calls bigint, failed bigint")
     return hourly.select(
         "hour",
         F.col("calls").cast("long"),
@@ -226,10 +215,10 @@ def stream_failed_trace_alerts(
 
 
 def stream_event_type_counts(
-    spark: SparkSession, root: str, log: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Global histogram of log event types, from streamed logs."""
-    log, checkpoint = _folders(spark, "event_types", log, checkpoint)
+    table, checkpoint = _folders(spark, "event_types", table, checkpoint)
     stream = stream_table(spark, root, "band_logs", files_per_batch)
 
     def partials(batch: DataFrame) -> DataFrame:
@@ -237,16 +226,15 @@ def stream_event_type_counts(
             F.count(F.lit(1)).alias("count")
         )
 
-    run_to_end(stream, partials, log, checkpoint)
-    parts = read_log(spark, log, "type string, count bigint")
-    return parts.groupBy("type").agg(F.sum("count").cast("long").alias("count"))
+    run_to_end(stream, partials, {"count": F.sum}, table, checkpoint)
+    return read_upserts(spark, table, "type string, count bigint")
 
 
 def stream_latest_price_per_symbol(
-    spark: SparkSession, root: str, log: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Newest quote per symbol; a late, older quote never replaces a newer one."""
-    log, checkpoint = _folders(spark, "latest_prices", log, checkpoint)
+    table, checkpoint = _folders(spark, "latest_prices", table, checkpoint)
     stream = stream_table(spark, root, "oracle_requests", files_per_batch)
 
     def newest(batch: DataFrame) -> DataFrame:
@@ -256,13 +244,11 @@ def stream_latest_price_per_symbol(
         )
         return best.select("symbol", "newest")
 
-    run_to_end(stream, newest, log, checkpoint)
+    run_to_end(stream, newest, {"newest": F.max}, table, checkpoint)
     schema = (
         "symbol string, newest struct<block_timestamp:timestamp,oracle_request_id:bigint,position:int,rate:double>"
     )
-    parts = read_log(spark, log, schema)
-    best = parts.groupBy("symbol").agg(F.max("newest").alias("newest"))
-    return best.select(
+    return read_upserts(spark, table, schema).select(
         "symbol",
         F.col("newest.block_timestamp").alias("block_timestamp"),
         F.col("newest.oracle_request_id").alias("oracle_request_id"),
@@ -271,10 +257,10 @@ def stream_latest_price_per_symbol(
 
 
 def stream_block_throughput(
-    spark: SparkSession, root: str, log: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Per-block throughput of eight chains with each chain's peak block flagged; late rows update their day."""
-    log, checkpoint = _folders(spark, "block_throughput", log, checkpoint)
+    table, checkpoint = _folders(spark, "block_throughput", table, checkpoint)
     stream = stream_table(spark, root, "chain_transactions", files_per_batch)
 
     def partials(batch: DataFrame) -> DataFrame:
@@ -282,9 +268,8 @@ def stream_block_throughput(
             F.count(F.lit(1)).alias("n"), F.min("block_timestamp").alias("time")
         )
 
-    run_to_end(stream, partials, log, checkpoint)
-    parts = read_log(spark, log, "chain string, block_number bigint, n bigint, time timestamp")
-    blocks = parts.groupBy("chain", "block_number").agg(F.sum("n").alias("n"), F.min("time").alias("time"))
+    run_to_end(stream, partials, {"n": F.sum, "time": F.min}, table, checkpoint)
+    blocks = read_upserts(spark, table, "chain string, block_number bigint, n bigint, time timestamp")
     per_day = F.count(F.lit(1)).over(Window.partitionBy("chain", utc_date("time")))
     rated = blocks.select(
         "chain", "block_number", "time", (F.col("n") / (F.lit(activity.SECONDS_PER_DAY) / per_day)).alias("throughput")
@@ -312,25 +297,24 @@ def stream_hub_detection(
     spark: SparkSession,
     root: str,
     max_fan_out: int = 50,
-    log: str | None = None,
+    table: str | None = None,
     checkpoint: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Senders whose outgoing edges exceed ``max_fan_out``, with the time of the edge that passed it.
 
-    Partials are edge counts per (sender, time). To find the time of the
+    The table counts edges per (sender, time). To find the time of the
     ``(max_fan_out + 1)``-th edge only the earliest ``max_fan_out + 1`` times of
     a sender matter, so a per-sender ``row_number`` limit (applied in each
     task before the shuffle) keeps a hub's history from landing in one task.
     """
-    log, checkpoint = _folders(spark, "hub_detection", log, checkpoint)
+    table, checkpoint = _folders(spark, "hub_detection", table, checkpoint)
 
     def partials(batch: DataFrame) -> DataFrame:
         return batch.groupBy("from_address", "block_timestamp").agg(F.count(F.lit(1)).alias("n"))
 
-    run_to_end(_zil_edge_stream(spark, root, files_per_batch), partials, log, checkpoint)
-    parts = read_log(spark, log, "from_address string, block_timestamp timestamp, n bigint")
-    per_time = parts.groupBy("from_address", "block_timestamp").agg(F.sum("n").alias("n"))
+    run_to_end(_zil_edge_stream(spark, root, files_per_batch), partials, {"n": F.sum}, table, checkpoint)
+    per_time = read_upserts(spark, table, "from_address string, block_timestamp timestamp, n bigint")
     totals = per_time.groupBy("from_address").agg(F.sum("n").alias("out_edges")).filter(
         F.col("out_edges") > int(max_fan_out)
     )
@@ -348,14 +332,13 @@ def stream_hub_detection(
 
 
 def stream_utxo_balances(
-    spark: SparkSession, root: str, log: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Current balance of every (address list, type) holder from streamed inputs and outputs."""
-    log, checkpoint = _folders(spark, "utxo_balances", log, checkpoint)
+    table, checkpoint = _folders(spark, "utxo_balances", table, checkpoint)
     stream = ledger.utxo_ledger(
         stream_table(spark, root, "btc_inputs", files_per_batch),
         stream_table(spark, root, "btc_outputs", files_per_batch),
     )
-    run_to_end(stream, lambda b: ledger.ledger_balances(b, ("address", "type")), log, checkpoint)
-    parts = read_log(spark, log, "address string, type string, balance decimal(38,0)")
-    return parts.groupBy("address", "type").agg(F.sum("balance").alias("balance"))
+    run_to_end(stream, lambda b: ledger.ledger_balances(b, ("address", "type")), {"balance": F.sum}, table, checkpoint)
+    return read_upserts(spark, table, "address string, type string, balance decimal(38,0)")

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from chainlens.plans import accounts, ingest, snapshot
+from chainlens.plans import accounts, address_pages, ingest, snapshot
 from chainlens.sources.schemas import TABLE_SCHEMAS
 from chainlens.sources.sinks import replace_partitions
 from chainlens.sources.tables import read_table
 from tests.conftest import data_dir
-from tests.oracle import spark_rows
+from tests.folds import account_changes
+from tests.oracle import rows, spark_rows
 
 SF = "sf0.01"
 
@@ -123,6 +124,67 @@ def test_empty_tables_give_empty_snapshots_and_loads(spark, scratch):
     loaded = ingest.ingest_eth_blocks(spark, folder, table, quarantine)
     assert loaded.count() == loaded.select("number").distinct().count() > 0
 
+def test_unfinished_deliveries_and_builds_are_not_read(spark, scratch):
+    folder, src, table = data_dir("sf0.001"), f"{scratch}/src", f"{scratch}/snap"
+    _copy_tables(src, snapshot.SOURCES, folder)
+    as_of = dt.date(2021, 8, 1)
+    want = spark_rows(snapshot.build_snapshot(spark, src, table, as_of))
+    for hidden in ("_temporary/0/part-1.parquet", ".staging/part-1.parquet"):
+        os.makedirs(os.path.dirname(f"{src}/eth_traces.parquet/{hidden}"))
+        shutil.copyfile(f"{src}/eth_traces.parquet/part-0.parquet", f"{src}/eth_traces.parquet/{hidden}")
+    assert spark_rows(snapshot.build_snapshot(spark, src, table, as_of)) == want
+    # A build that was stopped has written rows, but was never put in force.
+    spark.createDataFrame([("x", 1)], "address string, balance int").write.parquet(f"{table}/as_of={as_of}/build=stopped")
+    assert spark_rows(snapshot.read_snapshot(spark, table, as_of)) == want
+
+
+def test_snapshot_is_empty_once_all_postings_are_gone(spark, scratch):
+    folder, src, table = data_dir("sf0.001"), f"{scratch}/src", f"{scratch}/snap"
+    _copy_tables(src, snapshot.SOURCES, folder)
+    as_of = dt.date(2021, 8, 1)
+    assert snapshot.build_snapshot(spark, src, table, as_of).count() > 0
+    for name in snapshot.SOURCES:
+        part = f"{src}/{name}.parquet/part-0.parquet"
+        pq.write_table(pq.read_table(part).slice(0, 0), part)
+    assert snapshot.build_snapshot(spark, src, table, as_of).count() == 0
+    # Rolling an empty day forward works like any other.
+    assert snapshot.refresh_snapshot(spark, src, table, as_of).count() == 0
+    assert snapshot.snapshot_days(spark, table) == [as_of, as_of + dt.timedelta(days=1)]
+
+
+def test_address_history_equals_folded_postings(spark, scratch):
+    folder = data_dir("sf0.01")
+    book = account_changes(folder)
+    as_of, snapshots, deltas = dt.date(2021, 9, 1), f"{scratch}/snap", f"{scratch}/deltas"
+    address_pages.store_deltas(spark, folder, deltas)
+    busy = sorted(book, key=lambda a: -len(book[a]))
+    late = next(a for a in busy if min(book[a]) > dt.date(2021, 7, 1))
+    for start in (accounts.ACCOUNT_START, dt.date(2021, 7, 1), as_of):
+        snapshot.build_snapshot(spark, folder, snapshots, start)
+        for address in (busy[0], late, busy[0].upper() + "?"):
+            days = book.get(address, {})
+            day = max(start, min(days, default=as_of))
+            want = []
+            while day < as_of:
+                want.append((day, sum(v for d, v in days.items() if d <= day), days.get(day, 0)))
+                day += dt.timedelta(days=1)
+            got = address_pages.balance_history_for_address(spark, folder, address, start, as_of, snapshots, deltas)
+            assert spark_rows(got) == rows(want)
+
+
+def test_address_lookup_skips_files_without_the_address(spark, scratch):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        stored = address_pages.store_deltas(spark, data_dir("sf0.01"), f"{scratch}/deltas")
+    finally:
+        spark.conf.unset(merging)
+    ranges = stored.groupBy(F.input_file_name().alias("file")).agg(F.min("address").alias("low"), F.max("address").alias("high")).orderBy("low").collect()
+    assert len(ranges) > 1 and all(a["high"] <= b["low"] for a, b in zip(ranges, ranges[1:]))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = stored.filter(F.col("address") == "x")._jdf.queryExecution().explainString(mode)
+    assert "EqualTo(address,x)" in plan.split("PushedFilters:")[1].split("\n")[0]
+
 
 def test_ingest_traces_splits_rows_and_reruns_idempotently(spark, scratch):
     folder = data_dir("odd")

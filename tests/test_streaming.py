@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainlens.plans import accounts, chains, logs, oracle, tracing, utxo
-from chainlens.streaming import jobs
+from chainlens.streaming import jobs, upserts
 from tests.conftest import data_dir
 from tests.oracle import spark_rows
 
@@ -128,11 +128,33 @@ def _expected(spark, name, folder):
 def test_stream_survives_restart_and_late_files(spark, delivered, scratch, name):
     folder, src, held = delivered
     job = getattr(jobs, name)
-    log, checkpoint = f"{scratch}/log", f"{scratch}/checkpoint"
+    table, checkpoint = f"{scratch}/table", f"{scratch}/checkpoint"
     # First run sees the first delivery, one file per batch.
-    job(spark, src, log=log, checkpoint=checkpoint, files_per_batch=1).count()
+    job(spark, src, table=table, checkpoint=checkpoint, files_per_batch=1).count()
     # Running again with nothing new changes nothing.
-    job(spark, src, log=log, checkpoint=checkpoint, files_per_batch=1).count()
+    job(spark, src, table=table, checkpoint=checkpoint, files_per_batch=1).count()
     _finish(src, held)
-    got = job(spark, src, log=log, checkpoint=checkpoint, files_per_batch=1)
+    got = job(spark, src, table=table, checkpoint=checkpoint, files_per_batch=1)
     assert spark_rows(got) == spark_rows(_expected(spark, name, folder))
+
+
+def test_replayed_batch_changes_nothing_and_keys_stay_single(spark, scratch):
+    src, table, checkpoint = f"{scratch}/src", f"{scratch}/table", f"{scratch}/checkpoint"
+    schema = "k string, v long"
+    counted = []
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        upserts.run_to_end(stream, lambda b: (counted.append(1), b)[1], {"v": F.sum}, table, checkpoint)
+        return sorted(map(tuple, upserts.read_upserts(spark, table, schema).collect()), key=repr)
+
+    for rows in ([("a", 1), ("b", 2)], [("a", 10), (None, 5)], [("c", 7), ("a", 100)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    want = [("a", 111), ("b", 2), ("c", 7), (None, 5)]
+    assert run() == sorted(want, key=repr)
+    # As if the job had stopped after writing the last batch, but before noting that it was done.
+    last = max(int(f) for f in os.listdir(f"{checkpoint}/commits") if f.isdigit())
+    os.remove(f"{checkpoint}/commits/{last}")
+    os.remove(f"{checkpoint}/commits/.{last}.crc")
+    before = len(counted)
+    assert run() == sorted(want, key=repr) and len(counted) == before + 1

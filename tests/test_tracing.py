@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 from collections import Counter
 
 import pytest
@@ -128,6 +129,20 @@ def test_reachable_within_window_matches_per_seed_search(spark):
     assert got == want
 
 
+def test_window_means_the_same_whatever_zone_the_caller_is_in(spark, monkeypatch):
+    def reached():
+        return {r["address"] for r in tracing.reachable_within_window(spark, data_dir("sf0.01"), None, dt.datetime(2021, 7, 1), dt.datetime(2021, 7, 3)).collect()}
+
+    want = reached()
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert reached() == want and want
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_worked_walk_example(spark):
     # Made-up edges: (from, to, time) with a walk that would go back in time.
     raw = [("s", "a", 1), ("a", "t", 1), ("a", "b", 2), ("b", "c", 3), ("c", "t", 4), ("b", "t", 1), ("s", "t", 9)]
