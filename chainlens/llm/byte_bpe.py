@@ -135,6 +135,20 @@ def encode_column(text: Column, ranks: bytes) -> Column:
     return encode(text)
 
 
+def encode_to_bytes(text: Column, ranks: bytes) -> Column:
+    """Token ids of a text column as binary, two little-endian bytes for each; needs ranks below 65,536."""
+
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(ranks)
+        if len(codec.pieces) > 1 << 16:
+            raise ValueError("ranks do not fit in two bytes")
+        for texts in batches:
+            yield pa.array([np.array(codec.encode(t.as_py() or ""), "<u2").tobytes() for t in texts], pa.binary())
+
+    return encode(text)
+
+
 def decode_column(ids: Column, ranks: bytes) -> Column:
     """Bytes of an array column of token ids; null ids give no bytes."""
 

@@ -72,8 +72,8 @@ def mix_sources(docs: DataFrame, size: Column, weight: Column, max_epochs: int =
     totals = buckets.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(totals, weight, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
-    targets = targets.withColumn("whole", whole)
-    missing = F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")
+    targets = targets.withColumn("_whole", whole)
+    missing = F.round(F.col("target") - F.col("_whole") * F.col("source_size")).cast("long")
     targets = cut_lineage(targets.withColumn("missing", missing))
 
     # The bucket in which the words still missing run out, and the words before it.
@@ -98,9 +98,9 @@ def mix_sources(docs: DataFrame, size: Column, weight: Column, max_epochs: int =
     plan = cut_lineage(_on_source(targets, cut_lineage(ends), "left")).drop("missing")
     before = _unsigned("_order") < _unsigned("_end")
     extra = F.when(before, F.col("size")).when(F.col("_order") == F.col("_end"), F.expr("size * _part div _of")).otherwise(0)
-    taken = F.col("whole") * F.col("size") + F.coalesce(extra, F.lit(0)).cast("long")
+    taken = F.col("_whole") * F.col("size") + F.coalesce(extra, F.lit(0)).cast("long")
     kept = sized.drop("source_size", "target", "taken")
-    return _on_source(kept, plan).withColumn("taken", taken).drop("whole", "_order", "_end", "_part", "_of")
+    return _on_source(kept, plan).withColumn("taken", taken).drop("_whole", "_order", "_end", "_part", "_of")
 
 
 def _unsigned(column: str) -> Column:

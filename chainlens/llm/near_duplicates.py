@@ -254,7 +254,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _components(classes: DataFrame, links: DataFrame) -> DataFrame:
-    nodes = classes.select(F.col("first").alias("node"))
+    nodes = classes.select(F.col("first").alias("node")).distinct()
     return connected_components(nodes, links).select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
 
 

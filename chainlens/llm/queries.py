@@ -14,7 +14,7 @@ QUALITY_CUT = 0.7
 TOXICITY_CUT = 0.5
 LABELLED_PER_CLASS = 4000
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-SEQUENCE_BYTES = 512
+SEQUENCE_IDS = 512
 
 URL_RULES = [
     ("com/", "allow"),
@@ -83,14 +83,20 @@ def documents_linked_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
     return shingle_join.shingle_join(_table(spark, folder, "documents"))
 
 
-def documents_in_training_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents as shards of byte ids in training order; returns the index of their sequences.
+def documents_in_training_order(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as shards in training order; returns the index of their sequences.
 
-    The shards go to a new folder under the session's shared folder.
+    The shards go to a new folder under the session's shared folder. For
+    ``tokenizers``, see :func:`token_ids`.
     """
-    ids = F.col("text").cast("binary")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    ids = byte_bpe.encode_to_bytes(F.col("text"), _ranks(tokenizers))
     path = fresh_dir(spark, "training-order")
-    return training_order.write_training_order(_table(spark, folder, "documents"), ids, path, SEQUENCE_BYTES).index
+    return training_order.write_training_order(docs, ids, path, SEQUENCE_IDS, most_ids=F.octet_length("text")).index
+
+
+def _ranks(tokenizers: str | None) -> bytes:
+    return byte_bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
 def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -99,7 +105,7 @@ def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
     ``tokenizers`` is the folder of the rank file; by default the one that
     the environment variable TOKENIZER_DIR names.
     """
-    ranks = byte_bpe.read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    ranks = _ranks(tokenizers)
     encoded = byte_bpe.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"), ranks)
     decoded = byte_bpe.decode_documents(encoded, ranks)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")

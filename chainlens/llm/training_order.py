@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.llm.textbytes import mix
+from chainlens.sources.workdir import fresh_dir
 
 ROUNDS = 6
 # Spark's text writer ends every record with a separator; one zero byte serves as the record's end.
@@ -68,7 +69,9 @@ class TrainingOrder:
     stride: int
 
 
-def write_training_order(docs: DataFrame, ids: Column, path: str, length: int, width: int = 1, shard_bytes: int = 1 << 26, key: int = 1) -> TrainingOrder:
+def write_training_order(
+    docs: DataFrame, ids: Column, path: str, length: int, width: int = 2, most_ids: Column | None = None, shard_bytes: int = 1 << 26, key: int = 1
+) -> TrainingOrder:
     """Write the sequences of ``docs`` to ``path`` in training order.
 
     ``ids`` is a binary column with each document's token ids, ``width``
@@ -79,35 +82,44 @@ def write_training_order(docs: DataFrame, ids: Column, path: str, length: int, w
     ``doc_id`` of their own: rows that share one also share positions and are
     told apart by their content; null ids count as one id.
 
+    ``ids`` are worked out twice, for the index and for the shards, and never
+    stored in between. ``most_ids`` is a column that no document's number of
+    ids exceeds. Positions are dealt by it, so a cheap bound, like a text's
+    bytes, saves working out the ids once more.
+
     The index has ``slot, doc_id, part, shard, row, n_ids``: record ``row`` of
     the shard's file holds the sequence. File ``part-<shard>`` is the shard.
     """
+    spark = docs.sparkSession
     record = length * width
-    sized = docs.select("doc_id", ids.alias("ids")).filter(F.octet_length("ids") > 0)
-    parts = F.ceil(F.octet_length("ids") / record)
-    span = sized.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max(parts).alias("most"), F.sum(parts).alias("all")).first()
+    most_ids = F.octet_length(ids) / width if most_ids is None else most_ids
+    bound = F.ceil(most_ids / length)
+    span = docs.select("doc_id", bound.alias("bound")).agg(*(f(c).alias(name) for f, c, name in ((F.min, "doc_id", "low"), (F.max, "doc_id", "high"), (F.max, "bound", "most"), (F.sum, "bound", "all")))).first()
     low, most = span["low"] or 0, span["most"] or 1
     size = ((span["high"] or 0) - low + 2) * most
     if size >= 1 << 62:
         raise ValueError("document ids are spread too widely to number their sequences")
     shards = max(1, -(-(span["all"] or 0) * record // shard_bytes))
     number = F.coalesce(F.col("doc_id") - low + 1, F.lit(0)) * most
+    parts = F.coalesce(F.ceil(F.octet_length("ids") / record), F.lit(0)).cast("long")
+    tokens = F.substring("ids", F.col("part") * record + 1, F.lit(record))
+    filled = F.rpad(tokens, F.lit(record), F.lit(b"\x00"))
 
     def placed(columns: list[Column | str]) -> DataFrame:
         # Positions come before documents are cut, so that Python never holds a document more than once.
-        numbered = sized.withColumn("positions", _positions(number, parts.cast("long"), size, key))
+        numbered = docs.select("doc_id", ids.alias("ids")).withColumn("positions", _positions(number, parts, size, key))
         cut = numbered.select("doc_id", "ids", F.posexplode("positions").alias("part", "position"))
         return cut.select(*columns, "position", F.floor(F.col("position") / (size / shards)).cast("int").alias("shard"))
 
-    tokens = F.substring("ids", F.col("part") * record + 1, F.lit(record))
-    filled = F.rpad(tokens, F.lit(record), F.lit(b"\x00"))
-    sequences = placed([filled.alias("tokens")])
-    ordered = sequences.repartitionById(shards, F.col("shard")).sortWithinPartitions("position", F.xxhash64("tokens"))
+    listed = fresh_dir(spark, "sequences")
+    n_ids = F.octet_length(tokens) / width
+    placed(["doc_id", "part", n_ids.cast("int").alias("n_ids"), F.xxhash64(filled).alias("tokens")]).write.parquet(listed)
+
+    ordered = placed([filled.alias("tokens")]).repartitionById(shards, F.col("shard")).sortWithinPartitions("position", F.xxhash64("tokens"))
     ordered.select(F.col("tokens").cast("string")).write.option("lineSep", END).text(path)
 
+    rows = spark.read.parquet(listed)
     in_shard = Window.partitionBy("shard").orderBy("position", "tokens")
-    n_ids = F.octet_length(tokens) / width
-    rows = placed(["doc_id", "part", n_ids.cast("int").alias("n_ids"), F.xxhash64(filled).alias("tokens")])
     counts = rows.groupBy("shard").count()
     before = F.coalesce(F.sum("count").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = F.broadcast(counts.select(F.col("shard"), before.alias("start")))

@@ -70,6 +70,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_return_each_row_of_a_repeated_id_once(spark):
+    text = " ".join(WORDS)
+    rows = [(5, text), (5, "something else entirely written here"), (7, text), (8, "something else entirely written here"), (5, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicates(docs).collect())
+    assert got == [(5, 1, 5), (5, 36, 5), (5, 36, 5), (7, 36, 5), (8, 1, 5)]
+
+
+def test_mix_of_documents_with_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(i, "a b c", "s", 1, 2) for i in range(5)], "doc_id long, text string, source string, whole int, missing int")
+    mix = mixing.mix_sources(docs, mixing.word_count(F.col("text")), F.lit(1)).collect()
+    assert sum(r["taken"] for r in mix) == 15 and {(r["whole"], r["missing"]) for r in mix} == {(1, 2)}
+
+
 def test_large_groups_are_compared_in_bounded_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 20)
     most = []
@@ -106,11 +120,35 @@ def test_pairs_with_one_common_band_are_found_in_large_groups(spark):
     assert {(r["a"], r["b"]) for r in found} >= {(n + i, n + j) for i in range(8) for j in range(i + 1, 8) if i % 2 != j % 2}
 
 
+def _read_back(order, dtype):
+    """Token ids of each document, put together from the shards by the index."""
+    files = {int(n[5:10]): os.path.join(order.path, n) for n in os.listdir(order.path) if n.startswith("part-")}
+    shards = {k: np.fromfile(f, np.uint8).reshape(-1, order.stride) for k, f in files.items()}
+    parts = {}
+    for r in order.index.collect():
+        record = shards[r["shard"]][r["row"]][: order.stride - 1].copy().view(dtype)
+        assert not record[r["n_ids"] :].any()
+        parts[r["doc_id"], r["part"]] = record[: r["n_ids"]].tolist()
+    return {d: sum((parts[k] for k in sorted(parts) if k[0] == d), []) for d, _ in parts}
+
+
+def test_token_ids_are_read_back_from_shards(spark):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    texts = ["The open meadow, again and again.", "", None, "漢字 é", "word " * 20_000, "!"]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], DOCS)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "order")
+    ids = byte_bpe.encode_to_bytes(F.col("text"), ranks)
+    order = training_order.write_training_order(docs, ids, path, 16, most_ids=F.octet_length("text"), shard_bytes=1 << 16)
+    codec = byte_bpe.BytePairCodec(ranks)
+    assert _read_back(order, "<u2") == {i: codec.encode(t) for i, t in enumerate(texts) if t}
+    assert len({r["shard"] for r in order.index.collect()}) > 1
+
+
 def test_training_order_is_a_round_trip(spark):
     texts = ["a" * 25, "", None, "bcd", "ß" * 17]
     docs = spark.createDataFrame([(i * 7, t, "s", "x") for i, t in enumerate(texts)], DOCS)
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "order")
-    order = training_order.write_training_order(docs, F.col("text").cast("binary"), path, 8, shard_bytes=24)
+    order = training_order.write_training_order(docs, F.col("text").cast("binary"), path, 8, width=1, shard_bytes=24)
     shards = {int(n[5:10]): np.fromfile(os.path.join(path, n), np.uint8).reshape(-1, order.stride) for n in os.listdir(path) if n.startswith("part-")}
     parts = {}
     index = order.index.collect()
