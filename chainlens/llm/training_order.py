@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.llm.textbytes import mix
-from chainlens.sources.workdir import fresh_dir
 
 ROUNDS = 6
 # Spark's text writer ends every record with a separator; one zero byte serves as the record's end.
 END = "\x00"
+# Fields of an entry of the index, as text.
+ENTRY = ("shard", "position", "hash", "doc_id", "part", "n_ids")
 
 
 def permute(x: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -82,13 +83,14 @@ def write_training_order(
     ``doc_id`` of their own: rows that share one also share positions and are
     told apart by their content; null ids count as one id.
 
-    ``ids`` are worked out twice, for the index and for the shards, and never
-    stored in between. ``most_ids`` is a column that no document's number of
-    ids exceeds. Positions are dealt by it, so a cheap bound, like a text's
-    bytes, saves working out the ids once more.
+    ``most_ids`` is a column that no document's number of ids exceeds.
+    Positions are dealt by it, so with a cheap bound, like a text's bytes, the
+    ids are worked out only once: the job that writes the shards writes the
+    entries of the index beside them.
 
     The index has ``slot, doc_id, part, shard, row, n_ids``: record ``row`` of
-    the shard's file holds the sequence. File ``part-<shard>`` is the shard.
+    the shard's file holds the sequence. File ``part-<shard>`` in the returned
+    path is the shard.
     """
     spark = docs.sparkSession
     record = length * width
@@ -105,24 +107,29 @@ def write_training_order(
     tokens = F.substring("ids", F.col("part") * record + 1, F.lit(record))
     filled = F.rpad(tokens, F.lit(record), F.lit(b"\x00"))
 
-    def placed(columns: list[Column | str]) -> DataFrame:
-        # Positions come before documents are cut, so that Python never holds a document more than once.
-        numbered = docs.select("doc_id", ids.alias("ids")).withColumn("positions", _positions(number, parts, size, key))
-        cut = numbered.select("doc_id", "ids", F.posexplode("positions").alias("part", "position"))
-        return cut.select(*columns, "position", F.floor(F.col("position") / (size / shards)).cast("int").alias("shard"))
-
-    listed = fresh_dir(spark, "sequences")
-    n_ids = F.octet_length(tokens) / width
-    placed(["doc_id", "part", n_ids.cast("int").alias("n_ids"), F.xxhash64(filled).alias("tokens")]).write.parquet(listed)
-
-    ordered = placed([filled.alias("tokens")]).repartitionById(shards, F.col("shard")).sortWithinPartitions("position", F.xxhash64("tokens"))
-    ordered.select(F.col("tokens").cast("string")).write.option("lineSep", END).text(path)
-
-    rows = spark.read.parquet(listed)
-    in_shard = Window.partitionBy("shard").orderBy("position", "tokens")
+    # Positions come before documents are cut, so that Python never holds a document more than once.
+    numbered = docs.select("doc_id", ids.alias("ids")).withColumn("positions", _positions(number, parts, size, key))
+    # The outer form keeps Spark from working the ids out once more to see which documents have none.
+    cut = numbered.select("doc_id", "ids", F.posexplode_outer("positions").alias("part", "position")).filter("part IS NOT NULL")
+    shard = F.floor(F.col("position") / (size / shards)).cast("int").alias("shard")
+    n_ids = (F.octet_length(tokens) / width).cast("int").alias("n_ids")
+    sequences = cut.select("doc_id", "part", "position", shard, n_ids, filled.alias("tokens")).withColumn("hash", F.xxhash64("tokens"))
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ENTRY]
+    both = F.array(
+        F.struct(F.lit(0).alias("is_shard"), F.concat_ws(",", *fields).cast("binary").alias("record")),
+        F.struct(F.lit(1).alias("is_shard"), F.col("tokens").alias("record")),
+    )
+    rows = sequences.select("shard", "position", "hash", F.inline(both))
+    ordered = rows.repartitionById(shards, F.col("shard")).sortWithinPartitions("is_shard", "position", "hash")
+    ordered.select("is_shard", F.col("record").cast("string")).write.partitionBy("is_shard").option("lineSep", END).text(path)
+
+    entries = spark.read.schema("value string").option("lineSep", END).text(f"{path}/is_shard=0") if span["all"] else spark.createDataFrame([], "value string")
+    parsed = F.split("value", ",")
+    rows = entries.select(*(F.when(parsed[i] != "", parsed[i]).cast("long").alias(c) for i, c in enumerate(ENTRY)))
+    in_shard = Window.partitionBy("shard").orderBy("position", "hash")
     counts = rows.groupBy("shard").count()
     before = F.coalesce(F.sum("count").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = F.broadcast(counts.select(F.col("shard"), before.alias("start")))
     index = rows.withColumn("row", F.row_number().over(in_shard) - 1).join(starts, "shard")
-    index = index.select((F.col("start") + F.col("row")).alias("slot"), "doc_id", "part", "shard", "row", "n_ids")
-    return TrainingOrder(path, index, record + len(END))
+    index = index.select((F.col("start") + F.col("row")).alias("slot"), "doc_id", *(F.col(c).cast("int") for c in ("part", "shard", "row", "n_ids")))
+    return TrainingOrder(f"{path}/is_shard=1", index, record + len(END))

@@ -142,6 +142,8 @@ def test_token_ids_are_read_back_from_shards(spark):
     codec = byte_bpe.BytePairCodec(ranks)
     assert _read_back(order, "<u2") == {i: codec.encode(t) for i, t in enumerate(texts) if t}
     assert len({r["shard"] for r in order.index.collect()}) > 1
+    none = training_order.write_training_order(docs.filter("text = ''"), ids, f"{path}-none", 16)
+    assert none.index.count() == 0
 
 
 def test_training_order_is_a_round_trip(spark):
@@ -149,7 +151,7 @@ def test_training_order_is_a_round_trip(spark):
     docs = spark.createDataFrame([(i * 7, t, "s", "x") for i, t in enumerate(texts)], DOCS)
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "order")
     order = training_order.write_training_order(docs, F.col("text").cast("binary"), path, 8, width=1, shard_bytes=24)
-    shards = {int(n[5:10]): np.fromfile(os.path.join(path, n), np.uint8).reshape(-1, order.stride) for n in os.listdir(path) if n.startswith("part-")}
+    shards = {int(n[5:10]): np.fromfile(os.path.join(order.path, n), np.uint8).reshape(-1, order.stride) for n in os.listdir(order.path) if n.startswith("part-")}
     parts = {}
     index = order.index.collect()
     for r in index:
