@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.columns import WEI_PER_ETHER, amount, is_transfer_call, utc_date, wei_to_ether
 from chainlens.operators import concentration, history, ledger, profiles
+from chainlens.sources.sinks import storable
 from chainlens.sources.tables import read_table
 
 ACCOUNT_START = dt.date(2015, 7, 30)
@@ -55,6 +56,7 @@ def _as_of(spark: SparkSession, root: str, as_of: dt.date | str | None) -> dt.da
     return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
 
 
+@storable
 def top_account_balances(spark: SparkSession, root: str, k: int = 1000) -> DataFrame:
     """Richest addresses by net balance in wei after transfers and fees; ties by address."""
     balances = ledger.ledger_balances(_ledger(spark, root))
@@ -83,6 +85,7 @@ def _intervals(spark: SparkSession, root: str, as_of: dt.date | str | None) -> D
     return history.balance_intervals(history.daily_deltas(_ledger(spark, root)), _as_of(spark, root, as_of))
 
 
+@storable
 def daily_account_balances(
     spark: SparkSession,
     root: str,
@@ -93,6 +96,7 @@ def daily_account_balances(
     return history.fill_daily(_intervals(spark, root, as_of), start)
 
 
+@storable
 def daily_holder_count(
     spark: SparkSession,
     root: str,
@@ -115,6 +119,7 @@ def daily_issuance(spark: SparkSession, root: str) -> DataFrame:
     return history.daily_issuance(read_table(spark, root, "eth_traces"))
 
 
+@storable
 def daily_supply(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative ether issued through each day that has issuance, as double ether."""
     daily = history.daily_issuance(read_table(spark, root, "eth_traces"))

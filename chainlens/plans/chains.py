@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.operators import activity
+from chainlens.sources.sinks import storable
 from chainlens.sources.tables import read_table, scan_chains
 
 CHAINS = ("bitcoin", "bitcoin_cash", "ethereum", "ethereum_classic", "dogecoin", "litecoin", "dash", "zcash")
@@ -16,6 +17,7 @@ def block_throughput(spark: SparkSession, root: str) -> DataFrame:
     return activity.block_throughput(read_table(spark, root, "chain_transactions"))
 
 
+@storable
 def peak_throughput(spark: SparkSession, root: str) -> DataFrame:
     """The highest-throughput block of each chain, fastest chain first."""
     peaks = activity.peak_blocks(activity.block_throughput(read_table(spark, root, "chain_transactions")))
@@ -29,6 +31,7 @@ def chain_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     return activity.chain_daily_activity(read_table(spark, root, "chain_transactions"))
 
 
+@storable
 def chain_comparison_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily transactions, weekly rate and share of eight chains, whose tables are read one by one."""
     rows = read_table(spark, root, "chain_transactions")

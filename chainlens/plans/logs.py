@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlens.operators import activity
+from chainlens.sources.sinks import storable
 from chainlens.sources.tables import read_table
 
 
+@storable
 def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Histogram of event types over all logs, largest first."""
     return activity.event_type_counts(read_table(spark, root, "band_logs"))

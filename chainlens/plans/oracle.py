@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.columns import utc_timestamp
 from chainlens.operators import prices
+from chainlens.sources.sinks import storable
 from chainlens.sources.tables import read_table
 
 
@@ -21,6 +22,7 @@ def oracle_rates(spark: SparkSession, root: str) -> DataFrame:
     return _quotes(spark, root)
 
 
+@storable
 def latest_oracle_prices(spark: SparkSession, root: str, symbol: str | None = None, limit: int = 1000) -> DataFrame:
     """The newest ``limit`` quotes, optionally of one symbol; several rows per symbol are normal."""
     return prices.newest_quotes(_quotes(spark, root), limit, symbol).select(

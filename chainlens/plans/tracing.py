@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.columns import is_transfer_call, utc_timestamp
 from chainlens.operators import paths, rank, reach
+from chainlens.sources.sinks import storable
 from chainlens.sources.tables import read_table
 
 MAX_FAN_OUT = 50
@@ -98,6 +99,7 @@ def _render_arrow(tx: Column, to: Column) -> Column:
     return F.concat(F.lit(" -> "), to)
 
 
+@storable
 def bounded_paths(
     spark: SparkSession,
     root: str,
@@ -146,6 +148,7 @@ def walk_counts_by_length(
     return per_length(plain, "walks").join(per_length(pruned, "pruned_walks"), "hops")
 
 
+@storable
 def fixed_length_paths(
     spark: SparkSession, root: str, start: str | None = None, end: str | None = None, limit: int = 100
 ) -> DataFrame:

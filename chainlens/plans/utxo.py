@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.columns import SATOSHI_PER_COIN, utc_date
 from chainlens.operators import concentration, history, ledger, utxo
+from chainlens.sources.sinks import storable
 from chainlens.sources.tables import read_table
 
 UTXO_START = dt.date(2009, 1, 3)
@@ -56,6 +57,7 @@ def nested_utxo_ledger(spark: SparkSession, root: str) -> DataFrame:
     return ledger.nested_utxo_ledger(read_table(spark, root, "btc_transactions"))
 
 
+@storable
 def top_utxo_balances(spark: SparkSession, root: str, k: int = 1000) -> DataFrame:
     """Richest ``(address list, script type)`` holders in satoshi; ties by address, then type."""
     balances = ledger.ledger_balances(_flat_ledger(spark, root), ("address", "type"))
@@ -101,6 +103,7 @@ def hash_sample_holders(
     return sampled.select("date", "address", "balance", "bucket")
 
 
+@storable
 def daily_gini(
     spark: SparkSession,
     root: str,

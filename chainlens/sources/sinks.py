@@ -9,7 +9,8 @@ same table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,20 @@ def write_result(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def storable(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job write its result: with ``target``, a new folder, and optionally ``partition_by``.
+
+    The job then returns the stored table instead of a plan to work it out.
+    """
+
+    @wraps(job)
+    def run(*args, target: str | None = None, partition_by: Sequence[str] = (), **parameters) -> DataFrame:
+        result = job(*args, **parameters)
+        return result if target is None else write_result(result, target, partition_by)
+
+    return run
+
+
 # Floor for adaptive partition merging in writes that fill many table
 # partitions at once (a load spanning many days). Every task opens one file per
 # table partition it holds, so when such a write is small, adaptive execution's
