@@ -181,52 +181,6 @@ def bounded_walks(
     return out
 
 
-def exact_length_walks(edges: DataFrame, start: str, end: str, length: int) -> DataFrame:
-    """All walks of exactly ``length`` edges from ``start`` to ``end``, with their edges' details.
-
-    Returns one row per walk with ``path`` (addresses joined by ' -> ') and,
-    for each edge ``i``, ``ts_i`` and for the last edge its
-    ``from_address``, ``to_address`` and ``trace_address``.
-    """
-    bounds = latest_starts(edges, end, length - 1) if length > 1 else []
-
-    def bound(remaining: int) -> DataFrame | None:
-        return bounds[remaining - 1] if remaining >= 1 else None
-
-    frontier = edges.filter(F.col("from_address") == F.lit(start)).select(
-        F.col("to_address").alias("at"),
-        F.col("block_timestamp").alias("ts"),
-        F.col("block_timestamp").alias("ts_1"),
-        F.concat(F.lit(start), F.lit(" -> "), F.col("to_address")).alias("path"),
-        F.col("from_address").alias("last_from"),
-        F.col("trace_address").alias("last_trace_address"),
-    )
-    for i in range(1, length):
-        remaining = length - i
-        frontier = cut_lineage(_completable(frontier, bound(remaining)))
-        if remaining > 1:
-            b = bound(remaining - 1).select(F.col("address").alias("to_address"), F.col("latest").alias("_latest"))
-            useful = edges.join(b, "to_address").filter(F.col("block_timestamp") <= F.col("_latest"))
-        else:
-            useful = edges.filter(F.col("to_address") == F.lit(end))
-        e = useful.select(
-            F.col("from_address").alias("at"),
-            F.col("to_address").alias("next_at"),
-            F.col("block_timestamp").alias("next_ts"),
-            F.col("trace_address").alias("next_trace_address"),
-        )
-        frontier = frontier.join(e, "at").filter(F.col("next_ts") >= F.col("ts")).select(
-            F.col("next_at").alias("at"),
-            F.col("next_ts").alias("ts"),
-            *[c for c in frontier.columns if c.startswith("ts_")],
-            F.col("next_ts").alias(f"ts_{i + 1}"),
-            F.concat(F.col("path"), F.lit(" -> "), F.col("next_at")).alias("path"),
-            F.col("at").alias("last_from"),
-            F.col("next_trace_address").alias("last_trace_address"),
-        )
-    return frontier.filter(F.col("at") == F.lit(end))
-
-
 # Width of the time buckets of the two-level prefix sum: small enough that one
 # hot key's bucket fits a task, large enough that a key has few buckets.
 BUCKET_MICROS = 60_000_000
