@@ -48,7 +48,11 @@ def transfer_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
                 "address", "out", "parts", (1 + F.coalesce("received", F.lit(0.0))).alias("rank"), F.col("rank").alias("before")
             )
         ranks = cut_lineage(ranks)
-        total, change = ranks.agg(F.sum("rank"), F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()
+        passing = F.sum(F.when(F.col("out").isNotNull(), F.col("rank")))
+        change = F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))
+        n, total, passing, change = ranks.agg(F.count("*"), F.sum("rank"), passing, change).first()
         if (change or 0) <= SETTLED:
             return ranks.select("address", (F.col("rank") / F.lit(total)).alias("rank"))
+        # Settled ranks sum to one for each address plus what is passed on. Scaling to that sum leaves out most steps.
+        ranks = ranks.withColumn("rank", F.col("rank") * (n / (total - damping * passing)))
     raise RuntimeError(f"ranks did not settle in {MAX_STEPS} steps")
