@@ -3,9 +3,8 @@
 The history of an address is stored sparsely as half-open intervals
 ``[date, next_date)`` over which its closing balance is constant. Dense daily
 rows are generated from an interval with ``explode(sequence(...))`` inside
-the task that holds it, which replaces the reference's theta join of
-intervals against a calendar (a nested-loop join in Spark) with a generator
-that needs no join at all. Holder counts never densify: they are running sums
+the task that holds it; a join of intervals with a calendar would be a
+nested loop. Holder counts never densify: they are running sums
 of +1/-1 events at interval boundaries.
 """
 

@@ -155,7 +155,7 @@ def fixed_length_paths(
     """Walks of exactly four traces between two addresses.
 
     Addresses and ``trace_address`` come from the fourth edge and the time
-    from the third, as the original analysis reports it. Arguments are
+    from the third, the last one before the walk arrives. Arguments are
     lower-cased; edge addresses compare as stored.
     """
     edges = eth_edges(spark, root)
