@@ -101,6 +101,34 @@ def holder_counts(
     )
 
 
+def balance_counts(intervals: DataFrame, start: dt.date | str) -> DataFrame:
+    """``date, balance, holders``: how many keys have each balance on each day from ``start`` on.
+
+    Keys are counted before days are generated: every span adds one holder to
+    its balance on its first day and takes it away on its ``next_date``, and a
+    running sum per balance gives the count between two changes. Balances that
+    many keys share therefore make one row per day, not one per key and day. A
+    window partition holds at most one row per day.
+    """
+    spans = clip_intervals(intervals, start)
+    change = F.inline(
+        F.array(
+            F.struct(F.col("first").alias("day"), F.lit(1).alias("change")),
+            F.struct(F.col("next_date").alias("day"), F.lit(-1).alias("change")),
+        )
+    )
+    per_day = spans.select("balance", change).groupBy("balance", "day").agg(F.sum("change").alias("change"))
+    w = Window.partitionBy("balance").orderBy("day")
+    running = per_day.select(
+        "balance",
+        "day",
+        F.lead("day").over(w).alias("next_day"),
+        F.sum("change").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("holders"),
+    ).filter((F.col("holders") > 0) & F.col("next_day").isNotNull())
+    days = F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))
+    return running.select(F.explode(days).alias("date"), "balance", "holders")
+
+
 def balances_on(ledger: DataFrame, day: dt.date | str) -> DataFrame:
     """Balance of every address with postings dated on or before ``day``."""
     return (

@@ -185,12 +185,11 @@ def account_gini_by_day(
 ) -> DataFrame:
     """Daily Gini index over addresses holding more than one ether.
 
-    Intervals are thresholded before days are generated, so only holders'
-    days are materialised.
+    Intervals are thresholded and holders of equal balances counted before
+    days are generated.
     """
     intervals = _intervals(spark, root, as_of).filter(F.col("balance") > F.lit(WEI_PER_ETHER))
-    daily = history.fill_daily(intervals, start)
-    return concentration.gini_by_group(daily)
+    return concentration.gini_of_counts(history.balance_counts(intervals, start))
 
 
 def wealth_top_share_by_day(
@@ -202,8 +201,7 @@ def wealth_top_share_by_day(
 ) -> DataFrame:
     """Share of positive wealth held by the ``k`` richest addresses each day."""
     intervals = _intervals(spark, root, as_of).filter(F.col("balance") > 0)
-    daily = history.fill_daily(intervals, start)
-    return concentration.top_share(daily, k)
+    return concentration.top_share(history.balance_counts(intervals, start), k)
 
 
 def approx_balance_quantiles(

@@ -117,7 +117,7 @@ def daily_gini(
     """
     daily, counts = _holder_days(spark, root, start, as_of)
     sampled = concentration.hash_sample(daily, counts, target)
-    return concentration.gini_by_group(sampled).select("date", "gini")
+    return concentration.gini_of_counts(concentration.count_balances(sampled)).select("date", "gini")
 
 
 def daily_gini_exact(
@@ -125,7 +125,7 @@ def daily_gini_exact(
 ) -> DataFrame:
     """Exact daily Gini index over every holder above one coin, with the number of holders."""
     intervals = _intervals(spark, root, as_of).filter(F.col("balance") > F.lit(SATOSHI_PER_COIN))
-    return concentration.gini_by_group(history.fill_daily(intervals, start))
+    return concentration.gini_of_counts(history.balance_counts(intervals, start))
 
 
 def utxo_spend_check(spark: SparkSession, root: str) -> DataFrame:

@@ -1,28 +1,27 @@
 """Operators that must stay exact when one key holds most of the rows."""
 
 import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import Window
-from pyspark.sql import functions as F
+import pytest
 
-from chainlens.operators.concentration import rank_within
+from chainlens.operators.concentration import count_balances, gini_of_counts, top_share
 from chainlens.operators.paths import keyed_prefix_sum
 
 
-def test_rank_within_a_hot_group(spark):
-    # Made-up balances: group 0 holds three quarters of all rows.
-    df = spark.range(20000).select(
-        F.when(F.col("id") < 15000, 0).otherwise(F.col("id") % 5 + 1).alias("date"),
-        (F.col("id") * 7919 % 10007).alias("balance"),
-    )
-    ranked = rank_within(df.repartition(7), "date", "balance")
-    stats = sorted(tuple(r) for r in ranked.groupBy("date").agg(
-        F.min("rank"), F.max("rank"), F.count(F.lit(1)), F.countDistinct("rank")
-    ).collect())
-    assert stats[0] == (0, 1, 15000, 15000, 15000)
-    assert all(s[1:] == (1, 1000, 1000, 1000) for s in stats[1:])
-    w = Window.partitionBy("date").orderBy("rank")
-    assert ranked.withColumn("prev", F.lag("balance").over(w)).filter(F.col("prev") < F.col("balance")).count() == 0
+def test_gini_and_top_share_of_a_hot_group(spark):
+    # Made-up balances: group 0 holds three quarters of all rows, a third of them equal.
+    rows = [(0 if i < 15000 else i % 5 + 1, 10**20 if i < 5000 else (i * 7919 % 10007 + 1) * 10**15) for i in range(20000)]
+    df = spark.createDataFrame([(g, Decimal(b)) for g, b in rows], "date int, balance decimal(38,0)")
+    counted = count_balances(df.repartition(7))
+    shares = {r["date"]: r["share"] for r in top_share(counted, 700).collect()}
+    got = {r["date"]: (r["gini"], r["holders"]) for r in gini_of_counts(counted).collect()}
+    assert len(got) == len(shares) == 6
+    for group in got:
+        balances = sorted((b for g, b in rows if g == group), reverse=True)
+        weighted = sum(b * (2 * r - 1) for r, b in enumerate(balances, 1))
+        assert got[group] == (pytest.approx(1 - weighted / (len(balances) * sum(balances)), abs=1e-12), len(balances))
+        assert shares[group] == pytest.approx(sum(balances[:700]) / sum(balances), abs=1e-12)
 
 
 def test_prefix_sum_over_a_hot_key_spanning_many_minutes(spark):

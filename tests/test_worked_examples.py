@@ -110,15 +110,16 @@ def test_utxo_gini_by_day(spark):
         schemas.BTC_TRANSACTIONS,
     )
     intervals = history.balance_intervals(history.daily_deltas(ledger.nested_utxo_ledger(nested)), "2024-01-03")
-    holders = history.fill_daily(intervals.filter(F.col("balance") > 10**8), "2024-01-01")
-    got = sorted((r["date"].day, r["gini"]) for r in concentration.gini_by_group(holders).collect())
-    assert got == [(1, 0.0), (2, 0.25)]
+    above = intervals.filter(F.col("balance") > 10**8)
+    for counted in (history.balance_counts(above, "2024-01-01"), concentration.count_balances(history.fill_daily(above, "2024-01-01"))):
+        got = sorted((r["date"].day, r["gini"]) for r in concentration.gini_of_counts(counted).collect())
+        assert got == [(1, 0.0), (2, 0.25)]
 
 
 def test_gini_formula(spark):
     for values, want in [([5, 5, 5], 0.0), ([2, 4, 6, 8], 0.25), ([98, 2], 0.48)]:
         df = spark.createDataFrame([(1, Decimal(v)) for v in values], "date int, balance decimal(38,0)")
-        got = concentration.gini_by_group(df).first()["gini"]
+        got = concentration.gini_of_counts(concentration.count_balances(df)).first()["gini"]
         assert abs(got - want) < 1e-12
 
 
