@@ -109,6 +109,30 @@ def latest_within(bounds: list[DataFrame]) -> list[DataFrame]:
     return out
 
 
+def edges_between(first_edges: DataFrame, later_edges: DataFrame, start: str, end: str, max_edges: int) -> DataFrame:
+    """Those ``later_edges`` that can lie on a walk of at most ``max_edges`` edges from ``start`` to ``end``.
+
+    A pass from the start finds the earliest arrival at every address, and a
+    pass from the end the latest time at which it can still be left. An edge
+    stays if its sender is reached by then and its receiver can go on. Both
+    passes keep one row per address, so parallel edges add nothing to them.
+    """
+    arrivals = first_edges.filter(F.col("from_address") == F.lit(start)).groupBy(F.col("to_address").alias("from_address")).agg(
+        F.min("block_timestamp").alias("_arrival")
+    )
+    for _ in range(max_edges - 2):
+        arrivals = cut_lineage(arrivals)
+        onward = later_edges.join(arrivals, "from_address").filter(F.col("block_timestamp") >= F.col("_arrival"))
+        reached = onward.groupBy(F.col("to_address").alias("from_address")).agg(F.min("block_timestamp").alias("_arrival"))
+        arrivals = arrivals.unionByName(reached).groupBy("from_address").agg(F.min("_arrival").alias("_arrival"))
+    reachable = later_edges.join(cut_lineage(arrivals), "from_address").filter(F.col("block_timestamp") >= F.col("_arrival"))
+    reachable = reachable.select(*later_edges.columns)
+    if max_edges <= 2:
+        return cut_lineage(reachable.filter(F.col("to_address") == F.lit(end)))
+    departures = latest_within(latest_starts(reachable, end, max_edges - 2))[-1]
+    return cut_lineage(_useful_edges(reachable, departures, end))
+
+
 def _completable(frontier: DataFrame, bound: DataFrame | None, at: str = "at", ts: str = "ts") -> DataFrame:
     if bound is None:
         return frontier.limit(0)
@@ -382,7 +406,8 @@ def first_walks(
     ``length - 1`` of them) when several lengths are searched over the same
     edges. Returns rows ``path``, ``prev_ts`` (time of the second-to-last edge, or of
     the only edge), ``last_from``, ``last_trace_address``, ``weight`` (number of
-    identical walks the row stands for).
+    identical walks the row stands for). Equal walks beyond the first
+    ``budget`` may be left out.
     """
     if weights is None:
         weights = completion_weights(later_edges, end, length - 1) if length > 1 else []
@@ -445,14 +470,26 @@ def first_walks(
         ).agg(F.sum("sum").cast("decimal(38,0)").alias("weight"))
     state = _completions(state, weights[0]).filter(F.col("completions") > 0)
     state = cut_lineage(_keep_first_groups(state, budget).drop("completions"))
+    # A walk that arrives earlier can take every last edge that a later one can,
+    # and a later edge serves every walk that an earlier one does. So of one
+    # path the first ``budget`` arrivals are enough, and of equal last edges the
+    # latest ``budget``; many parallel edges never meet in pairs.
+    arriving = Window.partitionBy("path", "at").orderBy("ts")
+    state = state.withColumn("_place", F.row_number().over(arriving)).filter(F.col("_place") <= int(budget)).drop("_place")
     last = later.filter(F.col("to_address") == F.lit(end)).select(
         F.col("from_address").alias("at"),
         F.col("block_timestamp").alias("last_ts"),
-        F.col("transaction_id").alias("last_tx"),
+        render_edge(F.col("transaction_id"), F.lit(end)).alias("segment"),
         F.col("trace_address").alias("last_trace_address"),
     )
-    return state.join(last, "at").filter(F.col("last_ts") >= F.col("ts")).select(
-        F.concat(F.col("path"), render_edge(F.col("last_tx"), F.lit(end))).alias("path"),
+    equal = Window.partitionBy("at", "segment", "last_trace_address").orderBy(F.desc("last_ts"))
+    last = last.withColumn("_place", F.row_number().over(equal)).filter(F.col("_place") <= int(budget)).drop("_place")
+    arrivals = state.groupBy("path", "at").agg(F.min("ts").alias("_arrival"))
+    first_segments = Window.partitionBy("path").orderBy("segment")
+    last = last.join(arrivals, "at").filter(F.col("last_ts") >= F.col("_arrival")).withColumn("_seg_rank", F.dense_rank().over(first_segments))
+    last = last.filter(F.col("_seg_rank") <= int(budget)).drop("_arrival", "_seg_rank")
+    return state.join(last, ["path", "at"]).filter(F.col("last_ts") >= F.col("ts")).select(
+        F.concat(F.col("path"), F.col("segment")).alias("path"),
         F.col("ts").alias("prev_ts"),
         F.col("at").alias("last_from"),
         "last_trace_address",

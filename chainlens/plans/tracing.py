@@ -82,6 +82,7 @@ def high_fan_out_addresses(spark: SparkSession, root: str, max_fan_out: int = MA
 
 def _walks(edges: DataFrame, later: DataFrame, start: str, end: str, limit: int) -> DataFrame:
     """The first ``limit`` walks of one to four edges by (hops, path), found length by length."""
+    later = paths.edges_between(edges, later, start, end, MAX_EDGES)
     weights = paths.completion_weights(later, end, MAX_EDGES - 1)
     parts = [
         paths.first_walks(edges, later, start, end, length, limit, _render_tx, weights).select(
@@ -136,8 +137,9 @@ def walk_counts_by_length(
     edges = zil_edges(spark, root)
     start, end = _endpoints(edges, start, end)
     later = paths.without_hub_senders(edges, paths.high_fan_out(edges, max_fan_out))
-    plain = paths.count_walks(edges, edges, start, end, max_hops + 1)
-    pruned = paths.count_walks(edges, later, start, end, max_hops + 1)
+    between = [paths.edges_between(edges, e, start, end, max_hops + 1) for e in (edges, later)]
+    plain, pruned = (paths.count_walks(edges, e, start, end, max_hops + 1) for e in between)
+
     def per_length(frames: list[DataFrame], name: str) -> DataFrame:
         rows = [f.select(F.lit(h).cast("long").alias("hops"), F.col("walks").cast("long").alias(name)) for h, f in enumerate(frames)]
         out = rows[0]
@@ -161,7 +163,8 @@ def fixed_length_paths(
     edges = eth_edges(spark, root)
     start, end = _endpoints(edges, start, end)
     start, end = start.lower(), end.lower()
-    walks = paths.first_walks(edges, edges, start, end, MAX_EDGES, limit, _render_arrow)
+    later = paths.edges_between(edges, edges, start, end, MAX_EDGES)
+    walks = paths.first_walks(edges, later, start, end, MAX_EDGES, limit, _render_arrow)
     return (
         paths.expand_weighted(walks, limit)
         .select(

@@ -199,3 +199,27 @@ def test_early_edges_do_not_use_up_the_places_of_later_ones(spark):
 
     found = paths.first_walks(edges, edges, "s", "t", 3, 1, render).collect()
     assert [r["path"] for r in found] == ["s t0>a z>b y>t"]
+
+
+@pytest.mark.parametrize("named", [False, True])
+def test_parallel_edges_never_meet_in_pairs(spark, named):
+    """20,000 transfers each way between three addresses make 200 million walks; the first ones are found without them."""
+    n, base = 20000, dt.datetime(2021, 6, 1)
+    at = F.lit(base) + F.make_dt_interval(secs=F.col("id") * 5)
+    parts = [
+        spark.range(n).select(F.format_string(f"{f}%05d", "id").alias("transaction_id"), at.alias("block_timestamp"), F.lit(f).alias("from_address"), F.lit(t).alias("to_address"))
+        for f, t in [("s", "a"), ("a", "t"), ("x", "t"), ("a", "y")]
+    ]
+    edges = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+
+    def render(tx, to):
+        return F.concat(F.lit(" "), tx, F.lit(">"), to) if named else F.concat(F.lit(" "), to)
+
+    between = paths.edges_between(edges, edges, "s", "t", 2)
+    assert {r[0] for r in between.select("from_address").distinct().collect()} == {"a"} and between.count() == n
+    assert paths.count_walks(edges, between, "s", "t", 2)[1].first()["walks"] == n * (n + 1) // 2
+    found = paths.expand_weighted(paths.first_walks(edges, between, "s", "t", 2, 10, render), 10).orderBy("path", "prev_ts").limit(10).collect()
+    if named:
+        assert [r["path"] for r in found] == [f"s s00000>a a{i:05}>t" for i in range(10)]
+    else:
+        assert [(r["path"], r["prev_ts"]) for r in found] == [("s a t", base)] * 10
