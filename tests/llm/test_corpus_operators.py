@@ -265,6 +265,24 @@ def test_top_k_equals_brute_force(spark):
     assert len(got) == 6
 
 
+@pytest.mark.parametrize("shard", [None, 40])
+def test_top_k_counts_repeated_rows_and_matches_lengths(spark, shard):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.integers(-2000, 2000, 6 if i % 4 else 3).tolist()) for i in range(400)]
+    rows += [(7, rows[7][1])] * 150 + [(1000, []), (1001, [2**40] * 6)]
+    table = spark.createDataFrame(rows, "vec_id long, terms array<long>").repartition(5)
+    stated = table.filter("vec_id % 20 = 0 or vec_id in (7, 1001)")
+    got = {}
+    for r in top_k.top_k(stated, table, 12, query_block=10, shard=shard).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    asked = {i: v for i, v in rows if v and (i % 20 == 0 or i in (7, 1001))}
+    assert got.keys() == asked.keys()
+    for q, own in asked.items():
+        scores = sorted((-sum(a * b for a, b in zip(own, v)), i) for i, v in rows if i != q and len(v) == len(own))
+        assert got[q] == [(i, -s) for s, i in scores[:12]]
+    assert top_k.top_k(stated.limit(0), table, 12).count() == top_k.top_k(stated, table.limit(0), 12).count() == 0
+
+
 def test_fingerprints_follow_edits_and_order():
     a, b = " ".join(WORDS), " ".join(WORDS[20:] + WORDS[:20])
     prints = [f for _, x, o in pieces(pa.array([a, a, a + " end", b, "", None, "é"])) for f in order_minhash.fingerprint_piece(x, o)]
