@@ -8,6 +8,11 @@ cast afterwards so that a quoted number still reads as a number.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from datetime import timedelta
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +23,9 @@ PRICE_SCRIPT_ID = 3
 CALLDATA_SCHEMA = "struct<symbols:array<string>,multiplier:string>"
 RESULT_SCHEMA = "struct<rates:array<string>>"
 
+# Length of the spans in which sliding medians are worked out, in windows.
+SPAN_WINDOWS = 8
+
 
 def _to_double(c: Column) -> Column:
     return c.try_cast("double")
@@ -99,3 +107,54 @@ def newest_quotes(q: DataFrame, limit: int, symbol: str | None = None) -> DataFr
         F.col("oracle_request_id").asc_nulls_last(),
         F.col("position").asc_nulls_last(),
     ).limit(int(limit))
+
+
+def _medians_before(times: np.ndarray, rates: np.ndarray, window: int) -> np.ndarray:
+    """Median of the finite rates up to ``window`` before each time, without those of the time itself; ``times`` ascend."""
+    medians, recent = np.full(len(times), np.nan), []
+    oldest = newest = 0
+    for i, now in enumerate(times):
+        while times[newest] < now:
+            if np.isfinite(rates[newest]):
+                insort(recent, rates[newest])
+            newest += 1
+        while times[oldest] < now - window:
+            if np.isfinite(rates[oldest]):
+                del recent[bisect_left(recent, rates[oldest])]
+            oldest += 1
+        if recent:
+            middle = len(recent) // 2
+            medians[i] = recent[middle] if len(recent) % 2 else (recent[middle - 1] + recent[middle]) / 2
+    return medians
+
+
+def suspicious_quotes(q: DataFrame, window: timedelta = timedelta(hours=24), limit: float = 0.1) -> DataFrame:
+    """Quotes that differ from the median of their symbol's recent ones by more than ``limit`` of it, or aren't finite.
+
+    Recent quotes are those before a quote's own time by at most ``window``; a
+    quote without any is left out. Spark has no sliding median that does not
+    start anew at every row, so each symbol's time is cut into spans of a few
+    windows, and a span is read by one task together with the window before
+    it. Its rows are bounded by a symbol's quotes in that time.
+    """
+    micros = max(1, window // timedelta(microseconds=1))
+    known = q.filter(F.col("symbol").isNotNull() & F.col("rate").isNotNull()).withColumn("at", F.unix_micros("block_timestamp"))
+    def span(at: Column) -> Column:
+        return F.floor(at / F.lit(SPAN_WINDOWS * micros))
+
+    reaches = F.sequence("own", span(F.col("at") + micros))
+    placed = known.withColumn("own", span(F.col("at"))).withColumn("span", F.explode(reaches))
+
+    def judge(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("at", kind="stable")
+        rates = rows["rate"].to_numpy()
+        medians = _medians_before(rows["at"].to_numpy(), rates, micros)
+        with np.errstate(invalid="ignore"):
+            strays = ~np.isfinite(rates) | (np.abs(rates - medians) > limit * np.abs(medians))
+        found = strays & ~np.isnan(medians) & (rows["own"] == rows["span"]).to_numpy()
+        return rows.assign(median=medians)[found][["symbol", "block_timestamp", "oracle_request_id", "position", "rate", "median"]]
+
+    columns = "symbol string, block_timestamp timestamp, oracle_request_id bigint, position int, rate double, median double"
+    found = placed.groupBy("symbol", "span").applyInPandas(judge, columns)
+    # Pandas hands NaN back as null; no rate was null before.
+    return found.withColumn("rate", F.coalesce("rate", F.lit(float("nan"))))

@@ -351,3 +351,24 @@ def common_input_clusters(inputs: DataFrame) -> DataFrame:
     return comps.join(sizes, "component").select(
         F.col("node").alias("address"), F.col("component").alias("cluster"), "size"
     )
+
+
+def owner_payments(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """``date, payer, payee, payments, value``: what owners pay each other per day, without change.
+
+    Address keys that are spent together belong to one owner, named by its
+    smallest key. ``payer`` is null for new coins. Outputs are summed up per
+    transaction and key before owners are looked up, which thins out the rows
+    of busy keys.
+    """
+    owners = common_input_clusters(inputs).select(F.col("address").alias("key"), F.col("cluster").alias("owner"))
+    key = address_key("addresses").alias("key")
+    # All input keys of a transaction have one owner, so any of them names the payer.
+    spending = inputs.select("transaction_hash", key).filter(F.col("key") != "").groupBy("transaction_hash").agg(F.min("key").alias("key"))
+    payers = spending.join(owners, "key").select("transaction_hash", F.col("owner").alias("payer"))
+    paid = outputs.select("transaction_hash", utc_date("block_timestamp").alias("date"), key, "value").filter(F.col("key") != "")
+    paid = paid.groupBy("transaction_hash", "date", "key").agg(F.sum("value").alias("value")).join(owners, "key", "left")
+    paid = paid.withColumn("payee", F.coalesce("owner", "key")).join(payers, "transaction_hash", "left")
+    others = paid.filter(~F.col("payer").eqNullSafe(F.col("payee")))
+    each = others.groupBy("date", "payer", "payee", "transaction_hash").agg(F.sum("value").alias("value"))
+    return each.groupBy("date", "payer", "payee").agg(F.count("*").alias("payments"), F.sum("value").cast("decimal(38,0)").alias("value"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import WEI_PER_ETHER, amount, is_transfer_call, utc_date, wei_to_ether
-from chainlens.operators import concentration, history, ledger, profiles
+from chainlens.operators import concentration, history, ledger, lots, profiles, usage
 from chainlens.sources.sinks import storable
 from chainlens.sources.tables import read_table
 
@@ -305,3 +305,18 @@ def reconcile_account_chain(spark: SparkSession, root: str) -> DataFrame:
     """Transactions that blocks or traces disagree with; run before balances are built on them."""
     traces, txs, blocks = _tables(spark, root)
     return profiles.reconcile_account_chain(blocks, txs, traces)
+
+
+def holding_periods(spark: SparkSession, root: str) -> DataFrame:
+    """What each address spent, matched with what it received earliest; for tax reports and holding times."""
+    return lots.holding_periods(history.daily_deltas(_ledger(spark, root)))
+
+
+def sender_retention_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each week's new senders are still active in the weeks after."""
+    return usage.retention_by_week(read_table(spark, root, "eth_transactions"))
+
+
+def contract_gas_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Gas that each called address burns itself and in the calls it makes, to find costly contracts."""
+    return usage.gas_by_contract(read_table(spark, root, "eth_traces"))

@@ -41,3 +41,8 @@ def latest_price_per_symbol(spark: SparkSession, root: str, as_of: dt.datetime |
 def daily_symbol_prices(spark: SparkSession, root: str) -> DataFrame:
     """Last quote of each symbol on each UTC day, with the day's number of quotes."""
     return prices.daily_symbol_prices(_quotes(spark, root))
+
+
+def suspicious_prices(spark: SparkSession, root: str, window: dt.timedelta = dt.timedelta(hours=24), limit: float = 0.1) -> DataFrame:
+    """Quotes that stray from the symbol's recent median, to catch faulty or manipulated feeds."""
+    return prices.suspicious_quotes(_quotes(spark, root), window, limit)

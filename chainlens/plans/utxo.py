@@ -167,3 +167,8 @@ def utxo_age_bands_by_day(
         as_of = (last or dt.date.today()) + dt.timedelta(days=1)
     start, as_of = (d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in (start, as_of))
     return utxo.age_bands(inputs, outputs, start, as_of, edges)
+
+
+def owner_payments_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Who pays whom each day, by owner instead of address and without change."""
+    return utxo.owner_payments(read_table(spark, root, "btc_inputs"), read_table(spark, root, "btc_outputs"))
