@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.columns import is_transfer_call, utc_timestamp
 from chainlens.operators import paths, rank, reach
+from chainlens.operators import round_trips as trips
 from chainlens.sources.sinks import storable
 from chainlens.sources.tables import read_table
 
@@ -252,6 +253,13 @@ def transfer_rank(spark: SparkSession, root: str, damping: float = 0.85) -> Data
     return rank.transfer_rank(zil_edges(spark, root), damping)
 
 
+def round_trips(
+    spark: SparkSession, root: str, max_edges: int = MAX_EDGES, window: dt.timedelta = dt.timedelta(days=7)
+) -> DataFrame:
+    """Transfer-graph addresses whose transfers lead back to them within ``window``, a sign of wash trading."""
+    return trips.round_trips(zil_edges(spark, root), max_edges, window)
+
+
 def taint_flow(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
     """Share of the value each direct receiver got from a flagged source that it passed on later.
 
