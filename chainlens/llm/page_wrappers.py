@@ -10,8 +10,13 @@ The wrapper tells where the article is: in the element marked as one, or else
 in the smallest element that holds all text outside links. Menus, headers, footers,
 sidebars, notices, adverts, forms and reader comments are known by their
 element and class names. An element around the main text may have such a name
-as well ("with-comments"): names never remove the text that they surround. Text
-that all pages of a host share stays if it stands in the article.
+as well ("with-comments"): names never remove the text that they surround.
+
+Inside the article a name that only suggests another part ("share-price",
+"widget text") decides nothing by itself. Such an element is left out if the
+wrapper shows that it belongs to the template: its text is the same on all
+pages that have it, or it consists mostly of links. Other text that all pages
+of a host share stays if it stands in the article.
 
 Each task folds the pages it reads into one wrapper per host, and a host's
 partial wrappers are merged afterwards, so a host with most of the pages never
@@ -23,6 +28,7 @@ from __future__ import annotations
 import html as entities
 import json
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -61,6 +67,11 @@ OTHER_NAMES = frozenset(
     " cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice notices pagination popup promo related"
     " replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# The names that tell by themselves of reader comments and adverts, whose text differs from page to page.
+TELLING_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments disqus replies respond sponsor sponsored".split()
+)
+TEXT_TAGS = HEADINGS | frozenset("blockquote dd dt li p pre td th".split())
 ARTICLE_NAMES = frozenset({"article", "articlebody", "main"})
 MAX_PERIOD = 4
 
@@ -119,22 +130,32 @@ def is_other(label: str) -> bool:
     return tag in OTHER_TAGS or not OTHER_NAMES.isdisjoint(names)
 
 
+def is_other_inside(label: str, in_article: bool) -> bool:
+    """Whether names alone show that an element among the main text is not part of it; an article's own header is."""
+    tag, *names = label.split(".")
+    if tag in OTHER_TAGS:
+        return not (in_article and tag == "header")
+    return bool(names) and (OTHER_NAMES.issuperset(names) or tag not in TEXT_TAGS and not TELLING_NAMES.isdisjoint(names))
+
+
 def is_article(label: str) -> bool:
     return not ARTICLE_NAMES.isdisjoint(label.split("."))
 
 
-# A wrapper is [label, repeated, optional, children, characters, linked characters].
+# A wrapper is [label, repeated, optional, children, characters, linked characters, pages, text],
+# where text is the checksum of the element's own text, or None for a slot that pages fill differently.
 def wrap(node: list) -> list:
     """The wrapper of a single page."""
-    children, own, linked = [], 0, 0
+    children, own, linked, words = [], 0, 0, []
     for child in node[1]:
         if isinstance(child, tuple):
             size = len(child[0].strip())
             own += size
             linked += size * child[1]
+            words += child[0].split()
         else:
             children.append(wrap(child))
-    return [node[0], False, False, fold(children), own, linked]
+    return [node[0], False, False, fold(children), own, linked, 1, zlib.crc32(" ".join(words).encode("utf-8", "replace"))]
 
 
 def same_shape(a: list, b: list) -> bool:
@@ -148,21 +169,23 @@ def fold(children: list) -> list:
         for child in children:
             out.append(child)
             if len(out) >= 2 * period and same_shape(out[-period:], out[-2 * period : -period]):
-                merged = [merge(x, y) for x, y in zip(out[-2 * period : -period], out[-period:])]
+                merged = [merge(x, y, False) for x, y in zip(out[-2 * period : -period], out[-period:])]
                 out[-2 * period :] = [[m[0], True, *m[2:]] for m in merged]
         children = out
     return children
 
 
-def merge(a: list, b: list) -> list:
-    """One wrapper for what two wrappers of the same element describe."""
-    return [a[0], a[1] or b[1], a[2] or b[2], align(a[3], b[3]), a[4] + b[4], a[5] + b[5]]
+def merge(a: list, b: list, other_pages: bool = True) -> list:
+    """One wrapper for what two wrappers of the same element describe, on different pages or in a row on the same ones."""
+    pages = a[6] + b[6] if other_pages else max(a[6], b[6])
+    text = a[7] if a[7] == b[7] else None
+    return [a[0], a[1] or b[1], a[2] or b[2], align(a[3], b[3], other_pages), a[4] + b[4], a[5] + b[5], pages, text]
 
 
-def align(a: list, b: list) -> list:
+def align(a: list, b: list, other_pages: bool = True) -> list:
     """Align two sequences of elements on their longest common part; the rest becomes optional."""
     if same_shape(a, b):
-        return [merge(x, y) for x, y in zip(a, b)]
+        return [merge(x, y, other_pages) for x, y in zip(a, b)]
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
@@ -170,7 +193,7 @@ def align(a: list, b: list) -> list:
     out, i, j = [], 0, 0
     while i < len(a) or j < len(b):
         if i < len(a) and j < len(b) and a[i][0] == b[j][0]:
-            out.append(merge(a[i], b[j]))
+            out.append(merge(a[i], b[j], other_pages))
             i, j = i + 1, j + 1
         elif j == len(b) or i < len(a) and best[i + 1][j] >= best[i][j + 1]:
             out.append([*a[i][:2], True, *a[i][3:]])
@@ -254,13 +277,41 @@ def article_place(wrapper: list) -> str:
     return path
 
 
+def template_parts(wrapper: list, place: str) -> frozenset[str]:
+    """Paths in the article of elements whose names suggest another part and which the pages show to be one."""
+    votes: dict[str, bool] = {}
+
+    def constant(w: list) -> bool:
+        return w[7] is not None and all(map(constant, w[3]))
+
+    def sizes(w: list) -> tuple[int, int]:
+        inner = [sizes(child) for child in w[3]]
+        return w[4] + sum(x[0] for x in inner), w[5] + sum(x[1] for x in inner)
+
+    def look(w: list, path: str) -> None:
+        path = f"{path}/{w[0]}"
+        if path.startswith(f"{place}/") and is_other(w[0]):
+            size, linked = sizes(w)
+            votes[path] = votes.get(path, True) and (2 * linked > size or w[6] > 1 and constant(w))
+        if path.startswith(f"{place}/") or f"{place}/".startswith(f"{path}/"):
+            for child in w[3]:
+                look(child, path)
+
+    look(wrapper, "")
+    return frozenset(path for path, agreed in votes.items() if agreed)
+
+
 def _has_other_names(node: list) -> bool:
     return any(is_other(child[0]) or _has_other_names(child) for child in node[1] if isinstance(child, list))
 
 
-def article_text(page: list, place: str) -> str:
-    """Text blocks of a parsed page at an article's place, joined by blank lines."""
+def article_text(page: list, place: str, template: frozenset[str] = frozenset()) -> str:
+    """Text blocks of a parsed page at an article's place, without ``template`` parts, joined by blank lines."""
     blocks: list[str] = []
+    in_article = is_article(place.rpartition("/")[2])
+
+    def is_left_out(label: str, path: str) -> bool:
+        return is_other_inside(label, in_article) or path in template and not (in_article and label.split(".")[0] == "header")
 
     def visit(node: list, path: str, inside: bool, holders: frozenset[str] = frozenset()) -> None:
         path = f"{path}/{node[0]}"
@@ -269,7 +320,7 @@ def article_text(page: list, place: str) -> str:
             holders = text_holders(wrap(node), path) if _has_other_names(node) else holders
         elif not inside and not place.startswith(f"{path}/"):
             return
-        elif inside and is_other(node[0]) and path not in holders:
+        elif inside and path not in holders and is_left_out(node[0], path):
             return
         run: list[str] = []
         for child in [*node[1], None]:
@@ -286,11 +337,15 @@ def article_text(page: list, place: str) -> str:
     return "\n\n".join(blocks)
 
 
-def extract(page: str, place: str | None) -> str:
-    """Main text of a page; a page without its host's article place is judged on its own."""
+def extract(page: str, place: str | None, template: frozenset[str] = frozenset()) -> str:
+    """Main text of a page; a page without text at its host's article place is judged on its own."""
     parsed = parse(page)
-    text = article_text(parsed, place) if place else ""
-    return text or article_text(parsed, article_place(wrap(parsed)))
+    text = article_text(parsed, place, template) if place else ""
+    if text:
+        return text
+    alone = wrap(parsed)
+    place = article_place(alone)
+    return article_text(parsed, place, template_parts(alone, place))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -337,22 +392,24 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     host = url_parts(F.col(url))[0]
     wrappers = infer_wrappers(pages.select(host.alias("host"), F.col(html).alias("html")))
 
-    @F.pandas_udf("string")
-    def place(wrapper: pd.Series) -> pd.Series:
-        return pd.Series([article_place(json.loads(w)) for w in wrapper], dtype=object)
+    @F.pandas_udf("place string, template array<string>")
+    def rules(wrapper: pd.Series) -> pd.DataFrame:
+        found = [(w, article_place(w)) for w in map(json.loads, wrapper)]
+        return pd.DataFrame({"place": [at for _, at in found], "template": [sorted(template_parts(w, at)) for w, at in found]})
 
     spark = pages.sparkSession
     path = fresh_dir(spark, "article-places")
-    wrappers.select(F.col("host").alias("_host"), place("wrapper").alias("_place")).write.parquet(path)
+    wrappers.select(F.col("host").alias("_host"), rules("wrapper").alias("_rules")).write.parquet(path)
     places = spark.read.parquet(path)
     if places.count() <= MAX_BROADCAST_HOSTS:
         places = F.broadcast(places)
-    return pages.drop("text").join(places, host == F.col("_host"), "left").withColumn("text", _extract(F.col(html), F.col("_place"))).drop("_host", "_place")
+    return pages.drop("text").join(places, host == F.col("_host"), "left").withColumn("text", _extract(F.col(html), F.col("_rules"))).drop("_host", "_rules")
 
 
-def _extract(html: Column, place: Column) -> Column:
+def _extract(html: Column, rules: Column) -> Column:
     @F.pandas_udf("string")
-    def texts(html: pd.Series, place: pd.Series) -> pd.Series:
-        return pd.Series([extract(page or "", where) for page, where in zip(html, place)], dtype=object)
+    def texts(html: pd.Series, place: pd.Series, template: pd.Series) -> pd.Series:
+        parts = (frozenset(()) if paths is None else frozenset(paths) for paths in template)
+        return pd.Series([extract(page or "", where, left_out) for page, where, left_out in zip(html, place, parts)], dtype=object)
 
-    return texts(html, place)
+    return texts(html, rules["place"], rules["template"])

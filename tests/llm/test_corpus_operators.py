@@ -250,6 +250,32 @@ def test_text_shared_by_all_articles_stays(pages, tag):
     assert [page_wrappers.extract(page, place) for page in html] == [f"Summary\n\nText {i}\n\nShared" for i in range(pages)]
 
 
+def test_single_names_do_not_remove_article_text():
+    page = (
+        "<body><article><header><h1>Title</h1></header><p class='share-price'>It rose</p><div class='widget text'>Body</div>"
+        "<div class='share box'><a href=x>Send</a></div><div class='comment-list'><p>First!</p></div><div class=ad>Buy</div></article></body>"
+    )
+    assert _alone(page) == "Title\n\nIt rose\n\nBody"
+
+
+def test_wrapper_tells_template_parts_from_article_text(spark):
+    page = "<article><p>Story number {0}</p><div class='widget box'><p>{1}</p></div><p>End {0}</p></article>"
+    hosts = {"same": "Rate this story", "own": "Figures of {0}"}
+    rows = [(f"http://{host}/{i}", page.format(i, box.format(i)), 1) for host, box in hosts.items() for i in range(4)]
+    pages = spark.createDataFrame(rows + rows[:1], "url string, html string, _extra int").repartition(3)
+    got = {r["url"]: r["text"] for r in page_wrappers.main_text(pages).collect()}
+    assert got == {f"http://same/{i}": f"Story number {i}\n\nEnd {i}" for i in range(4)} | {
+        f"http://own/{i}": f"Story number {i}\n\nFigures of {i}\n\nEnd {i}" for i in range(4)
+    }
+    assert page_wrappers.extract(rows[0][1], None) == "Story number 0\n\nRate this story\n\nEnd 0"
+
+
+def test_very_long_page_keeps_its_whole_text():
+    words = [f"Paragraph {i}" for i in range(60_000)]
+    page = "<body><nav>Menu</nav><article>" + "".join(f"<p>{w}" for w in words) + "</article></body>"
+    assert _alone(page) == "\n\n".join(words)
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-3, 4, (300, 8)) / 4
