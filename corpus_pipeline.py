@@ -2,6 +2,10 @@
 
 Every stage takes the documents that the stage before it kept. Models learn
 from the labelled documents of the data folder, whatever a stage is given.
+
+Null texts are scored as empty ones; if kept, they have no token ids and a null
+``n_chars``. Rows that share a ``doc_id`` are one document to the stage for
+near-duplicates and stay or go together. Without documents the result is empty.
 """
 
 from __future__ import annotations
