@@ -1,10 +1,13 @@
 """Round trips: transfers that soon lead back to the address they started from.
 
-A round trip is found as two halves that meet: a walk away from the address
-and a walk back to it. Each length extends only one half by one edge, and
-addresses that already have a shorter round trip take no further part, which
-removes busy addresses before walks get long. Parallel edges of one moment
-are one row with a count.
+A walk away from an address leaves a gap between the place it has reached and
+the address it must return to. A gap that one edge closes is a round trip.
+Each length lengthens the walks by one edge, at the end of the gap that fewer
+edges touch: onward from the place reached, or backward from the place to
+return to. So a busy address is passed through edge by edge of its quiet
+neighbours, and its incoming edges are never paired with all its outgoing
+ones. Addresses that already have a shorter round trip take no further part.
+Parallel edges of one moment are one row with a count.
 
 Every walk belongs to the era (a span as long as the window) of its first
 edge, so its other edges lie in the same era or the next one. All joins
@@ -24,16 +27,53 @@ from chainlens.sources.workdir import cut_lineage
 MICROSECOND = dt.timedelta(microseconds=1)
 
 
-def _connected(edges: DataFrame) -> DataFrame:
-    """``source, target, ts, n``: counted edges between addresses that both send and receive."""
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``address, id`` of every address that both sends and receives, and the counted edges between them by id."""
+    edges = edges.filter(F.col("block_timestamp").isNotNull() & (F.col("from_address") != F.col("to_address")))
+    senders = edges.select(F.col("from_address").alias("address")).distinct()
+    receivers = edges.select(F.col("to_address").alias("address")).distinct()
+    # Written before use, as the ids differ if they are worked out twice.
+    names = cut_lineage(senders.join(receivers, "address", "left_semi").withColumn("id", F.monotonically_increasing_id()))
     counted = (
-        edges.filter(F.col("from_address") != F.col("to_address"))
-        .groupBy(F.col("from_address").alias("source"), F.col("to_address").alias("target"), F.unix_micros("block_timestamp").alias("ts"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        edges.join(names.select(F.col("address").alias("from_address"), F.col("id").alias("source")), "from_address")
+        .join(names.select(F.col("address").alias("to_address"), F.col("id").alias("target")), "to_address")
+        .groupBy("source", "target", F.unix_micros("block_timestamp").alias("ts"))
+        .agg(F.count(F.lit(1)).alias("ways"))
+    )
+    return names, counted
+
+
+def _steps(edges: DataFrame, span: int) -> DataFrame:
+    """Edges for walks of each era, with the number of edges that leave their target (``onward``) and enter their source (``inward``).
+
+    ``opens`` marks edges of the era itself, with which its walks may start.
+    Edges without an edge before or after them are on no round trip.
+    """
+    era = F.floor(F.col("ts") / F.lit(max(span, 1))).cast("long")
+    steps = edges.withColumn("own", era).withColumn("era", F.explode(F.array(F.col("own"), F.col("own") - 1)))
+    leaving = steps.groupBy("era", F.col("source").alias("target")).agg(F.count(F.lit(1)).alias("onward"))
+    entering = steps.groupBy("era", F.col("target").alias("source")).agg(F.count(F.lit(1)).alias("inward"))
+    steps = steps.join(leaving, ["era", "target"]).join(entering, ["era", "source"])
+    return steps.select("era", "source", "target", "ts", "ways", "onward", "inward", (F.col("own") == F.col("era")).alias("opens"))
+
+
+def _lengthened(gaps: DataFrame, steps: DataFrame) -> DataFrame:
+    """Walks with one more edge, added at the end of their gap that fewer edges touch."""
+    fits = F.col("ts").between(F.col("since"), F.col("until"))
+    n = (F.col("n") * F.col("ways")).alias("n")
+    after = steps.select("era", F.col("source").alias("here"), "target", "ts", "ways", F.col("onward").alias("next_onward"))
+    before = steps.select("era", F.col("target").alias("there"), "source", "ts", "ways", F.col("inward").alias("next_inward"))
+    onward = gaps.filter(F.col("onward") <= F.col("inward")).join(after, ["era", "here"]).filter(fits)
+    backward = gaps.filter(F.col("onward") > F.col("inward")).join(before, ["era", "there"]).filter(fits)
+    return onward.select(
+        "era", "address", "first", F.col("target").alias("here"), F.col("ts").alias("since"), "there", "until",
+        F.col("next_onward").alias("onward"), "inward", n,
+    ).unionByName(
+        backward.select(
+            "era", "address", "first", "here", "since", F.col("source").alias("there"), F.col("ts").alias("until"),
+            "onward", F.col("next_inward").alias("inward"), n,
+        )
     )
-    senders = counted.select(F.col("source").alias("target")).distinct()
-    receivers = counted.select(F.col("target").alias("source")).distinct()
-    return cut_lineage(counted.join(senders, "target", "left_semi").join(receivers, "source", "left_semi"))
 
 
 def round_trips(edges: DataFrame, max_edges: int = 4, window: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
@@ -49,45 +89,28 @@ def round_trips(edges: DataFrame, max_edges: int = 4, window: dt.timedelta = dt.
     if max_edges < 2 or window < dt.timedelta(0):
         raise ValueError("round trips need at least two edges and a window that is not negative")
     span = window // MICROSECOND
-    steps = _connected(edges.filter(F.col("block_timestamp").isNotNull()))
-    steps = steps.withColumn("era", F.floor(F.col("ts") / F.lit(max(span, 1))).cast("long"))
-    later = steps.withColumn("era", F.explode(F.array(F.col("era"), F.col("era") - 1)))
-
-    def half(steps: DataFrame, address: str, place: str) -> DataFrame:
-        """Walks of one edge: their address, the other end, first and last time, and how many there are."""
-        ends = F.col(address).alias("address"), F.col(place).alias("place")
-        return steps.select("era", *ends, F.col("ts").alias("first"), F.col("ts").alias("last"), "n")
-
-    away, back = half(steps, "source", "target"), half(later, "target", "source")
+    names, counted = _numbered(edges)
+    steps = cut_lineage(_steps(counted, span))
+    gaps = steps.filter("opens").select(
+        "era", F.col("source").alias("address"), F.col("ts").alias("first"), F.col("target").alias("here"), F.col("ts").alias("since"),
+        F.col("source").alias("there"), (F.col("ts") + span).alias("until"), "onward", "inward", F.col("ways").alias("n"),
+    )
+    last = steps.select("era", F.col("source").alias("here"), F.col("target").alias("there"), "ts", "ways")
     found = []
     for length in range(2, max_edges + 1):
-        if length > 2 and length % 2:
-            onward = later.select("era", F.col("source").alias("place"), "target", "ts", F.col("n").alias("ways"))
-            away = (
-                away.join(onward, ["era", "place"])
-                .filter(F.col("ts").between(F.col("last"), F.col("first") + span))
-                .groupBy("era", "address", F.col("target").alias("place"), "first", F.col("ts").alias("last"))
-                .agg(F.sum(F.col("n") * F.col("ways")).alias("n"))
-            )
-        elif length > 2:
-            before = later.select("era", F.col("target").alias("place"), "source", "ts", F.col("n").alias("ways"))
-            back = (
-                back.join(before, ["era", "place"])
-                .filter(F.col("ts").between(F.col("last") - span, F.col("first")))
-                .groupBy("era", "address", F.col("source").alias("place"), F.col("ts").alias("first"), "last")
-                .agg(F.sum(F.col("n") * F.col("ways")).alias("n"))
+        if length > 2:
+            gaps = _lengthened(gaps.join(found[-1].select(F.col("id").alias("address")), "address", "left_anti"), steps)
+            if length < max_edges:
+                gaps = cut_lineage(gaps)
+        found.append(
+            cut_lineage(
+                gaps.join(last, ["era", "here", "there"])
+                .filter(F.col("ts").between(F.col("since"), F.col("until")))
+                .groupBy(F.col("address").alias("id"))
+                .agg(F.lit(length).alias("edges"), F.sum(F.col("n") * F.col("ways")).alias("trips"), F.min("first").alias("first"))
             )
-        home = back.select("era", "address", "place", F.col("first").alias("turned"), F.col("last").alias("returned"), F.col("n").alias("ways"))
-        trips = cut_lineage(
-            away.join(home, ["era", "address", "place"])
-            .filter((F.col("last") <= F.col("turned")) & (F.col("returned") <= F.col("first") + span))
-            .groupBy("address")
-            .agg(F.sum(F.col("n") * F.col("ways")).alias("trips"), F.min("first").alias("first"))
         )
-        found.append(trips.select("address", F.lit(length).alias("edges"), "trips", F.timestamp_micros("first").alias("first_sent")))
-        done = trips.select("address")
-        away, back = (walks.join(done, "address", "left_anti") for walks in (away, back))
     out = found[0]
     for trips in found[1:]:
         out = out.unionByName(trips)
-    return out
+    return out.join(names, "id").select("address", "edges", "trips", F.timestamp_micros("first").alias("first_sent"))

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainlens.operators.round_trips import round_trips
 
@@ -56,3 +57,13 @@ def test_window_ends_and_equal_times_count(spark):
 
 def test_no_edges(spark):
     assert found(spark, [], 4, dt.timedelta(days=7)) == {}
+
+
+def test_busy_address_is_passed_through_in_the_work_of_its_neighbours(spark):
+    # Made-up graph: 20,000 rings r -> s -> hub -> r through one hub, which has 400 million pairs of an incoming and an outgoing edge.
+    rings = spark.range(20000).select(F.concat(F.lit("r"), "id").alias("r"), F.concat(F.lit("s"), "id").alias("s"), F.lit("hub").alias("hub"))
+    at = [F.lit(START + dt.timedelta(hours=h)) for h in range(3)]
+    parts = [rings.select(F.col(a).alias("from_address"), F.col(b).alias("to_address"), t.alias("block_timestamp")) for (a, b), t in zip([("r", "s"), ("s", "hub"), ("hub", "r")], at)]
+    trips = round_trips(parts[0].union(parts[1]).union(parts[2]), 4, dt.timedelta(days=7))
+    got = {tuple(row) for row in trips.groupBy(F.substring("address", 1, 1), "edges", "trips", "first_sent").count().collect()}
+    assert got == {("r", 3, 1, START, 20000)}
