@@ -5,8 +5,11 @@ which ``v`` can be reached by a walk of at most ``h`` edges;
 ``E_h(v) = min(E_{h-1}(v), min{ts(u->v) : ts >= E_{h-1}(u)})``. Only addresses
 whose ``E`` improved in round ``h - 1`` can improve others in round ``h``, so
 each round joins just those addresses with their outgoing edges. The loop
-stops when nothing improves; every round's state is checkpointed in the
-shared folder.
+stops when nothing improves.
+
+Addresses are numbered once, so rounds shuffle numbers instead of text. A round
+writes only its improvements to the shared folder; what is known of an address
+is the union of them, and the result is one aggregation over it.
 """
 
 from __future__ import annotations
@@ -22,6 +25,12 @@ from chainlens.sources.workdir import cut_lineage
 # Stand-in for "no lower bound" on the time a walk may start.
 EARLIEST = dt.datetime(1, 1, 1)
 
+# A round that starts from at most this many rows sends them to the edges, which then need no shuffle.
+MAX_BROADCAST_ROWS = 100_000
+
+# Improvements of so many rounds are put together, so that plans stay small on long chains.
+ROUNDS_PER_PART = 16
+
 
 def spread(
     edges: DataFrame,
@@ -37,57 +46,51 @@ def spread(
     walks of that length, and the overall earliest arrival with the fewest
     edges that achieve it. Source rows themselves are included with 0 hops.
     """
-    # Project the edges once to (sender, receiver, time) and keep that compact
-    # copy: every round joins it with the few addresses that changed, which
-    # adaptive execution broadcasts when they are small.
-    e = cut_lineage(
-        edges.select(
-            F.col("from_address").alias("address"), F.col("to_address").alias("to"), F.col("block_timestamp").alias("ts")
-        )
+    ends = [edges.select(F.col(end).alias("address")) for end in ("from_address", "to_address")]
+    # Written before use, as the ids differ if they are worked out twice.
+    names = cut_lineage(
+        ends[0].union(ends[1]).union(sources.select("address")).distinct().withColumn("id", F.monotonically_increasing_id())
     )
-    best = cut_lineage(
-        sources.select(
-            "label", "address",
-            F.lit(0).cast("long").alias("first_hops"),
-            F.col("arrival").alias("first_arrival"),
-            F.col("arrival"),
-            F.lit(0).cast("long").alias("hops"),
-        )
+    steps = cut_lineage(
+        edges.select("from_address", "to_address", F.col("block_timestamp").alias("ts"))
+        .join(names.select(F.col("address").alias("from_address"), F.col("id").alias("source")), "from_address")
+        .join(names.select(F.col("address").alias("to_address"), F.col("id").alias("target")), "to_address")
+        .select("source", "target", "ts")
     )
-    changed = best.select("label", "address", "arrival")
+    improved = cut_lineage(sources.join(names, "address").select("label", "id", "arrival", F.lit(0).cast("long").alias("hops")))
+    known = improved
     h = 0
     while max_hops is None or h < max_hops:
+        rows = improved.count()
+        if rows == 0:
+            break
         h += 1
-        cand = (
-            changed.join(e, "address")
-            .filter(F.col("ts") >= F.col("arrival"))
-            .groupBy("label", F.col("to").alias("address"))
-            .agg(F.min("ts").alias("cand"))
-        )
-        cur = best.select("label", "address", F.col("arrival").alias("cur"))
+        changed = improved.select("label", F.col("id").alias("source"), "arrival")
+        if rows <= MAX_BROADCAST_ROWS:
+            changed = F.broadcast(changed)
+        reached = changed.join(steps, "source").filter(F.col("ts") >= F.col("arrival"))
+        no_time = F.lit(None).cast("timestamp")
         improved = cut_lineage(
-            cand.join(cur, ["label", "address"], "left")
-            .filter(F.col("cur").isNull() | (F.col("cand") < F.col("cur")))
-            .select("label", "address", F.col("cand").alias("arrival"), F.col("cur").isNull().alias("new"))
-        )
-        if improved.isEmpty():
-            break
-        upd = improved.select(
-            "label", "address",
-            F.col("arrival").alias("u_arrival"),
-            F.col("new").alias("u_new"),
+            reached.select("label", F.col("target").alias("id"), F.col("ts").alias("new"), no_time.alias("old"))
+            .unionByName(known.select("label", "id", no_time.alias("new"), F.col("arrival").alias("old")))
+            .groupBy("label", "id")
+            .agg(F.min("new").alias("arrival"), F.min("old").alias("old"))
+            .filter(F.col("arrival").isNotNull() & (F.col("old").isNull() | (F.col("arrival") < F.col("old"))))
+            .select("label", "id", "arrival", F.lit(h).cast("long").alias("hops"))
         )
-        best = cut_lineage(
-            best.join(upd, ["label", "address"], "full_outer").select(
-                "label", "address",
-                F.when(F.col("u_new"), F.lit(h).cast("long")).otherwise(F.col("first_hops")).alias("first_hops"),
-                F.when(F.col("u_new"), F.col("u_arrival")).otherwise(F.col("first_arrival")).alias("first_arrival"),
-                F.coalesce(F.col("u_arrival"), F.col("arrival")).alias("arrival"),
-                F.when(F.col("u_arrival").isNotNull(), F.lit(h).cast("long")).otherwise(F.col("hops")).alias("hops"),
-            )
-        )
-        changed = improved.select("label", "address", "arrival")
-    return best
+        known = known.unionByName(improved)
+        if h % ROUNDS_PER_PART == 0:
+            known = cut_lineage(known.repartition("id"))
+    best = known.groupBy("label", "id").agg(
+        F.min(F.struct("hops", "arrival")).alias("first"), F.min(F.struct("arrival", "hops")).alias("earliest")
+    )
+    return best.join(names, "id").select(
+        "label", "address",
+        F.col("first.hops").alias("first_hops"),
+        F.col("first.arrival").alias("first_arrival"),
+        F.col("earliest.arrival").alias("arrival"),
+        F.col("earliest.hops").alias("hops"),
+    )
 
 
 def single_source(edges: DataFrame, source: str, since: dt.datetime | None = None, max_hops: int | None = None) -> DataFrame:
