@@ -6,6 +6,8 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from chainlens.operators import reach
+from chainlens.plans import tracing
+from chainlens.sources.schemas import TABLE_SCHEMAS
 from chainlens.sources.workdir import shared_dir
 
 START = dt.datetime(2021, 6, 1)
@@ -42,3 +44,16 @@ def test_late_rounds_write_only_what_they_improve(spark):
         at = START + dt.timedelta(hours=i - 1)
         assert found[f"c{i}"] == (i, at, i, at)
     assert 0 < long < 1.2 * short
+
+
+def test_late_rounds_stay_small_for_several_seeds(spark, scratch):
+    seeds = ["s1", "s2", "s3"]
+    edges = _star_and_chain(spark, seeds)
+    columns = [F.col(f.name) if f.name in edges.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS["eth_traces"]]
+    edges.select(columns).write.parquet(f"{scratch}/eth_traces.parquet")
+    few, short = _written(spark, lambda: tracing.reachable_within_window(spark, scratch, seeds, START, START))
+    many, long = _written(spark, lambda: tracing.reachable_within_window(spark, scratch, seeds, START))
+    assert len(few) == 20001 and len(many) == 20000 + CHAIN
+    found = {r["address"]: (r["seed"], r["arrival"]) for r in many}
+    assert all(found[f"c{i}"] == ("s1", START + dt.timedelta(hours=i - 1)) for i in range(1, CHAIN + 1))
+    assert 0 < long < 1.2 * short
