@@ -7,16 +7,19 @@ whose ``E`` improved in round ``h - 1`` can improve others in round ``h``, so
 each round joins just those addresses with their outgoing edges. The loop
 stops when nothing improves.
 
-Addresses are numbered once, so rounds shuffle numbers instead of text. A round
-writes only its improvements to the shared folder; what is known of an address
-is the union of them, and the result is one aggregation over it.
+Addresses are numbered once, so rounds shuffle numbers instead of text. What is
+known of an address is the union of all rounds' improvements, and the result is
+one aggregation over it. A round that starts from few rows shuffles and writes
+only what these offer and improve.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import utc_timestamp
@@ -32,6 +35,16 @@ MAX_BROADCAST_ROWS = 100_000
 ROUNDS_PER_PART = 16
 
 
+def _unique_hash(names: DataFrame) -> Callable[[str], Column]:
+    """A hash that differs for all addresses of ``names``, so that joins can shuffle it instead of their text."""
+    seed = 0
+    while True:
+        key = partial(F.xxhash64, F.lit(seed))
+        if names.groupBy(key("address")).count().filter(F.col("count") > 1).isEmpty():
+            return key
+        seed += 1
+
+
 def spread(
     edges: DataFrame,
     sources: DataFrame,
@@ -51,34 +64,49 @@ def spread(
     names = cut_lineage(
         ends[0].union(ends[1]).union(sources.select("address")).distinct().withColumn("id", F.monotonically_increasing_id())
     )
+    key = _unique_hash(names)
     steps = cut_lineage(
-        edges.select("from_address", "to_address", F.col("block_timestamp").alias("ts"))
-        .join(names.select(F.col("address").alias("from_address"), F.col("id").alias("source")), "from_address")
-        .join(names.select(F.col("address").alias("to_address"), F.col("id").alias("target")), "to_address")
+        edges.filter(F.col("from_address").isNotNull() & F.col("to_address").isNotNull())
+        .select(key("from_address").alias("from_key"), key("to_address").alias("to_key"), F.col("block_timestamp").alias("ts"))
+        .join(names.select(key("address").alias("from_key"), F.col("id").alias("source")), "from_key")
+        .join(names.select(key("address").alias("to_key"), F.col("id").alias("target")), "to_key")
         .select("source", "target", "ts")
     )
-    improved = cut_lineage(sources.join(names, "address").select("label", "id", "arrival", F.lit(0).cast("long").alias("hops")))
-    known = improved
+    no_time = F.lit(None).cast("timestamp")
+    improved = cut_lineage(
+        sources.join(names, "address").select("label", "id", "arrival", no_time.alias("old"), F.lit(0).cast("long").alias("hops"))
+    )
+    known = improved.drop("old")
     h = 0
     while max_hops is None or h < max_hops:
         rows = improved.count()
         if rows == 0:
             break
         h += 1
-        changed = improved.select("label", F.col("id").alias("source"), "arrival")
+        changed = improved.select("label", F.col("id").alias("source"), "arrival", "old")
         if rows <= MAX_BROADCAST_ROWS:
             changed = F.broadcast(changed)
-        reached = changed.join(steps, "source").filter(F.col("ts") >= F.col("arrival"))
-        no_time = F.lit(None).cast("timestamp")
+        # Edges from the old arrival on were followed when that was found.
+        offers = (
+            changed.join(steps, "source")
+            .filter((F.col("ts") >= F.col("arrival")) & (F.col("old").isNull() | (F.col("ts") < F.col("old"))))
+            .select("label", F.col("target").alias("id"), F.col("ts").alias("new"))
+        )
+        rivals = known
+        # Few offers compete with few known arrivals; only those are shuffled.
+        if rows <= MAX_BROADCAST_ROWS:
+            offers = cut_lineage(offers.groupBy("label", "id").agg(F.min("new").alias("new")))
+            if offers.count() <= MAX_BROADCAST_ROWS:
+                rivals = known.join(F.broadcast(offers.select("label", "id")), ["label", "id"], "left_semi")
         improved = cut_lineage(
-            reached.select("label", F.col("target").alias("id"), F.col("ts").alias("new"), no_time.alias("old"))
-            .unionByName(known.select("label", "id", no_time.alias("new"), F.col("arrival").alias("old")))
+            offers.withColumn("old", no_time)
+            .unionByName(rivals.select("label", "id", no_time.alias("new"), F.col("arrival").alias("old")))
             .groupBy("label", "id")
             .agg(F.min("new").alias("arrival"), F.min("old").alias("old"))
             .filter(F.col("arrival").isNotNull() & (F.col("old").isNull() | (F.col("arrival") < F.col("old"))))
-            .select("label", "id", "arrival", F.lit(h).cast("long").alias("hops"))
+            .select("label", "id", "arrival", "old", F.lit(h).cast("long").alias("hops"))
         )
-        known = known.unionByName(improved)
+        known = known.unionByName(improved.drop("old"))
         if h % ROUNDS_PER_PART == 0:
             known = cut_lineage(known.repartition("id"))
     best = known.groupBy("label", "id").agg(

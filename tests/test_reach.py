@@ -1,6 +1,10 @@
 """What reachability searches write, and what they find where many rounds follow a wide one."""
 
 import datetime as dt
+import json
+import os
+import subprocess
+import sys
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -57,3 +61,44 @@ def test_late_rounds_stay_small_for_several_seeds(spark, scratch):
     found = {r["address"]: (r["seed"], r["arrival"]) for r in many}
     assert all(found[f"c{i}"] == ("s1", START + dt.timedelta(hours=i - 1)) for i in range(1, CHAIN + 1))
     assert 0 < long < 1.2 * short
+
+
+# Runs a search over a made-up star of 20,000 addresses and a chain, of as many edges as the last argument says.
+SEARCH = """
+import sys
+from pyspark.sql import SparkSession
+from chainlens.operators import reach
+from chainlens.session import configure
+from test_reach import _star_and_chain
+
+folder, hops = sys.argv[1], int(sys.argv[2])
+builder = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+builder = builder.config("spark.checkpoint.dir", folder + "/checkpoints").config("spark.eventLog.enabled", "true")
+builder = builder.config("spark.eventLog.dir", "file://" + folder).config("spark.eventLog.compress", "false")
+builder = builder.config("spark.eventLog.rolling.enabled", "true")
+spark = configure(builder).getOrCreate()
+print(reach.single_source(_star_and_chain(spark, ["s"]), "s", None, hops).count())
+spark.stop()
+"""
+
+
+def _shuffled(folder, hops):
+    """The number of addresses found, and how many records the search shuffled by Spark's event log."""
+    os.makedirs(folder)
+    here = Path(__file__).parent
+    env = os.environ | {"PYTHONPATH": os.pathsep.join([str(here.parent), str(here), os.environ.get("PYTHONPATH", "")])}
+    done = subprocess.run([sys.executable, "-c", SEARCH, folder, str(hops)], env=env, capture_output=True, text=True, check=True)
+    records = 0
+    for log in Path(folder).rglob("events_*"):
+        for line in log.read_text().splitlines():
+            event = json.loads(line)
+            if event["Event"] == "SparkListenerTaskEnd":
+                records += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+    return int(done.stdout.split()[-1]), records
+
+
+def test_late_rounds_shuffle_only_what_they_may_improve(scratch):
+    few, short = _shuffled(f"{scratch}/short", 2)
+    many, long = _shuffled(f"{scratch}/long", CHAIN)
+    assert (few, many) == (20002, 20000 + CHAIN)
+    assert 0 < long < 1.2 * short
